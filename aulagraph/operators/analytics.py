@@ -275,3 +275,68 @@ def hop_distance(g: Graph, focus: DataFrame | None = None, max_rounds: int = 100
             break
         reached = materialize(reached.unionByName(frontier))
     return reached.select(*by, "id", "focus_id", F.col("hops").cast("int"))
+
+
+# -- reference SQL (DuckDB) over the per-degree graphs ------------------------
+
+def _with_graph(nodes_sql: str, links_sql: str, body: str) -> str:
+    return f"WITH nodes AS ({nodes_sql}), links AS ({links_sql}),\n{body}"
+
+
+def _import_graph_sql():
+    from aulagraph.operators import graphs as g
+
+    return (
+        g.PROFESSOR_NODES_BY_DEGREE_SQL,
+        g.PROFESSOR_LINKS_BY_DEGREE_SQL,
+        g.SUBJECT_NODES_BY_DEGREE_SQL,
+        g.SUBJECT_LINKS_BY_DEGREE_SQL,
+    )
+
+
+_PN, _PL, _SN, _SL = _import_graph_sql()
+
+_CONNECTED = """ends AS (SELECT degree_code, source AS id FROM links UNION ALL SELECT degree_code, target FROM links),
+conn AS (SELECT * FROM nodes n WHERE EXISTS (SELECT 1 FROM ends e WHERE e.degree_code = n.degree_code AND e.id = n.id))"""
+
+CONNECTED_NODES_SQL = _with_graph(_PN, _PL, _CONNECTED + "\nSELECT degree_code, id, name FROM conn")
+
+NODE_WEIGHTS_SQL = _with_graph(
+    _PN,
+    _PL,
+    _CONNECTED
+    + """,
+w AS (SELECT c.degree_code, c.id, (SELECT count(*) FROM ends e WHERE e.degree_code = c.degree_code AND e.id = c.id) AS weight FROM conn c)
+SELECT degree_code, id, weight, max(weight) OVER (PARTITION BY degree_code) AS max_weight,
+       weight / max(weight) OVER (PARTITION BY degree_code) AS score FROM w""",
+)
+
+SCALE_LINK_STRENGTH_SQL = _with_graph(
+    _SN,
+    _SL,
+    """m AS (SELECT degree_code, max(strength) AS max_strength FROM links GROUP BY degree_code)
+SELECT l.degree_code, l.source, l.target, l.strength, m.max_strength,
+       0.4 + 0.6 * pow(l.strength / m.max_strength, 4) AS score
+FROM links l JOIN m ON m.degree_code = l.degree_code""",
+)
+
+LABEL_SUBJECT_TYPES_SQL = _with_graph(
+    _SN,
+    _SL,
+    _CONNECTED
+    + """
+SELECT degree_code, id, type,
+  CAST(CASE type WHEN 'FB' THEN 1 WHEN 'OB' THEN 2 WHEN 'OT' THEN 3 WHEN 'PR' THEN 4 WHEN 'TR' THEN 5 ELSE 0 END AS INTEGER) AS type_index,
+  CASE type WHEN 'FB' THEN 'Formació Bàsica' WHEN 'OB' THEN 'Obligatòria' WHEN 'OT' THEN 'Optativa'
+            WHEN 'PR' THEN 'Pràctiques' WHEN 'TR' THEN 'Treball Final de Grau' END AS type_label
+FROM conn""",
+)
+
+TOP_COTEACHING_PAIRS_SQL = _with_graph(
+    _PN,
+    _PL,
+    """r AS (SELECT *, row_number() OVER (PARTITION BY degree_code ORDER BY strength DESC, source, target) AS rank FROM links)
+SELECT r.degree_code, CAST(r.rank AS INTEGER) AS rank, r.source, r.target, r.strength,
+       ps.name AS source_name, pt.name AS target_name
+FROM r JOIN professor ps ON ps.code = r.source JOIN professor pt ON pt.code = r.target WHERE r.rank <= 10""",
+)

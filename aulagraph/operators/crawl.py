@@ -241,3 +241,11 @@ def frontier_fixpoint(seeds: DataFrame, raw: DataFrame, expand, max_depth: int =
         F.col("r.depth").cast("int").alias("depth"),
         F.coalesce(F.col("o.outcome"), F.lit("unfetched")).alias("outcome"),
     )
+
+
+SEED_REQUESTS_SQL = """
+SELECT 'subject_list' AS kind, d.code AS degree_code, y.year, t.type,
+       CAST(NULL AS VARCHAR) AS subject_code, CAST(NULL AS VARCHAR) AS semester, CAST(NULL AS VARCHAR) AS professor_ref
+FROM degree d CROSS JOIN (VALUES (2017), (2018), (2019), (2020)) y(year)
+CROSS JOIN (VALUES ('FB'), ('OB'), ('OT'), ('TR'), ('PR')) t(type)
+"""

@@ -190,7 +190,7 @@ def subject_nodes(cat: Catalog, degree_code: str | None = None, by_degree: bool
             F.col("subject_code").alias("id"),
             "type",
             "name",
-            F.flatten(F.transform("extra_list", lambda x: F.array_repeat(x, F.col("c")))).alias("extra_list"),
+            F.flatten(F.transform("extra_list", lambda x: F.array_repeat(x, F.col("c").cast("int")))).alias("extra_list"),
         )
     )
 
@@ -276,3 +276,105 @@ def graph_by_degree_summary(g: Graph) -> DataFrame:
             "links", F.array().cast("array<struct<source:bigint,target:bigint,strength:bigint>>")
         ).alias("links"),
     )
+
+
+# -- reference SQL (DuckDB), written as plain pair enumeration ----------------
+
+_ASSIGNED_SQL = """
+  SELECT ds.degree_code, cg.subject_code, cg.year, cg.semester, cg."group" AS grp, cgp.professor_code AS p,
+         s.name AS subject_name
+  FROM class_group_professor cgp JOIN class_group cg ON cg.id = cgp.class_group_id
+  JOIN subject s ON s.code = cg.subject_code JOIN degree_subject ds ON ds.subject_code = s.code
+  JOIN professor pr ON pr.code = cgp.professor_code
+"""
+
+PROFESSOR_NODES_BY_DEGREE_SQL = f"""
+WITH a AS ({_ASSIGNED_SQL})
+SELECT a.degree_code, p.code AS id, p.name, p.department,
+       list_sort(array_agg(DISTINCT CAST(a.year AS VARCHAR) || ' ' || a.subject_name)) AS extra_list
+FROM a JOIN professor p ON p.code = a.p
+WHERE a.year BETWEEN 2014 AND 2018
+GROUP BY a.degree_code, p.code, p.name, p.department
+"""
+
+PROFESSOR_LINKS_BY_DEGREE_SQL = f"""
+WITH a AS ({_ASSIGNED_SQL})
+SELECT l.degree_code, l.p AS source, r.p AS target, count(*) AS strength
+FROM a l JOIN a r ON l.degree_code = r.degree_code AND l.subject_code = r.subject_code
+ AND l.year = r.year AND l.semester = r.semester AND l.p < r.p
+WHERE l.year BETWEEN 2014 AND 2018
+  AND l.grp NOT IN ('Final', 'Reaval', '1r parc', 'G1') AND r.grp NOT IN ('Final', 'Reaval', '1r parc', 'G1')
+GROUP BY 1, 2, 3
+"""
+
+PROFESSOR_NODES_ALL_DEGREES_SQL = """
+SELECT p.code AS id, p.name, p.department,
+       list_sort(array_agg(DISTINCT CAST(cg.year AS VARCHAR) || ' ' || s.name)) AS extra_list
+FROM class_group_professor cgp JOIN class_group cg ON cg.id = cgp.class_group_id
+JOIN subject s ON s.code = cg.subject_code JOIN professor p ON p.code = cgp.professor_code
+WHERE s.code IN (SELECT subject_code FROM degree_subject)
+GROUP BY p.code, p.name, p.department
+"""
+
+PROFESSOR_LINKS_ALL_DEGREES_SQL = """
+WITH a AS (
+  SELECT cg.subject_code, cg.year, cg.semester, cgp.professor_code AS p
+  FROM class_group_professor cgp JOIN class_group cg ON cg.id = cgp.class_group_id
+  JOIN subject s ON s.code = cg.subject_code JOIN professor pr ON pr.code = cgp.professor_code
+  WHERE cg."group" NOT IN ('Final', 'Reaval', '1r parc', 'G1'))
+SELECT l.p AS source, r.p AS target, count(*) AS strength
+FROM a l JOIN a r ON l.subject_code = r.subject_code AND l.year = r.year AND l.semester = r.semester AND l.p < r.p
+JOIN degree_subject ds ON ds.subject_code = l.subject_code
+GROUP BY 1, 2
+"""
+
+SUBJECT_NODES_BY_DEGREE_SQL = """
+SELECT ds.degree_code, s.code AS id, s.name, ds.type,
+       list_sort(array_agg(c.description), 'ASC', 'NULLS LAST') AS extra_list
+FROM degree_subject ds JOIN subject s ON s.code = ds.subject_code
+JOIN subject_competence sc ON sc.subject_code = s.code JOIN competence c ON c.id = sc.competence_id
+GROUP BY ds.degree_code, s.code, s.name, ds.type
+"""
+
+SUBJECT_NODES_ALL_DEGREES_SQL = """
+SELECT s.code AS id, ds.type, s.name,
+       list_sort(array_agg(c.description), 'ASC', 'NULLS LAST') AS extra_list
+FROM degree_subject ds JOIN subject s ON s.code = ds.subject_code
+JOIN subject_competence sc ON sc.subject_code = s.code JOIN competence c ON c.id = sc.competence_id
+GROUP BY s.code, ds.type, s.name
+"""
+
+_HELD_SQL = """
+  SELECT ds.degree_code, ds.subject_code, sc.competence_id
+  FROM degree_subject ds JOIN subject s ON s.code = ds.subject_code
+  JOIN subject_competence sc ON sc.subject_code = ds.subject_code
+"""
+
+SUBJECT_LINKS_BY_DEGREE_SQL = f"""
+WITH h AS ({_HELD_SQL})
+SELECT l.degree_code, l.subject_code AS source, r.subject_code AS target,
+       sl.name AS source_name, sr.name AS target_name, count(*) AS strength
+FROM h l JOIN h r ON l.degree_code = r.degree_code AND l.competence_id = r.competence_id
+ AND l.subject_code < r.subject_code
+JOIN subject sl ON sl.code = l.subject_code JOIN subject sr ON sr.code = r.subject_code
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+SUBJECT_LINKS_MIN_SHARED_SQL = f"""
+WITH h AS ({_HELD_SQL} WHERE ds.degree_code = 'TG2000')
+SELECT l.subject_code AS source, r.subject_code AS target,
+       sl.name AS source_name, sr.name AS target_name, count(*) AS strength
+FROM h l JOIN h r ON l.competence_id = r.competence_id AND l.subject_code < r.subject_code
+JOIN subject sl ON sl.code = l.subject_code JOIN subject sr ON sr.code = r.subject_code
+GROUP BY ALL HAVING count(*) >= 4
+"""
+
+SUBJECT_LINKS_ALL_DEGREES_SQL = f"""
+WITH h AS ({_HELD_SQL})
+SELECT l.subject_code AS source, r.subject_code AS target,
+       sl.name AS source_name, sr.name AS target_name, count(*) AS strength
+FROM h l JOIN h r ON l.degree_code = r.degree_code AND l.competence_id = r.competence_id
+ AND l.subject_code < r.subject_code
+JOIN subject sl ON sl.code = l.subject_code JOIN subject sr ON sr.code = r.subject_code
+GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -180,9 +180,9 @@ def missing_plans(cat: Catalog) -> DataFrame:
 
 MISSING_PLANS_SQL = """
 WITH o AS (
-  SELECT DISTINCT ds.degree_code, sy.year, ds.subject_code,
-         max(CASE WHEN sy.pla_docent IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY ds.degree_code, sy.year, ds.subject_code) AS m
-  FROM degree_subject ds JOIN subject_year sy ON sy.subject_code = ds.subject_code)
+  SELECT ds.degree_code, sy.year, ds.subject_code, max(CASE WHEN sy.pla_docent IS NULL THEN 1 ELSE 0 END) AS m
+  FROM (SELECT DISTINCT degree_code, subject_code FROM degree_subject) ds
+  JOIN subject_year sy ON sy.subject_code = ds.subject_code GROUP BY ALL)
 SELECT degree_code, year, count(*) AS subjects, CAST(sum(m) AS BIGINT) AS missing, sum(m) / count(*) AS share
 FROM o GROUP BY degree_code, year
 """
