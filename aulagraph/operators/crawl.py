@@ -94,7 +94,7 @@ def ok_pages(raw: DataFrame, kind: str) -> DataFrame:
 def crawl_retry_queue(raw: DataFrame) -> DataFrame:
     """Requests attempted without a definite answer: attempts, last status, last start time."""
     agg = raw.select(*K, "seq", "status", "fetched_at").groupBy(*K).agg(
-        F.max(F.col("status").isin(OK, MISSING)).alias("settled"),
+        F.coalesce(F.max(F.col("status").isin(OK, MISSING)), F.lit(False)).alias("settled"),
         F.countDistinct("seq").alias("attempts"),
         F.max_by("status", "seq").alias("last_status"),
         F.max("fetched_at").alias("last_fetched_at"),
@@ -104,7 +104,7 @@ def crawl_retry_queue(raw: DataFrame) -> DataFrame:
 
 CRAWL_RETRY_QUEUE_SQL = """
 SELECT kind, degree_code, year, type, subject_code, semester, professor_ref,
-       count(DISTINCT seq) AS attempts, arg_max(status, seq) AS last_status, max(fetched_at) AS last_fetched_at
+       count(DISTINCT seq) AS attempts, arg_max_null(status, seq) AS last_status, max(fetched_at) AS last_fetched_at
 FROM raw_pages GROUP BY ALL
 HAVING coalesce(max(CASE WHEN status IN (200, 404) THEN 1 ELSE 0 END), 0) = 0
 """

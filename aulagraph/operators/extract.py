@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aulagraph.functions import html
+from aulagraph.schemas import ARRAY_S, BOOL, I, L, S, struct
 from aulagraph.functions.text import normalize_name, split_competence
 from aulagraph.operators.crawl import K, attach_bodies, ok_pages, outcome_summary
 
@@ -45,11 +46,7 @@ def _map_pages(
     return pages.mapInArrow(run, out)
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
-
-
-SELECTED = _schema("seq bigint, pos bigint, text string, outer_html string")
+SELECTED = struct(seq=L, pos=L, text=S, outer_html=S)
 
 
 def select_elements(pages: DataFrame, tag: str, css_class: str | None = None) -> DataFrame:
@@ -64,9 +61,8 @@ def select_elements(pages: DataFrame, tag: str, css_class: str | None = None) ->
     return _map_pages(pages.select("seq", "body"), read, SELECTED)
 
 
-LIST_PAGE = _schema(
-    "seq bigint, degree_code string, year int, type string, has_title boolean, title string, "
-    "pos bigint, subject_code string, name string, credits string"
+LIST_PAGE = struct(
+    seq=L, degree_code=S, year=I, type=S, has_title=BOOL, title=S, pos=L, subject_code=S, name=S, credits=S
 )
 
 
@@ -119,7 +115,7 @@ def build_subject_years(raw: DataFrame) -> DataFrame:
     )
 
 
-COMPETENCE_TEXTS = _schema("seq bigint, pos bigint, subject_code string, year int, raw_text string")
+COMPETENCE_TEXTS = struct(seq=L, pos=L, subject_code=S, year=I, raw_text=S)
 
 
 def extract_competence_texts(raw: DataFrame) -> DataFrame:
@@ -144,9 +140,9 @@ def split_competences(texts: DataFrame) -> DataFrame:
     )
 
 
-SCHEDULE_BLOCKS = _schema(
-    "seq bigint, block bigint, degree_code string, subject_code string, year int, semester string, "
-    "group string, schedule string, room string, language string, refs array<string>"
+SCHEDULE_BLOCKS = struct(
+    seq=L, block=L, degree_code=S, subject_code=S, year=I, semester=S,
+    group=S, schedule=S, room=S, language=S, refs=ARRAY_S,
 )
 
 
@@ -184,9 +180,7 @@ def extract_professor_refs(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     return refs, rejects
 
 
-PROFILES = _schema(
-    "seq bigint, degree_code string, year int, professor_ref string, raw_name string, department string, email string"
-)
+PROFILES = struct(seq=L, degree_code=S, year=I, professor_ref=S, raw_name=S, department=S, email=S)
 
 
 def read_profiles(raw: DataFrame) -> DataFrame:

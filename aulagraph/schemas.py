@@ -16,6 +16,15 @@ def _schema(*cols: tuple[str, T.DataType, bool]) -> T.StructType:
     return T.StructType([T.StructField(n, t, nullable) for n, t, nullable in cols])
 
 
+def struct(**cols: T.DataType) -> T.StructType:
+    """A struct of nullable fields, in the order given."""
+    return T.StructType([T.StructField(n, t, True) for n, t in cols.items()])
+
+
+ARRAY_S = T.ArrayType(S)
+BOOL = T.BooleanType()
+
+
 DEGREE = _schema(("code", S, False), ("name", S, True))
 SUBJECT = _schema(("code", S, False), ("name", S, False), ("credits", S, True))
 SUBJECT_YEAR = _schema(
