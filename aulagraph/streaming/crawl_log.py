@@ -121,9 +121,9 @@ def status_stream(log: DataFrame) -> DataFrame:
     failed = F.col("status").isNull() | (F.col("status") == 403) | F.col("status").between(500, 599)
     return dedup.groupBy(F.window("fetched_at", "1 hour").alias("w"), "kind").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.sum((F.col("status") == OK).cast("long")).alias("ok"),
-        F.sum((F.col("status") == MISSING).cast("long")).alias("missing"),
-        F.sum(failed.cast("long")).alias("failed"),
+        F.count(F.when(F.col("status") == OK, 1)).alias("ok"),
+        F.count(F.when(F.col("status") == MISSING, 1)).alias("missing"),
+        F.count(F.when(failed, 1)).alias("failed"),
     )
 
 
