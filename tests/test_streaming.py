@@ -52,3 +52,24 @@ def test_status_stream_equals_batch(spark, odd, scratch):
     )
     cols = want.columns
     assert spark_rows(got.select(cols), cols) == spark_rows(want, cols)
+
+
+def test_streamed_load_equals_batch_load(spark, odd, scratch):
+    from aulagraph.operators import ingest, load
+    from aulagraph.sources.catalog import read_catalog
+
+    files = split_log(spark, odd, f"{scratch}/split")
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    for f in files:
+        shutil.copy(f, source)
+    log = crawl_log.run_log_capture(spark, crawl_log.read_log_stream(spark, source, 2), f"{scratch}/log", f"{scratch}/c")
+    stores = []
+    for name, raw in (("streamed", log), ("batch", read_raw_pages(spark, odd))):
+        store = f"{scratch}/{name}"
+        load.init_store(read_catalog(spark, odd), store)
+        ingest.ingest(spark, raw, store)
+        stores.append(load.read_store(spark, store))
+    for table in stores[0].tables():
+        a, b = stores[0].tables()[table], stores[1].tables()[table]
+        assert spark_rows(a, a.columns) == spark_rows(b, a.columns), table
