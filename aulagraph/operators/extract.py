@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from aulagraph.functions import html
 from aulagraph.schemas import ARRAY_S, BOOL, I, L, S, struct
 from aulagraph.functions.text import normalize_name, split_competence
-from aulagraph.operators.crawl import K, attach_bodies, ok_pages, outcome_summary
+from aulagraph.operators.crawl import attach_bodies, outcome_summary
 
 
 def _map_pages(
@@ -46,6 +46,24 @@ def _map_pages(
     return pages.mapInArrow(run, out)
 
 
+def parse_settled_pages(
+    raw: DataFrame, kind: str, columns: list[str], reader: Callable[[dict], list[dict]], out: T.StructType,
+    record_key: list[str],
+) -> DataFrame:
+    """Parse the status-200 pages of one kind where they are stored, then keep the
+    records of each request's deciding attempt.
+
+    Only the extracted records cross the network: the page bodies are read and
+    parsed in the scan's own tasks, and the records are semi-joined with the
+    deciding seqs (an integer column).  Logged copies of one attempt give
+    identical records, which the final de-duplication on `record_key` folds.
+    """
+    pages = raw.where((F.col("kind") == kind) & (F.col("status") == 200)).select(*columns)
+    records = _map_pages(pages, reader, out)
+    deciding = outcome_summary(raw.where(F.col("kind") == kind)).where(F.col("outcome") == "ok").select("seq")
+    return records.join(deciding, "seq", "left_semi").dropDuplicates(record_key)
+
+
 SELECTED = struct(seq=L, pos=L, text=S, outer_html=S)
 
 
@@ -77,8 +95,9 @@ def read_subject_lists(raw: DataFrame) -> DataFrame:
             out.append({**base, "pos": pos, "subject_code": code, "name": name, "credits": credits})
         return out
 
-    pages = ok_pages(raw, "subject_list").select("seq", "degree_code", "year", "type", "body")
-    return _map_pages(pages, read, LIST_PAGE)
+    return parse_settled_pages(
+        raw, "subject_list", ["seq", "degree_code", "year", "type", "body"], read, LIST_PAGE, ["seq", "pos"]
+    )
 
 
 def extract_degrees(list_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -127,8 +146,9 @@ def extract_competence_texts(raw: DataFrame) -> DataFrame:
             for pos, t in enumerate(html.read_competence_texts(row["body"] or ""))
         ]
 
-    pages = ok_pages(raw, "plan").select("seq", "subject_code", "year", "body")
-    return _map_pages(pages, read, COMPETENCE_TEXTS)
+    return parse_settled_pages(
+        raw, "plan", ["seq", "subject_code", "year", "body"], read, COMPETENCE_TEXTS, ["seq", "pos"]
+    )
 
 
 def split_competences(texts: DataFrame) -> DataFrame:
@@ -154,8 +174,10 @@ def read_schedules(raw: DataFrame) -> DataFrame:
         base = {k: row[k] for k in ("seq", "degree_code", "subject_code", "year", "semester")}
         return [{**base, **b} for b in html.read_schedule(row["body"] or "")]
 
-    pages = ok_pages(raw, "schedule").select("seq", "degree_code", "subject_code", "year", "semester", "body")
-    return _map_pages(pages, read, SCHEDULE_BLOCKS)
+    return parse_settled_pages(
+        raw, "schedule", ["seq", "degree_code", "subject_code", "year", "semester", "body"], read, SCHEDULE_BLOCKS,
+        ["seq", "block"],
+    )
 
 
 def extract_class_groups(blocks: DataFrame) -> DataFrame:
@@ -196,8 +218,9 @@ def read_profiles(raw: DataFrame) -> DataFrame:
             "professor_ref": row["professor_ref"], "raw_name": name, "department": dept, "email": email,
         }]
 
-    pages = ok_pages(raw, "profile").select("seq", "degree_code", "year", "professor_ref", "body")
-    return _map_pages(pages, read, PROFILES)
+    return parse_settled_pages(
+        raw, "profile", ["seq", "degree_code", "year", "professor_ref", "body"], read, PROFILES, ["seq"]
+    )
 
 
 def extract_professors(profiles: DataFrame) -> DataFrame:
