@@ -179,23 +179,25 @@ def seed_requests(degree: DataFrame, years: Sequence[int] = SEED_YEARS, types: S
     )
 
 
-def expand_requests(subject_rows: DataFrame, professor_refs: DataFrame) -> DataFrame:
+def expand_requests(subject_rows: DataFrame, professor_refs: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Requests implied by fetched pages: per subject row a plan and two schedules,
-    per professor link a profile.  Distinct."""
+    per professor link a profile.  Distinct; with `keep_seq`, per implying page."""
     null = F.lit(None).cast("string")
+    page = ["seq"] if keep_seq else []
     plans = subject_rows.select(
-        F.lit("plan").alias("kind"), null.alias("degree_code"), "year", null.alias("type"), "subject_code",
+        *page, F.lit("plan").alias("kind"), null.alias("degree_code"), "year", null.alias("type"), "subject_code",
         null.alias("semester"), null.alias("professor_ref"),
     )
     schedules = subject_rows.select(
-        F.lit("schedule").alias("kind"), "degree_code", "year", null.alias("type"), "subject_code",
+        *page, F.lit("schedule").alias("kind"), "degree_code", "year", null.alias("type"), "subject_code",
         F.explode(F.array(F.lit("1"), F.lit("2"))).alias("semester"), null.alias("professor_ref"),
     )
     profiles = professor_refs.select(
-        F.lit("profile").alias("kind"), "degree_code", "year", null.alias("type"), null.alias("subject_code"),
+        *page, F.lit("profile").alias("kind"), "degree_code", "year", null.alias("type"), null.alias("subject_code"),
         null.alias("semester"), "professor_ref",
     )
-    return _requests_only(plans.unionByName(schedules).unionByName(profiles)).distinct()
+    out = plans.unionByName(schedules).unionByName(profiles)
+    return out.select(*page, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in REQUEST.fields]).distinct()
 
 
 def logged_requests(raw: DataFrame) -> DataFrame:
@@ -209,27 +211,26 @@ def unattempted(candidates: DataFrame, raw: DataFrame) -> DataFrame:
     return c.join(logged, null_safe_on(c, logged), "left_anti").select([F.col(f"cand.{x}") for x in K])
 
 
-def frontier_fixpoint(seeds: DataFrame, raw: DataFrame, expand, max_depth: int = 1000) -> DataFrame:
+def frontier_fixpoint(seeds: DataFrame, raw: DataFrame, implied: DataFrame, max_depth: int = 1000) -> DataFrame:
     """Follow requests from the seeds until no new request appears.
 
-    `expand(pages)` maps ok pages (request keys, seq, body) to the requests
-    they imply.  Each round expands only the requests first reached in the
-    previous round; each request keeps its smallest depth.  Every round is
-    checkpointed so the lineage stays one round long.
+    `implied` maps a settled page (`seq`) to the requests it implies; pages
+    are parsed once, before the loop, so the rounds join integers and request
+    keys only.  Each round expands the requests first reached in the previous
+    round whose outcome is ok; a request keeps its smallest depth.  Rounds
+    are checkpointed so the lineage stays one round long.
     """
     outcomes = materialize(outcome_summary(raw).select(*K, "outcome", "seq"))
+    edges = materialize(implied.select("seq", *K).distinct())
     frontier = materialize(_requests_only(seeds).distinct().withColumn("depth", F.lit(0)))
     reached = frontier
     for depth in range(1, max_depth + 1):
         f = frontier.alias("f")
         o = outcomes.alias("o")
-        ok = f.join(o, null_safe_on(f, o), "inner").where(F.col("o.outcome") == "ok").select(
-            *[F.col(f"f.{c}") for c in K], F.col("o.seq")
-        )
-        pages = attach_bodies(raw, ok.withColumn("outcome", F.lit("ok")))
-        implied = _requests_only(expand(pages.select(*K, "seq", "body"))).distinct().alias("n")
+        pages = f.join(o, null_safe_on(f, o), "inner").where(F.col("o.outcome") == "ok").select(F.col("o.seq"))
+        found = pages.join(edges, "seq").select(*K).distinct().alias("n")
         r = reached.alias("r")
-        new = implied.join(r, null_safe_on(implied, r), "left_anti").withColumn("depth", F.lit(depth))
+        new = found.join(r, null_safe_on(found, r), "left_anti").withColumn("depth", F.lit(depth))
         frontier = materialize(new)
         if frontier.limit(1).count() == 0:
             break

@@ -67,8 +67,9 @@ def parse_settled_pages(
 SELECTED = struct(seq=L, pos=L, text=S, outer_html=S)
 
 
-def select_elements(pages: DataFrame, tag: str, css_class: str | None = None) -> DataFrame:
-    """Every element of `tag` (with `css_class` among its classes), in document order."""
+def select_elements(raw: DataFrame, kind: str, tag: str, css_class: str | None = None) -> DataFrame:
+    """Every element of `tag` (with `css_class` among its classes) on the settled
+    pages of one kind, in document order."""
 
     def read(row):
         return [
@@ -76,7 +77,7 @@ def select_elements(pages: DataFrame, tag: str, css_class: str | None = None) ->
             for pos, text, src in html.select_elements(row["body"] or "", tag, css_class)
         ]
 
-    return _map_pages(pages.select("seq", "body"), read, SELECTED)
+    return parse_settled_pages(raw, kind, ["seq", "body"], read, SELECTED, ["seq", "pos"])
 
 
 LIST_PAGE = struct(

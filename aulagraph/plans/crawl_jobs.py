@@ -49,10 +49,10 @@ def seed_requests(spark: SparkSession, location: str) -> DataFrame:
     return crawl.seed_requests(read_catalog(spark, location).degree)
 
 
-def _implied(raw: DataFrame) -> DataFrame:
+def _implied(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
     subjects = extract.extract_subjects(extract.read_subject_lists(raw))
     refs, _ = extract.extract_professor_refs(extract.read_schedules(raw))
-    return crawl.expand_requests(subjects, refs)
+    return crawl.expand_requests(subjects, refs, keep_seq)
 
 
 def expand_requests(spark: SparkSession, location: str) -> DataFrame:
@@ -68,29 +68,23 @@ def crawl_frontier(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _expand_pages(pages: DataFrame) -> DataFrame:
-    """Requests implied by ok pages of any kind (subject lists and schedules imply; others do not)."""
-    raw_like = pages.select(
-        *crawl.K, "seq", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(crawl.OK).alias("status"), "body"
-    )
-    return _implied(raw_like)
-
-
 def crawl_frontier_fixpoint(spark: SparkSession, location: str) -> DataFrame:
     raw = _raw(spark, location)
     seeds = crawl.seed_requests(read_catalog(spark, location).degree)
-    return crawl.frontier_fixpoint(seeds, raw, _expand_pages)
+    return crawl.frontier_fixpoint(seeds, raw, _implied(raw, keep_seq=True))
 
 
 # -- extraction ---------------------------------------------------------------
 
 def html_select_elements(spark: SparkSession, location: str, tag: str = "td", css_class: str = "ioAssigDesc") -> DataFrame:
-    pages = crawl.ok_pages(_raw(spark, location), "subject_list")
-    return extract.select_elements(pages, tag, css_class)
+    return extract.select_elements(_raw(spark, location), "subject_list", tag, css_class)
 
 
 def extract_degrees(spark: SparkSession, location: str) -> DataFrame:
-    degrees, _ = extract.extract_degrees(extract.read_subject_lists(_raw(spark, location)))
+    """Degree titles of subject-list pages; pages without a title cell go to a rejects table."""
+    lists = materialize(extract.read_subject_lists(_raw(spark, location)))
+    degrees, rejects = extract.extract_degrees(lists)
+    rejects.write.mode("overwrite").parquet(new_work_dir(spark, "degree-rejects"))
     return degrees
 
 
@@ -115,7 +109,10 @@ def extract_class_groups(spark: SparkSession, location: str) -> DataFrame:
 
 
 def extract_professor_refs(spark: SparkSession, location: str) -> DataFrame:
-    refs, _ = extract.extract_professor_refs(extract.read_schedules(_raw(spark, location)))
+    """Professor links of schedule blocks; anchors without a reference go to a rejects table."""
+    blocks = materialize(extract.read_schedules(_raw(spark, location)))
+    refs, rejects = extract.extract_professor_refs(blocks)
+    rejects.write.mode("overwrite").parquet(new_work_dir(spark, "anchor-rejects"))
     return refs
 
 
