@@ -8,6 +8,10 @@ therefore counts rows per key first and spreads every key above `hot_rows`
 over several tasks: the left side is salted by a hash of the item and the
 right side is replicated once per salt, so each task builds only a slice of
 that key's pairs and every pair is built exactly once.
+
+The input is used three times (key counts, left side, right side), so it is
+checkpointed once; it is usually an aggregate, far smaller than the tables
+it came from, and the checkpoint also cuts its lineage.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulagraph.session import materialize
+
 DEFAULT_HOT_ROWS = 20000
 
 
@@ -39,6 +45,7 @@ def pairs_within(
     base = df.select(*keys, item, *payload).where(F.col(item).isNotNull())
     for k in keys:
         base = base.where(F.col(k).isNotNull())
+    base = materialize(base)
     hot = (
         base.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
