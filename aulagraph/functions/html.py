@@ -200,6 +200,34 @@ def select_elements(source: str, tag: str, css_class: str | None = None) -> list
     return [(i, page.text(el), page.outer_html(el)) for i, el in enumerate(page.find_all(tag, css_class))]
 
 
+def select(
+    source: str,
+    tag: str,
+    css_class: str | None = None,
+    attr_prefix: tuple[str, str] | None = None,
+    within: tuple[str, str | None] | None = None,
+) -> list[dict]:
+    """Matching elements with text, single string, attributes and source, in document order.
+
+    `attr_prefix=(name, prefix)` keeps elements whose attribute starts with the
+    prefix (as `a[href^=mailto]`); `within=(tag, class)` searches inside each
+    such container, in container order (an element inside two nested
+    containers is listed once per container).
+    """
+    page = Page(source)
+    scopes = [None] if within is None else page.find_all(within[0], within[1])
+    out = []
+    for scope in scopes:
+        for el in page.find_all(tag, css_class, scope):
+            if attr_prefix is not None and not el.attrs.get(attr_prefix[0], "").startswith(attr_prefix[1]):
+                continue
+            out.append({
+                "pos": len(out), "text": page.text(el), "string": page.single_string(el),
+                "attrs": dict(el.attrs), "outer_html": page.outer_html(el),
+            })
+    return out
+
+
 def read_subject_list(source: str) -> tuple[bool, str | None, list[tuple[int, str, str, str]]]:
     """Degree title cell (present?, stripped text) and the subject rows (pos, code, name, credits)."""
     page = Page(source)

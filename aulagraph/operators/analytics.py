@@ -75,10 +75,16 @@ def scale_link_strength(g: Graph, exponent: float = 4, lo: float = 0.4, hi: floa
     )
 
 
-def neighbour_names(g: Graph) -> DataFrame:
+def _only(df: DataFrame, g: Graph, ids: DataFrame | None) -> DataFrame:
+    """Restrict to the nodes listed in `ids` (group columns and `id`), if given."""
+    return df if ids is None else df.join(ids.select(*g.by, "id"), [*g.by, "id"], "left_semi")
+
+
+def neighbour_names(g: Graph, ids: DataFrame | None = None) -> DataFrame:
     """Sorted distinct names of each connected node's neighbours (either direction).
 
-    Link endpoints that are not nodes are skipped.
+    Link endpoints that are not nodes are skipped.  `ids` restricts the
+    nodes described.
     """
     names = g.nodes.select(*g.by, F.col("id").alias("other"), F.col("name").alias("other_name"))
     per_node = (
@@ -88,8 +94,7 @@ def neighbour_names(g: Graph) -> DataFrame:
         .agg(F.sort_array(F.collect_set("other_name")).alias("names"))
     )
     return (
-        connected_nodes(g)
-        .select(*g.by, "id")
+        _only(connected_nodes(g).select(*g.by, "id"), g, ids)
         .join(per_node, [*g.by, "id"], "left")
         .select(*g.by, "id", F.coalesce("names", F.array().cast("array<string>")).alias("names"))
     )
@@ -189,9 +194,9 @@ def department_label(col: str = "department"):
     return F.when(F.col(col).isNull(), "N/D").when(F.col(col) == "", "(buit)").otherwise(F.col(col))
 
 
-def node_details(g: Graph) -> DataFrame:
+def node_details(g: Graph, ids: DataFrame | None = None) -> DataFrame:
     """One row per `extra_list` item of each connected node (pos NULL for an empty list)."""
-    return connected_nodes(g).select(
+    return _only(connected_nodes(g), g, ids).select(
         *g.by,
         "id",
         F.posexplode_outer("extra_list").alias("pos", "item"),

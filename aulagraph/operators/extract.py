@@ -80,6 +80,29 @@ def select_elements(raw: DataFrame, kind: str, tag: str, css_class: str | None =
     return parse_settled_pages(raw, kind, ["seq", "body"], read, SELECTED, ["seq", "pos"])
 
 
+ELEMENTS = struct(pos=L, text=S, string=S, attrs=T.MapType(S, S), outer_html=S)
+
+
+def select_elements_from(
+    df: DataFrame,
+    html_col: str,
+    id_cols: list[str],
+    tag: str,
+    css_class: str | None = None,
+    attr_prefix: tuple[str, str] | None = None,
+    within: tuple[str, str | None] | None = None,
+) -> DataFrame:
+    """One row per matching element of the HTML in `html_col`, keyed by `id_cols`:
+    `pos, text, string, attrs, outer_html` (see `html.select`)."""
+    out = T.StructType([*[df.schema[c] for c in id_cols], *ELEMENTS.fields])
+
+    def read(row):
+        base = {c: row[c] for c in id_cols}
+        return [{**base, **el} for el in html.select(row[html_col] or "", tag, css_class, attr_prefix, within)]
+
+    return _map_pages(df.select(*id_cols, html_col), read, out)
+
+
 LIST_PAGE = struct(
     seq=L, degree_code=S, year=I, type=S, has_title=BOOL, title=S, pos=L, subject_code=S, name=S, credits=S
 )

@@ -306,3 +306,51 @@ def link_strength_quantiles(links: DataFrame, accuracy: int = 1000) -> DataFrame
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("strength", [0.5, 0.9], accuracy).alias("q"),
     ).select("degree_code", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def credits_value(col: str = "credits"):
+    """Credits text as a number: '4,5' → 4.5; empty, NULL or unreadable → NULL."""
+    return F.regexp_replace(F.col(col), ",", ".").try_cast("double")
+
+
+def curriculum_credits(cat: Catalog) -> DataFrame:
+    """Per degree and subject type: subjects, the sum of their credits, and subjects whose
+    credits text is missing or unreadable (those add nothing to the sum)."""
+    listed = cat.degree_subject.select("degree_code", "subject_code", "type").join(
+        cat.subject.select(F.col("code").alias("subject_code"), credits_value().alias("c")), "subject_code"
+    )
+    return listed.groupBy("degree_code", "type").agg(
+        F.count(F.lit(1)).alias("subjects"),
+        F.sum("c").alias("credits"),
+        F.count(F.when(F.col("c").isNull(), 1)).alias("unreadable"),
+    )
+
+
+CURRICULUM_CREDITS_SQL = """
+SELECT ds.degree_code, ds.type, count(*) AS subjects,
+       sum(TRY_CAST(replace(s.credits, ',', '.') AS DOUBLE)) AS credits,
+       count(*) - count(TRY_CAST(replace(s.credits, ',', '.') AS DOUBLE)) AS unreadable
+FROM degree_subject ds JOIN subject s ON s.code = ds.subject_code
+GROUP BY ds.degree_code, ds.type
+"""
+
+
+def subject_plan_coverage(cat: Catalog) -> DataFrame:
+    """Per subject with stored years: years stored, years with a plan, first and last
+    year, and the sorted years whose plan is missing (to fetch again)."""
+    sy = cat.subject_year.select("subject_code", "year", F.col("pla_docent").isNotNull().alias("has_plan"))
+    return sy.groupBy("subject_code").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.count(F.when(F.col("has_plan"), 1)).alias("with_plan"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.sort_array(F.collect_list(F.when(~F.col("has_plan"), F.col("year")))).alias("missing_years"),
+    )
+
+
+SUBJECT_PLAN_COVERAGE_SQL = """
+SELECT subject_code, count(*) AS years, count(pla_docent) AS with_plan, min(year) AS first_year,
+       max(year) AS last_year,
+       coalesce(list_sort(list(year) FILTER (WHERE pla_docent IS NULL)), []) AS missing_years
+FROM subject_year GROUP BY subject_code
+"""

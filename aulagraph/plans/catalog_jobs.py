@@ -94,6 +94,14 @@ def professor_teaching_load(spark: SparkSession, location: str) -> DataFrame:
     return reports.professor_teaching_load(read_catalog(spark, location))
 
 
+def curriculum_credits(spark: SparkSession, location: str) -> DataFrame:
+    return reports.curriculum_credits(read_catalog(spark, location))
+
+
+def subject_plan_coverage(spark: SparkSession, location: str) -> DataFrame:
+    return reports.subject_plan_coverage(read_catalog(spark, location))
+
+
 def approx_professors_by_degree_year(spark: SparkSession, location: str) -> DataFrame:
     return reports.approx_professors_by_degree_year(read_catalog(spark, location))
 

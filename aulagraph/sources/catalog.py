@@ -75,6 +75,25 @@ def read_catalog(spark: SparkSession, location: str) -> Catalog:
     )
 
 
+def read_catalog_jdbc(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> Catalog:
+    """The nine tables from an existing relational database, checked against the declared schemas.
+
+    Each table is read over JDBC in its declared column order; numeric columns
+    are cast to the declared widths (a database `serial` arrives as int).
+    Partition large tables with the usual JDBC options in `properties`
+    (`partitionColumn`, `lowerBound`, `upperBound`, `numPartitions`).
+    """
+    out = {}
+    for name, s in schemas.CATALOG.items():
+        df = spark.read.jdbc(url, name, properties=properties or {})
+        have = {c.lower(): c for c in df.columns}
+        missing = [f.name for f in s.fields if f.name.lower() not in have]
+        if missing:
+            raise SchemaMismatch(f"{name}: columns {missing} are missing")
+        out[name] = df.select([F.col(f"`{have[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in s.fields])
+    return Catalog(**out)
+
+
 def catalog_from(frames: dict[str, DataFrame]) -> Catalog:
     """A Catalog over DataFrames already in hand, cast to the declared column order."""
     out = {}

@@ -70,3 +70,19 @@ def test_profile():
     )
     assert html.read_profile(doc) == (", PUIG, J..", "", "j@x.edu")
     assert html.read_profile("<p>none</p>") is None
+
+
+def test_general_selector(spark):
+    from aulagraph.operators import extract
+
+    doc = (
+        '<div class="box"><a href="mailto:x@y">x@y</a><a href="http://z">z</a></div>'
+        '<div><a href="mailto:q@r"><b>q</b></a></div>'
+    )
+    got = html.select(doc, "a", attr_prefix=("href", "mailto"))
+    assert [(e["pos"], e["string"]) for e in got] == [(0, "x@y"), (1, "q")]
+    inside = html.select(doc, "a", within=("div", "box"))
+    assert [e["attrs"]["href"] for e in inside] == ["mailto:x@y", "http://z"]
+    df = spark.createDataFrame([(1, doc)], "seq bigint, body string")
+    rows = extract.select_elements_from(df, "body", ["seq"], "a", attr_prefix=("href", "mailto")).collect()
+    assert [(r.seq, r.pos, r.text, r.attrs["href"]) for r in rows] == [(1, 0, "x@y", "mailto:x@y"), (1, 1, "q", "mailto:q@r")]
