@@ -57,8 +57,14 @@ def parse_settled_pages(
     parsed in the scan's own tasks, and the records are semi-joined with the
     deciding seqs (an integer column).  Logged copies of one attempt give
     identical records, which the final de-duplication on `record_key` folds.
+    When the scan has fewer splits than the cluster has cores (a log in a few
+    large row groups), pages are first spread round-robin so that parsing,
+    the CPU-heavy step, uses every core.
     """
     pages = raw.where((F.col("kind") == kind) & (F.col("status") == 200)).select(*columns)
+    width = raw.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < width:
+        pages = pages.repartition(width)
     records = _map_pages(pages, reader, out)
     deciding = outcome_summary(raw.where(F.col("kind") == kind)).where(F.col("outcome") == "ok").select("seq")
     return records.join(deciding, "seq", "left_semi").dropDuplicates(record_key)
