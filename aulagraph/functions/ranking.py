@@ -42,3 +42,22 @@ def with_global_position(
         .withColumn(name, F.col("_offset") + index + 1)
         .drop("_pid", "_mid", "_offset")
     )
+
+
+def with_group_position(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "rank"
+) -> DataFrame:
+    """Add `name`: the 1-based rank of each row within its group, in `order`.
+
+    Rows are ranked globally on (groups, order); a group's ranks are the
+    global positions minus the group's first position.  That first position
+    is a per-group minimum (a partial aggregate), so no group has to fit in
+    one task.  `order` must make rows within a group totally ordered.
+    """
+    if not groups:
+        return with_global_position(df, order, name)
+    ranked = with_global_position(df, [*groups, *order], "_gpos")
+    first = ranked.groupBy(*groups).agg(F.min("_gpos").alias("_first"))
+    return ranked.join(first, list(groups)).withColumn(name, F.col("_gpos") - F.col("_first") + 1).drop(
+        "_gpos", "_first"
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulagraph.functions.ranking import with_group_position
 from aulagraph.operators.graphs import Graph
 from aulagraph.session import materialize
 
@@ -142,8 +143,9 @@ def search_nodes(g: Graph, text: str) -> DataFrame:
     if not needle:
         return nodes.where(F.lit(False)).withColumn("rank", F.lit(None).cast("bigint"))
     hits = nodes.where(F.lower("name").contains(needle))
-    w = Window.partitionBy(*g.by).orderBy("name", "id") if g.by else Window.orderBy("name", "id")
-    return hits.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    return with_group_position(hits, g.by, ["name", "id"], "rank").select(
+        *g.by, "id", "name", F.col("rank").cast("bigint")
+    )
 
 
 def department_index(g: Graph) -> DataFrame:

@@ -108,6 +108,10 @@ def test_node_details_and_search(pgraph, spark, sf001):
     hits = cj.search_nodes(spark, sf001).collect()
     want = sorted((k[0], nodes[k].name, k[1]) for k in connected if "arnau" in nodes[k].name.lower())
     assert sorted((r.degree_code, r.name, r.id) for r in hits) == want
+    for d in {r.degree_code for r in hits}:
+        mine = sorted((r.rank, r.name, r.id) for r in hits if r.degree_code == d)
+        assert [(x[1], x[2]) for x in mine] == [(n, i) for dd, n, i in want if dd == d]
+        assert [x[0] for x in mine] == list(range(1, len(mine) + 1))
 
 
 def test_estimates_within_bounds(spark, sf001):

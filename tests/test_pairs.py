@@ -29,3 +29,13 @@ def test_global_position_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v"))
     got = sorted((r.position, r.v) for r in with_global_position(df, ["v"], partitions=5).collect())
     assert got == [(i + 1, i) for i in range(1000)]
+
+
+def test_group_position(spark):
+    from aulagraph.functions.ranking import with_group_position
+
+    df = spark.range(0, 600).select((F.col("id") % 3).alias("g"), (F.col("id") * 37 % 600).alias("v"))
+    got = {(r.g, r.v): r.rank for r in with_group_position(df, ["g"], ["v"]).collect()}
+    for g in range(3):
+        vs = sorted(v for (gg, v) in got if gg == g)
+        assert [got[(g, v)] for v in vs] == list(range(1, len(vs) + 1))
