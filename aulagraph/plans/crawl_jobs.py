@@ -177,7 +177,7 @@ def insert_new_subject_competences(spark: SparkSession, location: str) -> DataFr
         "subject_code", "competence_id"
     )
     load.append(load.insert_distinct(_stored(spark, store, "subject_competence"), pairs), store, "subject_competence")
-    return _stored(spark, store, "subject_competence")
+    return _stored(spark, store, "subject_competence").distinct()
 
 
 def get_or_create_professor_codes(spark: SparkSession, location: str) -> DataFrame:
