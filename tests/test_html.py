@@ -64,6 +64,7 @@ def test_schedule_blocks_and_refs():
 
 
 def test_profile():
+    # a made-up profile page; the name and address are invented for the test
     doc = (
         '<table><tr><td class="titol_paginaPDI">, PUIG, J..</td><td class="titoltext3"> </td>'
         '<td><a href="http://x">web</a><a href="mailto:j@x.edu"> j@x.edu </a></td></tr></table>'
@@ -75,6 +76,7 @@ def test_profile():
 def test_general_selector(spark):
     from aulagraph.operators import extract
 
+    # made-up links and mail addresses
     doc = (
         '<div class="box"><a href="mailto:x@y">x@y</a><a href="http://z">z</a></div>'
         '<div><a href="mailto:q@r"><b>q</b></a></div>'

@@ -10,6 +10,7 @@ S, I, L = "string", "int", "bigint"
 
 @pytest.fixture(scope="module")
 def cat(spark):
+    # a made-up catalogue: degrees, subjects and people are invented for the test
     def df(rows, ddl):
         return spark.createDataFrame(rows, ddl)
 
