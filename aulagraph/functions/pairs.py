@@ -5,9 +5,11 @@ group" problems, and the output of one group grows with the square of its
 size.  Adaptive execution splits partitions that are large on *input*, but a
 key with modest input can still produce most of the output.  `pairs_within`
 therefore counts rows per key first and spreads every key above `hot_rows`
-over several tasks: the left side is salted by a hash of the item and the
-right side is replicated once per salt, so each task builds only a slice of
-that key's pairs and every pair is built exactly once.
+over a grid of s × s tasks (s = rows / hot_rows, rounded up): each row falls
+in bucket hash(item) mod s, a left row is sent to every cell of its bucket's
+grid row and a right row to every cell of its bucket's grid column, so the
+pair (a, b) is built exactly once, in cell (bucket(a), bucket(b)), and no
+task builds more than about hot_rows² pairs however large the key grows.
 
 The input is used three times (key counts, left side, right side), so it is
 checkpointed once; it is usually an aggregate, far smaller than the tables
@@ -53,16 +55,14 @@ def pairs_within(
         .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts"))
     )
     salted = base.join(hot, keys, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    bucket = F.pmod(F.xxhash64(item), F.col("_salts")).cast("int")
+    spread = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     lhs = salted.select(
-        *keys,
-        F.col(item).alias(left),
-        *[F.col(p).alias(f"{p}_l") for p in payload],
-        F.pmod(F.xxhash64(item), F.col("_salts")).cast("int").alias("_salt"),
-    )
+        *keys, F.col(item).alias(left), *[F.col(p).alias(f"{p}_l") for p in payload],
+        bucket.alias("_row"), "_salts",
+    ).select(*keys, left, *[f"{p}_l" for p in payload], "_row", spread.alias("_col"))
     rhs = salted.select(
-        *keys,
-        F.col(item).alias(right),
-        *[F.col(p).alias(f"{p}_r") for p in payload],
-        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
-    )
-    return lhs.join(rhs, [*keys, "_salt"]).where(F.col(left) < F.col(right)).drop("_salt")
+        *keys, F.col(item).alias(right), *[F.col(p).alias(f"{p}_r") for p in payload],
+        bucket.alias("_col"), "_salts",
+    ).select(*keys, right, *[f"{p}_r" for p in payload], "_col", spread.alias("_row"))
+    return lhs.join(rhs, [*keys, "_row", "_col"]).where(F.col(left) < F.col(right)).drop("_row", "_col")

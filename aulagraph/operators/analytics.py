@@ -243,20 +243,14 @@ def connected_components(g: Graph, max_rounds: int = 10000) -> DataFrame:
             .agg(F.min("c").alias("c"))
         )
         step = labels.join(pulled, [*by, "id"], "left").select(
-            *by, "id", F.least("component", F.coalesce("c", "component")).alias("component")
+            *by, "id", F.col("component").alias("old"), F.least("component", F.coalesce("c", "component")).alias("component")
         )
-        jump = step.join(
+        jumped = step.join(
             step.select(*by, F.col("id").alias("component"), F.col("component").alias("c2")), [*by, "component"], "left"
-        ).select(*by, "id", F.least("component", F.coalesce("c2", "component")).alias("component"))
-        new = materialize(jump)
-        changed = (
-            new.join(labels.withColumnRenamed("component", "old"), [*by, "id"])
-            .where(F.col("component") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
+        ).select(*by, "id", "old", F.least("component", F.coalesce("c2", "component")).alias("component"))
+        new = materialize(jumped.withColumn("changed", F.col("component") != F.col("old")).drop("old"))
+        labels = new.drop("changed")
+        if new.where("changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy(*by, "component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, [*by, "component"]).select(*by, "id", "component", "size")
