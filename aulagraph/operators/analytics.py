@@ -341,3 +341,90 @@ SELECT r.degree_code, CAST(r.rank AS INTEGER) AS rank, r.source, r.target, r.str
        ps.name AS source_name, pt.name AS target_name
 FROM r JOIN professor ps ON ps.code = r.source JOIN professor pt ON pt.code = r.target WHERE r.rank <= 10""",
 )
+
+_SYM = """sym AS (SELECT degree_code, source AS id, target AS other, strength FROM links
+         UNION ALL SELECT degree_code, target, source, strength FROM links)"""
+
+NEIGHBOUR_NAMES_SQL = _with_graph(
+    _SN,
+    _SL,
+    _CONNECTED
+    + ",\n"
+    + _SYM
+    + """
+SELECT c.degree_code, c.id,
+       coalesce(list_sort(list(DISTINCT n.name) FILTER (WHERE n.name IS NOT NULL)), []) AS names
+FROM conn c LEFT JOIN sym s ON s.degree_code = c.degree_code AND s.id = c.id
+LEFT JOIN nodes n ON n.degree_code = s.degree_code AND n.id = s.other
+GROUP BY c.degree_code, c.id""",
+)
+
+_FOCUS = """w AS (SELECT degree_code, id, count(*) AS weight FROM ends GROUP BY degree_code, id),
+f AS (SELECT degree_code, id AS focus_id FROM (
+        SELECT w.*, row_number() OVER (PARTITION BY w.degree_code ORDER BY weight DESC, id) AS rn
+        FROM w JOIN conn USING (degree_code, id)) WHERE rn = 1)"""
+
+EGO_NETWORK_SQL = _with_graph(
+    _PN,
+    _PL,
+    _CONNECTED
+    + ",\n"
+    + _FOCUS
+    + ",\n"
+    + _SYM
+    + """
+SELECT c.degree_code, c.id, f.focus_id,
+       CASE WHEN c.id = f.focus_id THEN 'self' WHEN s.strength IS NOT NULL THEN 'neighbour' ELSE 'other' END AS role,
+       CASE WHEN c.id <> f.focus_id THEN s.strength END AS focus_strength
+FROM conn c JOIN f ON f.degree_code = c.degree_code
+LEFT JOIN sym s ON s.degree_code = c.degree_code AND s.id = c.id AND s.other = f.focus_id""",
+)
+
+SEARCH_NODES_SQL = _with_graph(
+    _PN,
+    _PL,
+    _CONNECTED
+    + """
+SELECT degree_code, id, name, row_number() OVER (PARTITION BY degree_code ORDER BY name, id) AS rank
+FROM conn WHERE contains(lower(name), 'arnau')""",
+)
+
+DEPARTMENT_INDEX_SQL = _with_graph(
+    _PN,
+    _PL,
+    _CONNECTED
+    + """,
+d AS (SELECT DISTINCT degree_code, department FROM conn),
+r AS (SELECT degree_code, department,
+             row_number() OVER (PARTITION BY degree_code ORDER BY coalesce(department, 'null'), department IS NULL) AS rank,
+             count(*) OVER (PARTITION BY degree_code) AS n FROM d)
+SELECT degree_code, rank, department, n, CASE WHEN department IS NOT NULL THEN rank / n END AS position,
+       CASE WHEN department IS NULL THEN 'N/D' WHEN department = '' THEN '(buit)' ELSE substring(department, 1, 40) END AS label
+FROM r""",
+)
+
+NODE_DETAILS_SQL = _with_graph(
+    _PN,
+    _PL,
+    _CONNECTED
+    + """,
+l AS (SELECT *, CASE WHEN department IS NULL THEN 'N/D' WHEN department = '' THEN '(buit)' ELSE department END AS department_label
+      FROM conn),
+e AS (SELECT degree_code, id, name, department_label, extra_list, unnest(range(0, len(extra_list))) AS p FROM l)
+SELECT degree_code, id, CAST(p AS INTEGER) AS pos, extra_list[p + 1] AS item, name, department_label FROM e
+UNION ALL
+SELECT degree_code, id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), name, department_label FROM l WHERE len(extra_list) = 0""",
+)
+
+GRAPH_SIZE_BY_DEGREE_SQL = f"""
+WITH pn AS ({_PN}), pl AS ({_PL}), sn AS ({_SN}), sl AS ({_SL}),
+pe AS (SELECT degree_code, source AS id FROM pl UNION SELECT degree_code, target FROM pl)
+SELECT d.code AS degree_code,
+  (SELECT count(*) FROM pn WHERE pn.degree_code = d.code) AS professor_nodes,
+  (SELECT count(*) FROM pn WHERE pn.degree_code = d.code
+     AND EXISTS (SELECT 1 FROM pe WHERE pe.degree_code = pn.degree_code AND pe.id = pn.id)) AS connected_professors,
+  (SELECT count(*) FROM pl WHERE pl.degree_code = d.code) AS professor_links,
+  (SELECT count(*) FROM sn WHERE sn.degree_code = d.code) AS subject_nodes,
+  (SELECT count(*) FROM sl WHERE sl.degree_code = d.code) AS subject_links
+FROM degree d
+"""

@@ -164,6 +164,20 @@ def build_subject_years(raw: DataFrame) -> DataFrame:
     )
 
 
+BUILD_SUBJECT_YEARS_SQL = """
+WITH a AS (
+  SELECT subject_code, year, min(CASE WHEN status = 200 THEN seq END) AS ok_seq,
+         min(CASE WHEN status = 404 THEN seq END) AS missing_seq
+  FROM raw_pages WHERE kind = 'plan'
+  GROUP BY kind, degree_code, year, type, subject_code, semester, professor_ref),
+d AS (SELECT *, least(ok_seq, missing_seq) AS seq FROM a WHERE least(ok_seq, missing_seq) IS NOT NULL),
+b AS (SELECT seq, any_value(body) AS body FROM raw_pages WHERE status = 200 AND kind = 'plan' GROUP BY seq)
+SELECT d.subject_code, d.year, CAST(d.year AS VARCHAR) || '-' || CAST(d.year + 1 AS VARCHAR) AS year_alias,
+       CASE WHEN d.seq = d.ok_seq THEN b.body END AS pla_docent, d.seq
+FROM d LEFT JOIN b ON b.seq = d.seq
+"""
+
+
 COMPETENCE_TEXTS = struct(seq=L, pos=L, subject_code=S, year=I, raw_text=S)
 
 

@@ -121,3 +121,9 @@ def catalogue_scan(cat: Catalog) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+CATALOGUE_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, '{schemas.simple_string(s)}' AS schema FROM {name}"
+    for name, s in schemas.CATALOG.items()
+)
