@@ -428,3 +428,22 @@ SELECT d.code AS degree_code,
   (SELECT count(*) FROM sl WHERE sl.degree_code = d.code) AS subject_links
 FROM degree d
 """
+
+
+def _components_sql(nodes_sql: str, links_sql: str) -> str:
+    return f"""WITH RECURSIVE nodes AS ({nodes_sql}), links AS ({links_sql}),
+e AS (SELECT l.degree_code, l.source AS id, l.target AS other FROM links l
+      UNION SELECT degree_code, target, source FROM links),
+en AS (SELECT * FROM e WHERE EXISTS (SELECT 1 FROM nodes n WHERE n.degree_code = e.degree_code AND n.id = e.id)
+                         AND EXISTS (SELECT 1 FROM nodes n WHERE n.degree_code = e.degree_code AND n.id = e.other)),
+reach(degree_code, id, other) AS (
+  SELECT degree_code, id, id FROM nodes
+  UNION
+  SELECT r.degree_code, r.id, en.other FROM reach r JOIN en ON en.degree_code = r.degree_code AND en.id = r.other),
+c AS (SELECT degree_code, id, min(other) AS component FROM reach GROUP BY degree_code, id)
+SELECT degree_code, id, component, count(*) OVER (PARTITION BY degree_code, component) AS size FROM c
+"""
+
+
+PROFESSOR_GRAPH_COMPONENTS_SQL = _components_sql(_PN, _PL)
+SUBJECT_GRAPH_COMPONENTS_SQL = _components_sql(_SN, _SL)

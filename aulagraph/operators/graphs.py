@@ -378,3 +378,11 @@ FROM h l JOIN h r ON l.degree_code = r.degree_code AND l.competence_id = r.compe
 JOIN subject sl ON sl.code = l.subject_code JOIN subject sr ON sr.code = r.subject_code
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+BUILD_GRAPH_BY_DEGREE_SQL = f"""
+WITH nodes AS ({PROFESSOR_NODES_BY_DEGREE_SQL}), links AS ({PROFESSOR_LINKS_BY_DEGREE_SQL}),
+n AS (SELECT degree_code, list_sort(list(id)) AS node_ids FROM nodes GROUP BY degree_code),
+l AS (SELECT degree_code, list_sort(list({{'source': source, 'target': target, 'strength': strength}})) AS links
+      FROM links GROUP BY degree_code)
+SELECT n.degree_code, n.node_ids, coalesce(l.links, []) AS links FROM n LEFT JOIN l ON l.degree_code = n.degree_code
+"""
