@@ -49,3 +49,21 @@ def test_competence_links_match_store(spark, sf001):
     assert share(stored.count(), pairs.count()) >= 0.9
     ids = comps.select(F.col("competence_id").alias("id")).distinct()
     assert ids.join(cat.competence, "id", "left_anti").count() <= 0.1 * ids.count()
+
+
+def test_assignments_match_store(spark, sf001):
+    from aulagraph.plans import crawl_jobs
+
+    cat = read_catalog(spark, sf001)
+    key = ["subject_code", "year", "semester", "group"]
+    stored = (
+        cat.class_group_professor.join(cat.class_group.withColumnRenamed("id", "class_group_id"), "class_group_id")
+        .join(cat.professor.select(F.col("code").alias("professor_code"), F.col("name").alias("professor_name")),
+              "professor_code")
+        .select(*key, "professor_name")
+    )
+    last = crawl_jobs.resolve_assignments_last(spark, sf001).where(F.col("year").isin(*YEARS))
+    every = crawl_jobs.resolve_assignments_all(spark, sf001).where(F.col("year").isin(*YEARS))
+    n = last.count()
+    assert n > 0 and share(last.join(stored, [*key, "professor_name"], "left_semi").count(), n) >= 0.9
+    assert last.join(every, [*key, "professor_name"], "left_anti").count() == 0
