@@ -150,14 +150,13 @@ def _stage(spark: SparkSession, location: str, tables: list[str]) -> str:
     """Copy stored tables into a fresh store folder that the job may append to."""
     store = new_work_dir(spark, "store")
     for name in tables:
-        read_table(spark, table_path(location, name), schemas.CATALOG[name], name).write.parquet(
-            load.store_path(store, name)
-        )
+        df = read_table(spark, table_path(location, name), schemas.CATALOG[name], name)
+        load.store_writer(df, name).parquet(load.store_path(store, name))
     return store
 
 
 def _stored(spark: SparkSession, store: str, name: str) -> DataFrame:
-    return read_table(spark, load.store_path(store, name), schemas.CATALOG[name], name)
+    return load.read_store_table(spark, store, name)
 
 
 def insert_new_subjects(spark: SparkSession, location: str) -> DataFrame:
