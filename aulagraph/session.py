@@ -45,3 +45,31 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Settings for large runs.  Adaptive execution re-plans joins from measured
+# sizes, splits skewed partitions and coalesces a wide initial shuffle into
+# partitions of about 256 MB; file splits match that size.  Page parsing
+# receives Arrow batches of at most 512 pages (pages reach ~80 KB, and the
+# default 10,000-row batch would hold hundreds of MB in one Python worker).
+# Streaming state (every seen seq, per-request aggregates) lives in RocksDB.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def with_scale_settings(builder: SparkSession.Builder, **overrides: str) -> SparkSession.Builder:
+    """Apply SCALE_SETTINGS (and any overrides) to a session builder."""
+    for key, value in {**SCALE_SETTINGS, **overrides}.items():
+        builder = builder.config(key, value)
+    return builder
