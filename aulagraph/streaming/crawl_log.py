@@ -23,6 +23,7 @@ from aulagraph import schemas
 from aulagraph.operators.crawl import K, MISSING, OK
 
 VERSION = "batch_id"
+BODIES = schemas.struct(seq=schemas.L, body=schemas.S)
 
 
 def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
@@ -86,10 +87,14 @@ def _run(stream: DataFrame, out_path: str, checkpoint: str, keys: Sequence[str],
 
 
 def outcome_stream(log: DataFrame) -> DataFrame:
-    """Streaming per-request state: settling seqs, ok body, distinct attempts, first start."""
-    dedup = log.select(*K, "seq", "status", "fetched_at", "body").dropDuplicates(["seq"])
+    """Streaming per-request state: settling seqs, distinct attempts, first start.
+
+    State holds integers and timestamps only; page bodies are captured by a
+    separate stream (`_capture_bodies`) and joined on the deciding seq.
+    """
+    dedup = log.select(*K, "seq", "status", "fetched_at").dropDuplicates(["seq"])
     return dedup.groupBy(*K).agg(
-        F.min(F.when(F.col("status") == OK, F.struct("seq", "body"))).alias("ok"),
+        F.min(F.when(F.col("status") == OK, F.col("seq"))).alias("ok_seq"),
         F.min(F.when(F.col("status") == MISSING, F.col("seq"))).alias("missing_seq"),
         F.count(F.lit(1)).alias("attempts"),
         F.min("fetched_at").alias("first_fetched_at"),
@@ -97,22 +102,48 @@ def outcome_stream(log: DataFrame) -> DataFrame:
 
 
 def _finish_outcomes(df: DataFrame) -> DataFrame:
-    seq = F.least(F.col("ok.seq"), F.col("missing_seq"))
-    outcome = F.when(seq.isNull(), "retry").when(seq == F.col("ok.seq"), "ok").otherwise("missing")
+    seq = F.least(F.col("ok_seq"), F.col("missing_seq"))
+    outcome = F.when(seq.isNull(), "retry").when(seq == F.col("ok_seq"), "ok").otherwise("missing")
     return df.select(
         *K,
         outcome.alias("outcome"),
         seq.alias("seq"),
-        F.when(outcome == "ok", F.col("ok.body")).alias("body"),
         F.col("attempts").cast("bigint").alias("attempts"),
         "first_fetched_at",
     )
 
 
+def _capture(stream: DataFrame, out_path: str, checkpoint: str) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/{VERSION}={batch_id}")
+
+    query = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run_fetch_outcomes(spark: SparkSession, log: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    """Consume the log and keep one outcome per request; returns the current outcome table."""
-    _run(outcome_stream(log), out_path, checkpoint, K, _finish_outcomes)
-    return read_latest(spark, out_path)
+    """Consume the log and keep one outcome per request; returns the current outcome table.
+
+    Two queries share the source: one keeps the per-request outcome table,
+    the other captures the bodies of status-200 attempts once per batch.
+    """
+    _capture(log.where(F.col("status") == OK).select("seq", "body"), f"{out_path}/bodies", f"{checkpoint}/bodies")
+    _run(outcome_stream(log), f"{out_path}/outcomes", f"{checkpoint}/outcomes", K, _finish_outcomes)
+    outcomes = read_latest(spark, f"{out_path}/outcomes")
+    bodies = (
+        spark.read.schema(BODIES).parquet(f"{out_path}/bodies")
+        .select("seq", "body")
+        .join(outcomes.where(F.col("outcome") == "ok").select("seq"), "seq", "left_semi")
+        .dropDuplicates(["seq"])
+    )
+    return outcomes.join(bodies, "seq", "left").select(
+        *K, "outcome", "seq", "body", "attempts", "first_fetched_at"
+    )
 
 
 def status_stream(log: DataFrame) -> DataFrame:
@@ -145,15 +176,5 @@ def run_crawl_status(spark: SparkSession, log: DataFrame, out_path: str, checkpo
 
 def run_log_capture(spark: SparkSession, log: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """Copy the streamed log into a table, one folder per micro-batch (a replay overwrites its own folder)."""
-
-    def capture(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/{VERSION}={batch_id}")
-
-    query = (
-        log.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(capture)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _capture(log, out_path, checkpoint)
     return spark.read.schema(schemas.relaxed(schemas.RAW_PAGES)).parquet(out_path).drop(VERSION)
