@@ -48,7 +48,7 @@ def _map_pages(
 
 def parse_settled_pages(
     raw: DataFrame, kind: str, columns: list[str], reader: Callable[[dict], list[dict]], out: T.StructType,
-    record_key: list[str],
+    record_key: list[str], decided: DataFrame | None = None,
 ) -> DataFrame:
     """Parse the status-200 pages of one kind where they are stored, then keep the
     records of each request's deciding attempt.
@@ -57,6 +57,8 @@ def parse_settled_pages(
     parsed in the scan's own tasks, and the records are semi-joined with the
     deciding seqs (an integer column).  Logged copies of one attempt give
     identical records, which the final de-duplication on `record_key` folds.
+    `decided` (the output of `outcome_summary`, all kinds) may be passed when
+    several kinds are parsed from one log, so outcomes are resolved once.
     When the scan has fewer splits than the cluster has cores (a log in a few
     large row groups), pages are first spread round-robin so that parsing,
     the CPU-heavy step, uses every core.
@@ -66,7 +68,8 @@ def parse_settled_pages(
     if pages.rdd.getNumPartitions() < width:
         pages = pages.repartition(width)
     records = _map_pages(pages, reader, out)
-    deciding = outcome_summary(raw.where(F.col("kind") == kind)).where(F.col("outcome") == "ok").select("seq")
+    settled = decided if decided is not None else outcome_summary(raw.where(F.col("kind") == kind))
+    deciding = settled.where((F.col("kind") == kind) & (F.col("outcome") == "ok")).select("seq")
     return records.join(deciding, "seq", "left_semi").dropDuplicates(record_key)
 
 
@@ -114,7 +117,7 @@ LIST_PAGE = struct(
 )
 
 
-def read_subject_lists(raw: DataFrame) -> DataFrame:
+def read_subject_lists(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Parse ok subject-list pages once: one row per subject row, plus one title row (pos NULL)."""
 
     def read(row):
@@ -126,7 +129,8 @@ def read_subject_lists(raw: DataFrame) -> DataFrame:
         return out
 
     return parse_settled_pages(
-        raw, "subject_list", ["seq", "degree_code", "year", "type", "body"], read, LIST_PAGE, ["seq", "pos"]
+        raw, "subject_list", ["seq", "degree_code", "year", "type", "body"], read, LIST_PAGE, ["seq", "pos"],
+        decided,
     )
 
 
@@ -151,11 +155,12 @@ def extract_subjects(list_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_subject_years(raw: DataFrame) -> DataFrame:
+def build_subject_years(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Subject-year records from plan fetches settled as ok or missing (missing: NULL plan)."""
     plans = raw.where(F.col("kind") == "plan")
-    decided = attach_bodies(plans, outcome_summary(plans).where(F.col("outcome") != "retry"))
-    return decided.select(
+    settled = decided.where(F.col("kind") == "plan") if decided is not None else outcome_summary(plans)
+    pages = attach_bodies(plans, settled.where(F.col("outcome") != "retry"))
+    return pages.select(
         "subject_code",
         "year",
         F.concat_ws("-", F.col("year").cast("string"), (F.col("year") + 1).cast("string")).alias("year_alias"),
@@ -181,7 +186,7 @@ FROM d LEFT JOIN b ON b.seq = d.seq
 COMPETENCE_TEXTS = struct(seq=L, pos=L, subject_code=S, year=I, raw_text=S)
 
 
-def extract_competence_texts(raw: DataFrame) -> DataFrame:
+def extract_competence_texts(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Single-string spans of the competence tables of ok plan pages."""
 
     def read(row):
@@ -191,7 +196,7 @@ def extract_competence_texts(raw: DataFrame) -> DataFrame:
         ]
 
     return parse_settled_pages(
-        raw, "plan", ["seq", "subject_code", "year", "body"], read, COMPETENCE_TEXTS, ["seq", "pos"]
+        raw, "plan", ["seq", "subject_code", "year", "body"], read, COMPETENCE_TEXTS, ["seq", "pos"], decided
     )
 
 
@@ -210,7 +215,7 @@ SCHEDULE_BLOCKS = struct(
 )
 
 
-def read_schedules(raw: DataFrame) -> DataFrame:
+def read_schedules(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Parse ok schedule pages once: one row per class-group block, with its anchors' references
     (NULL where an anchor has no professor reference)."""
 
@@ -220,7 +225,7 @@ def read_schedules(raw: DataFrame) -> DataFrame:
 
     return parse_settled_pages(
         raw, "schedule", ["seq", "degree_code", "subject_code", "year", "semester", "body"], read, SCHEDULE_BLOCKS,
-        ["seq", "block"],
+        ["seq", "block"], decided,
     )
 
 
@@ -249,7 +254,7 @@ def extract_professor_refs(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
 PROFILES = struct(seq=L, degree_code=S, year=I, professor_ref=S, raw_name=S, department=S, email=S)
 
 
-def read_profiles(raw: DataFrame) -> DataFrame:
+def read_profiles(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Parse ok profile pages that have a name cell: raw name, department, email."""
 
     def read(row):
@@ -263,7 +268,7 @@ def read_profiles(raw: DataFrame) -> DataFrame:
         }]
 
     return parse_settled_pages(
-        raw, "profile", ["seq", "degree_code", "year", "professor_ref", "body"], read, PROFILES, ["seq"]
+        raw, "profile", ["seq", "degree_code", "year", "professor_ref", "body"], read, PROFILES, ["seq"], decided
     )
 
 
