@@ -447,3 +447,19 @@ SELECT degree_code, id, component, count(*) OVER (PARTITION BY degree_code, comp
 
 PROFESSOR_GRAPH_COMPONENTS_SQL = _components_sql(_PN, _PL)
 SUBJECT_GRAPH_COMPONENTS_SQL = _components_sql(_SN, _SL)
+
+PROFESSOR_HOP_DISTANCE_SQL = f"""WITH RECURSIVE nodes AS ({_PN}), links AS ({_PL}),
+{_CONNECTED},
+{_FOCUS},
+e AS (SELECT degree_code, source AS id, target AS other FROM links UNION SELECT degree_code, target, source FROM links),
+size AS (SELECT degree_code, count(*) AS n FROM nodes GROUP BY degree_code),
+walk(degree_code, id, hops) AS (
+  SELECT degree_code, focus_id, 0 FROM f
+  UNION
+  SELECT w.degree_code, e.other, w.hops + 1 FROM walk w
+  JOIN e ON e.degree_code = w.degree_code AND e.id = w.id
+  JOIN size s ON s.degree_code = w.degree_code
+  WHERE w.hops < s.n)
+SELECT w.degree_code, w.id, f.focus_id, CAST(min(w.hops) AS INTEGER) AS hops
+FROM walk w JOIN f ON f.degree_code = w.degree_code GROUP BY w.degree_code, w.id, f.focus_id
+"""

@@ -178,3 +178,14 @@ def run_log_capture(spark: SparkSession, log: DataFrame, out_path: str, checkpoi
     """Copy the streamed log into a table, one folder per micro-batch (a replay overwrites its own folder)."""
     _capture(log, out_path, checkpoint)
     return spark.read.schema(schemas.relaxed(schemas.RAW_PAGES)).parquet(out_path).drop(VERSION)
+
+
+# Reference SQL (DuckDB): once the whole log has been read, each stream's
+# result is a plain aggregation over the log.
+CRAWL_STATUS_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT seq, kind, status, timezone('UTC', fetched_at) AS started FROM raw_pages)
+SELECT date_trunc('hour', started) AS window_start, kind, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 200) AS ok, count(*) FILTER (WHERE status = 404) AS missing,
+       count(*) FILTER (WHERE status IS NULL OR status = 403 OR status BETWEEN 500 AND 599) AS failed
+FROM d GROUP BY ALL
+"""
