@@ -386,3 +386,8 @@ l AS (SELECT degree_code, list_sort(list({{'source': source, 'target': target, '
       FROM links GROUP BY degree_code)
 SELECT n.degree_code, n.node_ids, coalesce(l.links, []) AS links FROM n LEFT JOIN l ON l.degree_code = n.degree_code
 """
+
+# Exported documents read back: the per-degree professor nodes over all years.
+PROFESSOR_NODES_ALL_YEARS_BY_DEGREE_SQL = PROFESSOR_NODES_BY_DEGREE_SQL.replace(
+    "WHERE a.year BETWEEN 2014 AND 2018\n", ""
+)
