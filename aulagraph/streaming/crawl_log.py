@@ -3,27 +3,36 @@
 The log is read with `readStream`; progress lives in a checkpoint folder, so
 a stopped query resumes where it left off.  A repeated `seq` is a copy and is
 dropped by streaming de-duplication (its state keeps every seen seq, because
-copies may arrive at any time).  Aggregates run in update mode and each
-micro-batch's changed rows are merged into a versioned result table: version
-N is built from the newest version before N, so replaying a batch after a
-failure rewrites the same version and neither loses nor double-counts rows.
-Results never depend on arrival order: every aggregate is a min, a count of
-distinct seqs or a sum over distinct seqs.
+copies may arrive at any time).  Aggregates run in update mode: each
+micro-batch writes only the rows it changed, into its own `batch_id` folder
+(a replay after a failure overwrites that folder with the same rows), and a
+reader keeps, per key, the row of the newest batch.  Writing costs the size
+of the batch, not of the table.  Results never depend on arrival order:
+every aggregate is a min, a count of distinct seqs or a sum over distinct
+seqs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aulagraph import schemas
 from aulagraph.operators.crawl import K, MISSING, OK
 
 VERSION = "batch_id"
 BODIES = schemas.struct(seq=schemas.L, body=schemas.S)
+OUTCOMES = schemas.struct(
+    **{f.name: f.dataType for f in schemas.REQUEST.fields},
+    outcome=schemas.S, seq=schemas.L, attempts=schemas.L, first_fetched_at=T.TimestampType(),
+)
+STATUS = schemas.struct(
+    window_start=T.TimestampType(), kind=schemas.S, attempts=schemas.L, ok=schemas.L, missing=schemas.L,
+    failed=schemas.L,
+)
 
 
 def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
@@ -36,50 +45,26 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{VERSION}=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a merged result table (optionally older than `before`)."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/{VERSION}={versions[-1]}")
-
-
-def _merger(out_path: str, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame]):
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        rows = finish(updates)
-        prev = read_latest(spark, out_path, before=batch_id)
-        if prev is not None:
-            p = prev.alias("p")
-            u = rows.alias("u")
-            on = reduce(lambda a, b: a & b, [p[c].eqNullSafe(u[c]) for c in keys])
-            rows = prev.join(rows, on, "left_anti").unionByName(rows)
-        rows.write.mode("overwrite").parquet(f"{out_path}/{VERSION}={batch_id}")
-
-    return merge
-
-
-def _run(stream: DataFrame, out_path: str, checkpoint: str, keys: Sequence[str], finish) -> None:
+def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema) -> DataFrame:
+    """The current rows of a result table written batch by batch: per key, the newest batch's row."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])).parquet(path)
+    values = [c for c in schema.names if c not in keys and c != VERSION]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(VERSION, *values)).alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
+
+
+def _writer(out_path: str, finish: Callable[[DataFrame], DataFrame]):
+    def write(updates: DataFrame, batch_id: int) -> None:
+        finish(updates).write.mode("overwrite").parquet(f"{out_path}/{VERSION}={batch_id}")
+
+    return write
+
+
+def _run(stream: DataFrame, out_path: str, checkpoint: str, finish) -> None:
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merger(out_path, keys, finish))
+        .foreachBatch(_writer(out_path, finish))
         .trigger(availableNow=True)
         .start()
     )
@@ -133,8 +118,8 @@ def run_fetch_outcomes(spark: SparkSession, log: DataFrame, out_path: str, check
     the other captures the bodies of status-200 attempts once per batch.
     """
     _capture(log.where(F.col("status") == OK).select("seq", "body"), f"{out_path}/bodies", f"{checkpoint}/bodies")
-    _run(outcome_stream(log), f"{out_path}/outcomes", f"{checkpoint}/outcomes", K, _finish_outcomes)
-    outcomes = read_latest(spark, f"{out_path}/outcomes")
+    _run(outcome_stream(log), f"{out_path}/outcomes", f"{checkpoint}/outcomes", _finish_outcomes)
+    outcomes = read_current(spark, f"{out_path}/outcomes", K, OUTCOMES)
     bodies = (
         spark.read.schema(BODIES).parquet(f"{out_path}/bodies")
         .select("seq", "body")
@@ -170,8 +155,8 @@ def _finish_status(df: DataFrame) -> DataFrame:
 
 
 def run_crawl_status(spark: SparkSession, log: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    _run(status_stream(log), out_path, checkpoint, ["window_start", "kind"], _finish_status)
-    return read_latest(spark, out_path)
+    _run(status_stream(log), out_path, checkpoint, _finish_status)
+    return read_current(spark, out_path, ["window_start", "kind"], STATUS)
 
 
 def run_log_capture(spark: SparkSession, log: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
