@@ -26,14 +26,17 @@ def _raw(spark: SparkSession, location: str) -> DataFrame:
 # -- the log -------------------------------------------------------------------
 
 def resolve_fetch_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """One outcome per crawl request: ok with its page, missing, or retry."""
     return crawl.resolve_fetch_outcomes(_raw(spark, location))
 
 
 def crawl_status_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Attempts, logged rows and requests per page kind and HTTP status."""
     return crawl.crawl_status_summary(_raw(spark, location))
 
 
 def page_change_report(spark: SparkSession, location: str) -> DataFrame:
+    """Requests whose successful fetches returned different pages."""
     return crawl.page_change_report(_raw(spark, location))
 
 
@@ -45,6 +48,7 @@ def crawl_retry_queue(spark: SparkSession, location: str) -> DataFrame:
 
 
 def seed_requests(spark: SparkSession, location: str) -> DataFrame:
+    """The first crawl frontier: one subject-list request per degree, year and type."""
     return crawl.seed_requests(read_catalog(spark, location).degree)
 
 
@@ -55,6 +59,7 @@ def _implied(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
 
 
 def expand_requests(spark: SparkSession, location: str) -> DataFrame:
+    """Requests implied by fetched pages: plans, schedules and profiles."""
     return _implied(_raw(spark, location))
 
 
@@ -68,6 +73,7 @@ def crawl_frontier(spark: SparkSession, location: str) -> DataFrame:
 
 
 def crawl_frontier_fixpoint(spark: SparkSession, location: str) -> DataFrame:
+    """Every request reachable from the seeds, with its smallest depth and its outcome."""
     raw = _raw(spark, location)
     seeds = crawl.seed_requests(read_catalog(spark, location).degree)
     return crawl.frontier_fixpoint(seeds, raw, _implied(raw, keep_seq=True))
@@ -76,6 +82,7 @@ def crawl_frontier_fixpoint(spark: SparkSession, location: str) -> DataFrame:
 # -- extraction ---------------------------------------------------------------
 
 def html_select_elements(spark: SparkSession, location: str, tag: str = "td", css_class: str = "ioAssigDesc") -> DataFrame:
+    """Every td.ioAssigDesc of settled subject-list pages, with text and source."""
     return extract.select_elements(_raw(spark, location), "subject_list", tag, css_class)
 
 
@@ -88,22 +95,27 @@ def extract_degrees(spark: SparkSession, location: str) -> DataFrame:
 
 
 def extract_subjects(spark: SparkSession, location: str) -> DataFrame:
+    """Subject rows and degree memberships read from subject-list pages."""
     return extract.extract_subjects(extract.read_subject_lists(_raw(spark, location)))
 
 
 def build_subject_years(spark: SparkSession, location: str) -> DataFrame:
+    """Subject-year records from settled plan fetches, with the plan page."""
     return extract.build_subject_years(_raw(spark, location))
 
 
 def extract_competence_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Competence texts listed on settled plan pages."""
     return extract.extract_competence_texts(_raw(spark, location))
 
 
 def split_competences(spark: SparkSession, location: str) -> DataFrame:
+    """Competence texts split into id and description (MD5 id when unparsable)."""
     return extract.split_competences(extract.extract_competence_texts(_raw(spark, location)))
 
 
 def extract_class_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Class-group blocks of schedule pages: group, timetable, room, language."""
     return extract.extract_class_groups(extract.read_schedules(_raw(spark, location)))
 
 
@@ -116,14 +128,17 @@ def extract_professor_refs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def normalize_professor_names(spark: SparkSession, location: str) -> DataFrame:
+    """Raw professor names from profile pages with their normalised form."""
     return extract.normalize_professor_names(extract.read_profiles(_raw(spark, location)))
 
 
 def extract_professors(spark: SparkSession, location: str) -> DataFrame:
+    """Professor records read from profile pages."""
     return extract.extract_professors(extract.read_profiles(_raw(spark, location)))
 
 
 def merged_professor_refs(spark: SparkSession, location: str) -> DataFrame:
+    """Names shared by several site references, which the catalogue would merge."""
     return extract.merged_professor_refs(extract.extract_professors(extract.read_profiles(_raw(spark, location))))
 
 
@@ -136,10 +151,12 @@ def _assignments(spark: SparkSession, location: str, keep: str) -> DataFrame:
 
 
 def resolve_assignments_last(spark: SparkSession, location: str) -> DataFrame:
+    """Class groups linked to the last professor listed in their block."""
     return _assignments(spark, location, "last")
 
 
 def resolve_assignments_all(spark: SparkSession, location: str) -> DataFrame:
+    """Class groups linked to every professor listed in their block."""
     return _assignments(spark, location, "all")
 
 
@@ -170,6 +187,7 @@ def insert_new_subjects(spark: SparkSession, location: str) -> DataFrame:
 
 
 def insert_new_subject_competences(spark: SparkSession, location: str) -> DataFrame:
+    """The competence bridge after appending the extracted pairs it lacks."""
     store = _stage(spark, location, ["subject_competence"])
     pairs = extract.split_competences(extract.extract_competence_texts(_raw(spark, location))).select(
         "subject_code", "competence_id"
@@ -193,6 +211,7 @@ def get_or_create_professor_codes(spark: SparkSession, location: str) -> DataFra
 
 
 def get_or_create_class_group_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Stable ids for every extracted class group; new groups appended."""
     store = _stage(spark, location, ["class_group"])
     groups = extract.extract_class_groups(extract.read_schedules(_raw(spark, location)))
     resolved, new = load.get_or_create_ids(
@@ -205,6 +224,7 @@ def get_or_create_class_group_ids(spark: SparkSession, location: str) -> DataFra
 
 
 def class_group_rows_exist(spark: SparkSession, location: str) -> DataFrame:
+    """For each extracted class-group block, whether its natural key is stored."""
     probe = extract.extract_class_groups(extract.read_schedules(_raw(spark, location)))
     stored = read_catalog(spark, location).class_group
     return load.rows_exist(probe, stored, ["subject_code", "year", "semester", "group"], "id").select(
@@ -237,11 +257,13 @@ def _log_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fetch_outcome_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Fetch outcomes kept up to date while the log is read as a stream."""
     work = new_work_dir(spark, "outcome-stream")
     return crawl_log.run_fetch_outcomes(spark, _log_stream(spark, location), f"{work}/outcomes", f"{work}/checkpoint")
 
 
 def crawl_status_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Attempts per hour of request start and page kind, read as a stream."""
     work = new_work_dir(spark, "status-stream")
     return crawl_log.run_crawl_status(spark, _log_stream(spark, location), f"{work}/status", f"{work}/checkpoint")
 
