@@ -44,3 +44,15 @@ def test_degree_list(spark, odd, scratch):
     path = f"{scratch}/degrees"
     documents.write_degree_list(documents.degree_list_document(read_catalog(spark, odd).degree), path)
     assert sorted(map(tuple, documents.read_degree_list(spark, path).collect())) == stored
+
+
+def test_graph_lines_round_trip(spark, odd, scratch):
+    g = graphs.build_graph(read_catalog(spark, odd), "subjects", by_degree=True)
+    path = f"{scratch}/lines"
+    documents.write_graph_lines(g, path)
+    back = documents.read_graph_lines(spark, path, documents.SUBJECT_NODE, documents.SUBJECT_LINK)
+    for a, b in ((back.nodes, g.nodes), (back.links, g.links)):
+        cols = a.columns
+        got = sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in a.collect())
+        want = sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in b.select(cols).collect())
+        assert got == want
