@@ -53,7 +53,9 @@ def materialize(df: DataFrame) -> DataFrame:
 # receives Arrow batches of at most 512 pages (pages reach ~80 KB, and the
 # default 10,000-row batch would hold hundreds of MB in one Python worker).
 # Streaming state (every seen seq, per-request aggregates) lives in RocksDB.
+# Checkpoint files of DataFrames that are no longer referenced are removed.
 SCALE_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
