@@ -46,6 +46,20 @@ def _map_pages(
     return pages.mapInArrow(run, out)
 
 
+def _parse(raw: DataFrame, kind: str, columns: list[str], reader, out: T.StructType) -> DataFrame:
+    pages = raw.where((F.col("kind") == kind) & (F.col("status") == 200)).select(*columns)
+    width = raw.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < width:
+        pages = pages.repartition(width)
+    return _map_pages(pages, reader, out)
+
+
+def keep_deciding(records: DataFrame, decided: DataFrame, kind: str, record_key: list[str]) -> DataFrame:
+    """Records of each request's deciding attempt, once (logged copies give identical records)."""
+    deciding = decided.where((F.col("kind") == kind) & (F.col("outcome") == "ok")).select("seq")
+    return records.join(deciding, "seq", "left_semi").dropDuplicates(record_key)
+
+
 def parse_settled_pages(
     raw: DataFrame, kind: str, columns: list[str], reader: Callable[[dict], list[dict]], out: T.StructType,
     record_key: list[str], decided: DataFrame | None = None,
@@ -63,14 +77,8 @@ def parse_settled_pages(
     large row groups), pages are first spread round-robin so that parsing,
     the CPU-heavy step, uses every core.
     """
-    pages = raw.where((F.col("kind") == kind) & (F.col("status") == 200)).select(*columns)
-    width = raw.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < width:
-        pages = pages.repartition(width)
-    records = _map_pages(pages, reader, out)
     settled = decided if decided is not None else outcome_summary(raw.where(F.col("kind") == kind))
-    deciding = settled.where((F.col("kind") == kind) & (F.col("outcome") == "ok")).select("seq")
-    return records.join(deciding, "seq", "left_semi").dropDuplicates(record_key)
+    return keep_deciding(_parse(raw, kind, columns, reader, out), settled, kind, record_key)
 
 
 SELECTED = struct(seq=L, pos=L, text=S, outer_html=S)
@@ -117,21 +125,18 @@ LIST_PAGE = struct(
 )
 
 
+def _list_records(row):
+    has_title, title, rows = html.read_subject_list(row["body"] or "")
+    base = {k: row[k] for k in ("seq", "degree_code", "year", "type")}
+    out = [{**base, "has_title": has_title, "title": title}]
+    for pos, code, name, credits in rows:
+        out.append({**base, "pos": pos, "subject_code": code, "name": name, "credits": credits})
+    return out
+
+
 def read_subject_lists(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Parse ok subject-list pages once: one row per subject row, plus one title row (pos NULL)."""
-
-    def read(row):
-        has_title, title, rows = html.read_subject_list(row["body"] or "")
-        base = {k: row[k] for k in ("seq", "degree_code", "year", "type")}
-        out = [{**base, "has_title": has_title, "title": title}]
-        for pos, code, name, credits in rows:
-            out.append({**base, "pos": pos, "subject_code": code, "name": name, "credits": credits})
-        return out
-
-    return parse_settled_pages(
-        raw, "subject_list", ["seq", "degree_code", "year", "type", "body"], read, LIST_PAGE, ["seq", "pos"],
-        decided,
-    )
+    return parse_settled_pages(raw, "subject_list", *PAGE_READERS["subject_list"], decided)
 
 
 def extract_degrees(list_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -186,18 +191,16 @@ FROM d LEFT JOIN b ON b.seq = d.seq
 COMPETENCE_TEXTS = struct(seq=L, pos=L, subject_code=S, year=I, raw_text=S)
 
 
-def extract_competence_texts(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
-    """Single-string spans of the competence tables of ok plan pages."""
+def _competence_records(row):
+    return [
+        {"seq": row["seq"], "pos": pos, "subject_code": row["subject_code"], "year": row["year"], "raw_text": t}
+        for pos, t in enumerate(html.read_competence_texts(row["body"] or ""))
+    ]
 
-    def read(row):
-        return [
-            {"seq": row["seq"], "pos": pos, "subject_code": row["subject_code"], "year": row["year"], "raw_text": t}
-            for pos, t in enumerate(html.read_competence_texts(row["body"] or ""))
-        ]
 
-    return parse_settled_pages(
-        raw, "plan", ["seq", "subject_code", "year", "body"], read, COMPETENCE_TEXTS, ["seq", "pos"], decided
-    )
+def extract_competence_texts(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
+    """Single-string spans of the competence tables of ok plan pages."""
+    return parse_settled_pages(raw, "plan", *PAGE_READERS["plan"], decided)
 
 
 def split_competences(texts: DataFrame) -> DataFrame:
@@ -215,18 +218,15 @@ SCHEDULE_BLOCKS = struct(
 )
 
 
+def _schedule_records(row):
+    base = {k: row[k] for k in ("seq", "degree_code", "subject_code", "year", "semester")}
+    return [{**base, **b} for b in html.read_schedule(row["body"] or "")]
+
+
 def read_schedules(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Parse ok schedule pages once: one row per class-group block, with its anchors' references
     (NULL where an anchor has no professor reference)."""
-
-    def read(row):
-        base = {k: row[k] for k in ("seq", "degree_code", "subject_code", "year", "semester")}
-        return [{**base, **b} for b in html.read_schedule(row["body"] or "")]
-
-    return parse_settled_pages(
-        raw, "schedule", ["seq", "degree_code", "subject_code", "year", "semester", "body"], read, SCHEDULE_BLOCKS,
-        ["seq", "block"], decided,
-    )
+    return parse_settled_pages(raw, "schedule", *PAGE_READERS["schedule"], decided)
 
 
 def extract_class_groups(blocks: DataFrame) -> DataFrame:
@@ -254,22 +254,38 @@ def extract_professor_refs(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
 PROFILES = struct(seq=L, degree_code=S, year=I, professor_ref=S, raw_name=S, department=S, email=S)
 
 
+def _profile_records(row):
+    got = html.read_profile(row["body"] or "")
+    if got is None:
+        return []
+    name, dept, email = got
+    return [{
+        "seq": row["seq"], "degree_code": row["degree_code"], "year": row["year"],
+        "professor_ref": row["professor_ref"], "raw_name": name, "department": dept, "email": email,
+    }]
+
+
 def read_profiles(raw: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Parse ok profile pages that have a name cell: raw name, department, email."""
+    return parse_settled_pages(raw, "profile", *PAGE_READERS["profile"], decided)
 
-    def read(row):
-        got = html.read_profile(row["body"] or "")
-        if got is None:
-            return []
-        name, dept, email = got
-        return [{
-            "seq": row["seq"], "degree_code": row["degree_code"], "year": row["year"],
-            "professor_ref": row["professor_ref"], "raw_name": name, "department": dept, "email": email,
-        }]
-
-    return parse_settled_pages(
-        raw, "profile", ["seq", "degree_code", "year", "professor_ref", "body"], read, PROFILES, ["seq"], decided
-    )
+
+# Per page kind: the columns a reader needs, the reader, its record schema and the record key.
+PAGE_READERS = {
+    "subject_list": (["seq", "degree_code", "year", "type", "body"], _list_records, LIST_PAGE, ["seq", "pos"]),
+    "plan": (["seq", "subject_code", "year", "body"], _competence_records, COMPETENCE_TEXTS, ["seq", "pos"]),
+    "schedule": (
+        ["seq", "degree_code", "subject_code", "year", "semester", "body"], _schedule_records, SCHEDULE_BLOCKS,
+        ["seq", "block"],
+    ),
+    "profile": (["seq", "degree_code", "year", "professor_ref", "body"], _profile_records, PROFILES, ["seq"]),
+}
+
+
+def parse_pages(raw: DataFrame, kind: str) -> DataFrame:
+    """Records of every status-200 page of one kind, before choosing deciding attempts."""
+    columns, reader, out, _ = PAGE_READERS[kind]
+    return _parse(raw, kind, columns, reader, out)
 
 
 def extract_professors(profiles: DataFrame) -> DataFrame:

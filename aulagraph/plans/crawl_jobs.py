@@ -16,7 +16,7 @@ from aulagraph import schemas
 from aulagraph.operators import crawl, extract, ingest, load
 from aulagraph.session import materialize, new_work_dir
 from aulagraph.sources.catalog import read_catalog, read_raw_pages, read_table, table_path
-from aulagraph.streaming import crawl_log
+from aulagraph.streaming import catalog_load, crawl_log
 
 
 def _raw(spark: SparkSession, location: str) -> DataFrame:
@@ -269,8 +269,7 @@ def crawl_status_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def catalogue_ingest_stream(spark: SparkSession, location: str) -> DataFrame:
-    """Capture the streamed log exactly once, then load it as the batch load does."""
+    """Parse the log's pages as they stream in, then load the catalogue as the batch load does."""
     work = new_work_dir(spark, "ingest-stream")
-    log = crawl_log.run_log_capture(spark, _log_stream(spark, location), f"{work}/log", f"{work}/checkpoint")
     store = _stage(spark, location, list(schemas.CATALOG))
-    return ingest.ingest(spark, log, store, f"{work}/rejects", f"{work}/violations")
+    return catalog_load.load_stream(spark, _log_stream(spark, location), store, work)

@@ -63,13 +63,28 @@ def test_streamed_load_equals_batch_load(spark, odd, scratch):
     os.makedirs(source)
     for f in files:
         shutil.copy(f, source)
-    log = crawl_log.run_log_capture(spark, crawl_log.read_log_stream(spark, source, 2), f"{scratch}/log", f"{scratch}/c")
-    stores = []
-    for name, raw in (("streamed", log), ("batch", read_raw_pages(spark, odd))):
+    from aulagraph.streaming import catalog_load
+
+    stores, counts = [], []
+    for name in ("streamed", "batch"):
         store = f"{scratch}/{name}"
         load.init_store(read_catalog(spark, odd), store)
-        ingest.ingest(spark, raw, store)
+        if name == "streamed":
+            # the first half of the files, then a restart from the saved progress with the rest
+            half = f"{scratch}/half"
+            os.makedirs(half)
+            for f in files[:3]:
+                shutil.copy(f, half)
+            catalog_load.run_incremental_parse(
+                spark, crawl_log.read_log_stream(spark, half, 1), f"{scratch}/w/parsed", f"{scratch}/w/checkpoint")
+            for f in files[3:]:
+                shutil.copy(f, half)
+            out = catalog_load.load_stream(spark, crawl_log.read_log_stream(spark, half, 2), store, f"{scratch}/w")
+        else:
+            out = ingest.ingest(spark, read_raw_pages(spark, odd), store)
+        counts.append({r.table_name: (r.rows_added, r.rows_total) for r in out.collect()})
         stores.append(load.read_store(spark, store))
+    assert counts[0] == counts[1]
     for table in stores[0].tables():
         a, b = stores[0].tables()[table], stores[1].tables()[table]
         assert spark_rows(a, a.columns) == spark_rows(b, a.columns), table
