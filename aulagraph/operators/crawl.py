@@ -85,12 +85,6 @@ FROM d LEFT JOIN b ON b.seq = d.dseq
 """
 
 
-def ok_pages(raw: DataFrame, kind: str) -> DataFrame:
-    """Requests of one page kind whose outcome is ok, with the deciding seq and body."""
-    decided = outcome_summary(raw.where(F.col("kind") == kind)).where(F.col("outcome") == "ok")
-    return attach_bodies(raw.where(F.col("kind") == kind), decided).select(*K, "seq", "body")
-
-
 def crawl_retry_queue(raw: DataFrame) -> DataFrame:
     """Requests attempted without a definite answer: attempts, last status, last start time."""
     agg = raw.select(*K, "seq", "status", "fetched_at").groupBy(*K).agg(

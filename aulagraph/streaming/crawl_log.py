@@ -159,12 +159,6 @@ def run_crawl_status(spark: SparkSession, log: DataFrame, out_path: str, checkpo
     return read_current(spark, out_path, ["window_start", "kind"], STATUS)
 
 
-def run_log_capture(spark: SparkSession, log: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    """Copy the streamed log into a table, one folder per micro-batch (a replay overwrites its own folder)."""
-    _capture(log, out_path, checkpoint)
-    return spark.read.schema(schemas.relaxed(schemas.RAW_PAGES)).parquet(out_path).drop(VERSION)
-
-
 # Reference SQL (DuckDB): once the whole log has been read, each stream's
 # result is a plain aggregation over the log.
 CRAWL_STATUS_STREAM_SQL = """
