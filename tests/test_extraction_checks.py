@@ -57,3 +57,33 @@ def test_subject_years_from_log(spark, odd):
         "WHERE kind = 'plan' GROUP BY ALL HAVING count(*) FILTER (WHERE status IN (200, 404)) > 0)"
     ).fetchall()[0][0]
     assert kj.build_subject_years(spark, odd).count() == n
+
+
+def test_implied_requests_brute_force(spark, odd):
+    lists = deciding_ok_bodies(spark, odd, "subject_list")
+    schedules = deciding_ok_bodies(spark, odd, "schedule")
+    keys = {
+        r.seq: r for r in read_raw_pages(spark, odd).select("seq", "degree_code", "year").distinct().collect()
+    }
+    # a subject row: the code cell, then name and credits cells before the row ends
+    code = re.compile(r'<td class="ioAssigCodi">(.*?)</td>(.*?)</tr>', re.S)
+    ref = re.compile(r"fitxaProf\('(\d+)'\)")
+    want = set()
+    for seq, body in lists.items():
+        k = keys[seq]
+        for c, rest in code.findall(body or ""):
+            if "ioAssigDesc" not in rest or "ioAssigCredits" not in rest:
+                continue
+            c = c.strip()
+            want.add(("plan", None, k.year, None, c, None, None))
+            for sem in ("1", "2"):
+                want.add(("schedule", k.degree_code, k.year, None, c, sem, None))
+    for seq, body in schedules.items():
+        k = keys[seq]
+        for cell in re.findall(r'<td class="cPlanif_Prof_M1">(.*?)</td>', body or "", re.S):
+            for a in re.findall(r"<a\b[^>]*>", cell):
+                m = ref.search(a)
+                if m:
+                    want.add(("profile", k.degree_code, k.year, None, None, None, m.group(1)))
+    got = {tuple(r) for r in kj.expand_requests(spark, odd).collect()}
+    assert got == want
