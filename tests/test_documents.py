@@ -56,3 +56,10 @@ def test_graph_lines_round_trip(spark, odd, scratch):
         got = sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in a.collect())
         want = sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in b.select(cols).collect())
         assert got == want
+
+
+def test_export_and_snapshot_by_kind(spark, sf001, scratch):
+    g = graphs.build_graph(read_catalog(spark, sf001), "subjects", by_degree=True)
+    documents.export_graph_json(g, f"{scratch}/subjects", "subjects")
+    back = documents.read_snapshot(spark, f"{scratch}/subjects", "subjects")
+    assert back.nodes.count() == g.nodes.count() and back.links.count() == g.links.count()
