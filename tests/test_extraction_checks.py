@@ -87,3 +87,21 @@ def test_implied_requests_brute_force(spark, odd):
                     want.add(("profile", k.degree_code, k.year, None, None, None, m.group(1)))
     got = {tuple(r) for r in kj.expand_requests(spark, odd).collect()}
     assert got == want
+
+
+def test_bad_href_rejects_brute_force(spark):
+    import os
+
+    location = os.environ["TEST_DATA_DIR"] + "/sf0.1"
+    schedules = deciding_ok_bodies(spark, location, "schedule")
+    ref = re.compile(r"fitxaProf\('(\d+)'\)")
+    want = 0
+    for body in schedules.values():
+        for block in re.split(r'<div class="faGrup">', body or "")[1:]:
+            if 'class="faPlanifGrup"' not in block:
+                continue
+            cell = re.search(r'<td class="cPlanif_Prof_M1">(.*?)</td>', block, re.S)
+            if cell:
+                want += sum(1 for a in re.findall(r"<a\b[^>]*>", cell.group(1)) if not ref.search(a))
+    got = [r for r in kj.ingest_rejects(spark, location).collect() if r.reason == "bad_href"]
+    assert want > 0 and len(got) == want
