@@ -1,9 +1,11 @@
 """Extraction outputs against independent brute-force readings of the same pages."""
 
+import os
 import re
 from collections import defaultdict
 
 import duckdb
+import pytest
 
 from aulagraph.operators import crawl, extract
 from aulagraph.plans import crawl_jobs as kj
@@ -43,11 +45,15 @@ def test_selected_elements_count_class_attributes(spark, odd):
     assert {k: v for k, v in want.items() if v} == dict(per_page)
 
 
-def test_no_title_rejects_brute_force(spark, odd):
-    bodies = deciding_ok_bodies(spark, odd, "subject_list")
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_no_title_rejects_brute_force(spark, folder):
+    location = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    bodies = deciding_ok_bodies(spark, location, "subject_list")
     want = {seq for seq, b in bodies.items() if "titol_pagina" not in (b or "")}
-    got = {r.seq for r in kj.ingest_rejects(spark, odd).collect() if r.reason == "no_title"}
+    got = {r.seq for r in kj.ingest_rejects(spark, location).collect() if r.reason == "no_title"}
     assert got == want
+    if folder == "sf0.1":
+        assert want
 
 
 def test_subject_years_from_log(spark, odd):
@@ -90,8 +96,6 @@ def test_implied_requests_brute_force(spark, odd):
 
 
 def test_bad_href_rejects_brute_force(spark):
-    import os
-
     location = os.environ["TEST_DATA_DIR"] + "/sf0.1"
     schedules = deciding_ok_bodies(spark, location, "schedule")
     ref = re.compile(r"fitxaProf\('(\d+)'\)")
