@@ -299,7 +299,9 @@ def degree_list_export(spark: SparkSession, location: str) -> DataFrame:
     doc = documents.degree_list_document(cat.degree)
     path = new_work_dir(spark, "degree-list")
     documents.write_degree_list(doc, path)
-    return spark.read.text(path).select(F.col("value").alias("document")).crossJoin(doc.select("n"))
+    return spark.read.text(path).select(
+        F.col("value").alias("document"), F.json_array_length("value").cast("bigint").alias("n")
+    )
 
 
 def snapshot_graph_load(spark: SparkSession, location: str) -> DataFrame:
