@@ -163,7 +163,7 @@ def run_crawl_status(spark: SparkSession, log: DataFrame, out_path: str, checkpo
 # result is a plain aggregation over the log.
 CRAWL_STATUS_STREAM_SQL = """
 WITH d AS (SELECT DISTINCT seq, kind, status, timezone('UTC', fetched_at) AS started FROM raw_pages)
-SELECT date_trunc('hour', started) AS window_start, kind, count(*) AS attempts,
+SELECT timezone('UTC', date_trunc('hour', started)) AS window_start, kind, count(*) AS attempts,
        count(*) FILTER (WHERE status = 200) AS ok, count(*) FILTER (WHERE status = 404) AS missing,
        count(*) FILTER (WHERE status IS NULL OR status = 403 OR status BETWEEN 500 AND 599) AS failed
 FROM d GROUP BY ALL
