@@ -124,11 +124,9 @@ def pre_token_starts(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class ByteBpe:
     """Pair merging by a rank table.  Slices are known by a 64-bit hash; each is merged once while there is room."""
 
-    def __init__(self, path: str, room: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], room: int = 500_000):
         import tiktoken
 
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.merge = tiktoken.Encoding("slices", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -196,7 +194,8 @@ class ByteBpe:
 
 @lru_cache(maxsize=2)
 def load(path: str) -> ByteBpe:
-    return ByteBpe(path)
+    with open(path, "rb") as lines:
+        return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
 def blocks(batch: pa.RecordBatch, column: str, size: int = 1 << 18) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
