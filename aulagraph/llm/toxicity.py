@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aulagraph.llm.rolling import Spans, parts
-from aulagraph.llm.words import LOWER
+from aulagraph.llm.words import LOWER, PUNCTUATION, words
 
 STEM = 8
-EDGE = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 class Model(NamedTuple):
@@ -36,19 +35,11 @@ class Model(NamedTuple):
 
 def features(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and stems, and the number of the text that each belongs to."""
-    inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = ~EDGE[raw]
-    first, last = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
-    joints = offsets[1:-1]
-    joints = joints[(joints > 0) & (joints < len(raw))]
-    joints = joints[inside[joints] & inside[joints + 1]]
-    first[joints] = last[joints] = True
-    start, stop = np.flatnonzero(first), np.flatnonzero(last)
-    spans = Spans(LOWER[raw])
-    owner = np.searchsorted(offsets, start, side="right") - 1
+    start, stop, ends, hashes = words(raw, offsets, PUNCTUATION)
+    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     long = stop - start > STEM
-    stems = spans.digest(start[long], start[long] + STEM) ^ np.uint64(1)
-    return np.concatenate([spans.digest(start, stop), stems]), np.concatenate([owner, owner[long]])
+    stems = Spans(LOWER[raw]).digest(start[long], start[long] + STEM) ^ np.uint64(1)
+    return np.concatenate([hashes, stems]), np.concatenate([owner, owner[long]])
 
 
 def fit(rows: list[tuple[int, np.ndarray]], size: int = 4096, steps: int = 400, decay: float = 1e-4) -> Model:

@@ -11,6 +11,8 @@ from aulagraph.llm.rolling import Spans, mix
 # Byte that stands for each byte: A-Z in lower case.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: Bytes between words if punctuation doesn't belong to them; other alphabets count as letters.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 class Words(NamedTuple):
@@ -20,10 +22,10 @@ class Words(NamedTuple):
     hashes: np.ndarray
 
 
-def words(raw: np.ndarray, offsets: np.ndarray) -> Words:
-    """Runs of bytes other than white space, compared without regard to the case of A-Z."""
+def words(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = BLANK) -> Words:
+    """Runs of bytes that don't lie between words, compared without regard to the case of A-Z."""
     solid = np.zeros(len(raw) + 2, bool)
-    solid[1:-1] = ~BLANK[raw]
+    solid[1:-1] = ~between[raw]
     first = solid[1:] & ~solid[:-1]
     last = solid[:-1] & ~solid[1:]
     # a text that starts right after another one's last letter starts a word
