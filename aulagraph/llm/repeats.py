@@ -200,9 +200,11 @@ def find_copies(texts: DataFrame, length: int, keep: str, bucket: int) -> DataFr
     """`id` and `spans`, the copied byte ranges as runs of windows."""
     tables = Tables(texts.sparkSession, "repeats")
     runs = tables.keep("runs", find_runs(texts, length))
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # written first, so that both sides of the join are dealt out anew and a very common anchor can be split
+    shared = tables.keep("shared", runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     candidates = tables.keep("candidates", runs.join(shared, "anchor"))
     tables.drop("runs")
+    tables.drop("shared")
     groups = tables.keep("groups", group_runs(candidates))
     several = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("strings")).where("strings > 1")
     different = groups.join(several, "anchor").select("anchor", "first.*", "strings")
