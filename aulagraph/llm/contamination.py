@@ -31,7 +31,7 @@ from aulagraph.llm.work import Tables
 
 TERMS = 2048  # columns of the word matrix, shared by the codes that are equal modulo this
 STEP = 12  # words from one window to the next
-WINDOWS = (2, 4)  # their lengths in steps
+WINDOWS = (2, 4)  # their lengths in steps, powers of two
 PASSAGE = 48  # words of a row of the decomposed matrix
 
 
@@ -62,9 +62,9 @@ def rows_of(codes: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def add_up(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Sum of the vectors of each row's terms."""
-    total = np.zeros((len(rows), vectors.shape[1]), np.float32)
-    for column in rows.T:
-        total += vectors[column]
+    total, taken = np.zeros((2, len(rows), vectors.shape[1]), np.float32)
+    for column in np.ascontiguousarray(rows.T):
+        total += np.take(vectors, column, axis=0, out=taken, mode="clip")
     return total
 
 
@@ -99,7 +99,7 @@ def latent_space(coded: DataFrame, weights: np.ndarray, size: int, spare: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((TERMS + 1, size + spare))
         for batch in batches:
-            for part in byte_parts(batch):
+            for part in byte_parts(batch, 1 << 15):
                 rows, _ = rows_of(part["codes"].to_pylist(), PASSAGE)
                 if not len(rows):
                     continue
@@ -166,13 +166,15 @@ def search(coded: DataFrame, items: list[Item], vectors: np.ndarray, cosine: flo
             for part in byte_parts(batch):
                 codes = part["codes"].to_pylist()
                 rows, counts = rows_of(codes, STEP)
-                steps = np.concatenate([[np.zeros(vectors.shape[1])], np.cumsum(add_up(rows, vectors), axis=0, dtype=np.float64)])
+                sums, reached = add_up(rows, vectors), 1
                 owner, ends = np.repeat(np.arange(len(codes)), counts), np.cumsum(counts)
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 for length in WINDOWS:
-                    stop = np.minimum(np.arange(len(rows)) + length, ends[owner])
-                    near = unit((steps[stop] - steps[:-1]).astype(np.float32)) @ wanted.T
-                    for row, k in zip(*np.nonzero(near >= cosine)):
+                    while reached < length:  # a window at a text's end runs on into the next, which does no harm
+                        sums[:-reached] += sums[reached:].copy()
+                        reached *= 2
+                    least = cosine * np.sqrt(np.einsum("ij,ij->i", sums, sums)) + 1e-9
+                    for row, k in zip(*np.nonzero(sums @ wanted.T >= least[:, None])):
                         doc = owner[row]
                         if (doc, k) not in best or best[doc, k][0] < 1:
                             own, at = np.frombuffer(codes[doc], "<u2"), int(row - ends[doc] + counts[doc]) * STEP

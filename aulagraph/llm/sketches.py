@@ -2,7 +2,7 @@
 
 A passage is a stretch of at most `WORDS` words of one paragraph.  Its key is a hash with
 twelve check bits.  A key belongs to one of the table's groups of cells and to three
-cells of that group; a cell holds the number of its keys and their exclusive or.
+cells of that group, which has three parts of eight cells; a cell holds the number of its keys and their exclusive or.
 
 Subtracting two tables cancels the common passages.  Peeling recovers the others: a
 cell left with a single valid key gives that key away, taking it out of its other cells
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 24
-CELLS = 24  # of a group, in three parts
 ROUNDS = 8
 TRIES = 4  # each with four times as many groups
 
@@ -41,31 +40,35 @@ def bind(value: str, name: str, body: str) -> str:
 
 
 def in_cell(key: str, cell: str) -> str:
-    part = CELLS // 3
-    return f"pmod(shiftright({key}, 12 + 8 * ({cell} div {part})), {part}L) = {cell} % {part}"
+    """Whether a key belongs to a cell, by the three bits of it that the cell's part looks at."""
+    return f"(shiftright({key}, {cell}.part) & 7L) = {cell}.place"
 
 
 def table(keys: str, groups: str) -> str:
-    """Groups of cells `n`, `x`: number of keys and their exclusive or."""
-    own = f"filter({keys}, k -> pmod(shiftright(k, 40), cast({groups} as bigint)) = g)"
-    cell = f"aggregate(filter(own, k -> {in_cell('k', 'c')}), named_struct('n', 0, 'x', 0L), (a, k) -> named_struct('n', a.n + 1, 'x', a.x ^ k))"
-    return f"transform(sequence(0, {groups} - 1), g -> {bind(own, 'own', f'transform(sequence(0, {CELLS - 1}), c -> {cell})')})"
+    """Groups of cells: `n`, the number of keys, and `x`, their exclusive or, beside the cell's part and place."""
+    own = f"filter({keys}, k -> (shiftright(k, 40) & ({groups} - 1L)) = g)"
+    kept = "aggregate(filter(own, k -> (shiftright(k, s) & 7L) = t), named_struct('n', 0, 'x', 0L), (a, k) -> named_struct('n', a.n + 1, 'x', a.x ^ k))"
+    cell = bind(kept, "v", "named_struct('n', v.n, 'x', v.x, 'part', s, 'place', t)")
+    cells = f"flatten(transform(array(12, 20, 28), s -> transform(sequence(0L, 7L), t -> {cell})))"
+    return f"transform(sequence(0L, {groups} - 1L), g -> {bind(own, 'own', cells)})"
 
 
 def peel(cells: str) -> str:
     """Keys left in a group of subtracted cells, with n = 1 or -1 by the side they come from; null if some stay hidden."""
     valid = "abs(c.n) = 1 and (c.x & 4095L) = pmod(xxhash64(c.x & -4096L), 4096L)"
-    taken = f"aggregate(filter(pure, p -> {in_cell('p.x', 'i')}), c, (a, p) -> named_struct('n', a.n - p.n, 'x', a.x ^ p.x))"
-    step = bind(f"array_distinct(filter(s.cells, c -> {valid}))", "pure",
-                f"if(size(pure) = 0, s, named_struct('cells', transform(s.cells, (c, i) -> {taken}), 'found', concat(s.found, pure)))")
-    start = f"named_struct('cells', {cells}, 'found', filter({cells}, c -> false))"
-    return (f"aggregate(sequence(1, {ROUNDS}), {start}, (s, r) -> {step}, "
+    pure = f"array_distinct(transform(filter(s.cells, c -> {valid}), c -> named_struct('n', c.n, 'x', c.x)))"
+    taken = (f"aggregate(filter(pure, p -> {in_cell('p.x', 'c')}), c, "
+             f"(a, p) -> named_struct('n', a.n - p.n, 'x', a.x ^ p.x, 'part', a.part, 'place', a.place))")
+    step = bind(pure, "pure", f"named_struct('cells', if(size(pure) = 0, s.cells, transform(s.cells, c -> {taken})), "
+                              "'found', concat(s.found, pure), 'done', size(pure) = 0)")
+    start = f"named_struct('cells', {cells}, 'found', cast(array() as array<struct<n:int,x:bigint>>), 'done', false)"
+    return (f"aggregate(sequence(1, {ROUNDS}), {start}, (s, r) -> if(s.done, s, {step}), "
             f"s -> if(exists(s.cells, c -> c.n != 0 or c.x != 0L), null, s.found))")
 
 
 def difference(a: str, b: str) -> str:
     """Keys in only one of two tables with equally many groups; null if one group cannot be peeled."""
-    minus = "zip_with(x, y, (p, q) -> named_struct('n', p.n - q.n, 'x', p.x ^ q.x))"
+    minus = "zip_with(x, y, (p, q) -> named_struct('n', p.n - q.n, 'x', p.x ^ q.x, 'part', p.part, 'place', p.place))"
     parts = f"zip_with({a}, {b}, (x, y) -> {bind(minus, 'cells', peel('cells'))})"
     return bind(parts, "parts", "if(exists(parts, p -> p is null), null, flatten(parts))")
 
