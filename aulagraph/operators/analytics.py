@@ -9,6 +9,8 @@ to fit in one task.  Iterative algorithms checkpoint every round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,20 +106,20 @@ def neighbour_names(g: Graph, ids: DataFrame | None = None) -> DataFrame:
 def focus_nodes(g: Graph) -> DataFrame:
     """Per group, the connected node with the most links; ties go to the smallest id."""
     w = node_weights(g)
-    best = w.groupBy(*g.by).agg(F.max(F.struct("weight", (-F.col("id")).alias("neg_id"))).alias("b"))
-    return best.select(*g.by, (-F.col("b.neg_id")).alias("focus_id"))
+    best = w.groupBy(*g.by).agg(F.min(F.struct((-F.col("weight")).alias("rank"), "id")).alias("b"))
+    return best.select(*g.by, F.col("b.id").alias("focus_id"))
 
 
 def ego_network(g: Graph, focus: DataFrame | None = None) -> DataFrame:
-    """Label each connected node `self`, `neighbour` (one hop from the focus) or `other`."""
+    """Label each connected node `self`, `neighbour` (one hop from the focus) or `other`, for every focus of its group."""
     focus = focus if focus is not None else focus_nodes(g)
     near = symmetric_links(g).join(
-        focus.withColumnRenamed("focus_id", "other"), [*g.by, "other"], "left_semi"
-    ).groupBy(*g.by, "id").agg(F.max("strength").alias("focus_strength"))
+        focus.withColumn("other", F.col("focus_id")), [*g.by, "other"]
+    ).groupBy(*g.by, "id", "focus_id").agg(F.max("strength").alias("focus_strength"))
     nodes = connected_nodes(g).select(*g.by, "id").join(focus, list(g.by)) if g.by else (
-        connected_nodes(g).select("id").crossJoin(F.broadcast(focus))
+        connected_nodes(g).select("id").crossJoin(focus)
     )
-    labelled = nodes.join(near, [*g.by, "id"], "left")
+    labelled = nodes.join(near, [*g.by, "id", "focus_id"], "left")
     role = (
         F.when(F.col("id") == F.col("focus_id"), "self")
         .when(F.col("focus_strength").isNotNull(), "neighbour")
@@ -226,7 +228,7 @@ def _undirected(g: Graph) -> DataFrame:
     return materialize(edges.distinct())
 
 
-def connected_components(g: Graph, max_rounds: int = 10000) -> DataFrame:
+def connected_components(g: Graph) -> DataFrame:
     """`component`: smallest node id reachable from each node; `size`: nodes in it.
 
     Min-label propagation with pointer jumping: each round every node takes
@@ -236,7 +238,7 @@ def connected_components(g: Graph, max_rounds: int = 10000) -> DataFrame:
     by = list(g.by)
     edges = _undirected(g)
     labels = materialize(g.nodes.select(*by, "id", F.col("id").alias("component")).distinct())
-    for _ in range(max_rounds):
+    while True:
         pulled = (
             edges.join(labels.withColumnRenamed("id", "other").withColumnRenamed("component", "c"), [*by, "other"])
             .groupBy(*by, "id")
@@ -256,19 +258,19 @@ def connected_components(g: Graph, max_rounds: int = 10000) -> DataFrame:
     return labels.join(sizes, [*by, "component"]).select(*by, "id", "component", "size")
 
 
-def hop_distance(g: Graph, focus: DataFrame | None = None, max_rounds: int = 10000) -> DataFrame:
+def hop_distance(g: Graph, focus: DataFrame | None = None) -> DataFrame:
     """Breadth-first hops from each group's focus node to every node it reaches."""
     by = list(g.by)
     focus = focus if focus is not None else focus_nodes(g)
     edges = _undirected(g)
     frontier = materialize(focus.select(*by, F.col("focus_id").alias("id"), "focus_id", F.lit(0).alias("hops")))
     reached = frontier
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         step = (
             frontier.join(edges, [*by, "id"])
             .select(*by, F.col("other").alias("id"), "focus_id")
             .distinct()
-            .join(reached.select(*by, "id"), [*by, "id"], "left_anti")
+            .join(reached.select(*by, "id", "focus_id"), [*by, "id", "focus_id"], "left_anti")
             .withColumn("hops", F.lit(depth))
         )
         frontier = materialize(step)

@@ -9,6 +9,8 @@ before any shuffle.
 
 from __future__ import annotations
 
+from itertools import count
+
 from collections.abc import Sequence
 from functools import reduce
 
@@ -205,7 +207,7 @@ def unattempted(candidates: DataFrame, raw: DataFrame) -> DataFrame:
     return c.join(logged, null_safe_on(c, logged), "left_anti").select([F.col(f"cand.{x}") for x in K])
 
 
-def frontier_fixpoint(seeds: DataFrame, raw: DataFrame, implied: DataFrame, max_depth: int = 1000) -> DataFrame:
+def frontier_fixpoint(seeds: DataFrame, raw: DataFrame, implied: DataFrame) -> DataFrame:
     """Follow requests from the seeds until no new request appears.
 
     `implied` maps a settled page (`seq`) to the requests it implies; pages
@@ -218,7 +220,7 @@ def frontier_fixpoint(seeds: DataFrame, raw: DataFrame, implied: DataFrame, max_
     edges = materialize(implied.select("seq", *K).distinct())
     frontier = materialize(_requests_only(seeds).distinct().withColumn("depth", F.lit(0)))
     reached = frontier
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         f = frontier.alias("f")
         o = outcomes.alias("o")
         pages = f.join(o, null_safe_on(f, o), "inner").where(F.col("o.outcome") == "ok").select(F.col("o.seq"))

@@ -48,9 +48,6 @@ def _map_pages(
 
 def _parse(raw: DataFrame, kind: str, columns: list[str], reader, out: T.StructType) -> DataFrame:
     pages = raw.where((F.col("kind") == kind) & (F.col("status") == 200)).select(*columns)
-    width = raw.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < width:
-        pages = pages.repartition(width)
     return _map_pages(pages, reader, out)
 
 

@@ -202,6 +202,7 @@ def shared_competences(cat: Catalog, degree_code: str | None = None) -> DataFram
         .select("degree_code", "subject_code")
         .join(cat.subject.select(F.col("code").alias("subject_code")), "subject_code", "left_semi")
         .join(cat.subject_competence.select("subject_code", "competence_id"), "subject_code")
+        .distinct()
     )
     pairs = pairs_within(held, ["degree_code", "competence_id"], "subject_code")
     return pairs.groupBy("degree_code", "source", "target").agg(F.count(F.lit(1)).alias("strength"))
@@ -345,7 +346,7 @@ GROUP BY s.code, ds.type, s.name
 """
 
 _HELD_SQL = """
-  SELECT ds.degree_code, ds.subject_code, sc.competence_id
+  SELECT DISTINCT ds.degree_code, ds.subject_code, sc.competence_id
   FROM degree_subject ds JOIN subject s ON s.code = ds.subject_code
   JOIN subject_competence sc ON sc.subject_code = ds.subject_code
 """

@@ -285,6 +285,16 @@ def professor_graph_export(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(path).select("degree_code", F.col("value").alias("document"))
 
 
+def professor_graph_jsonl_export(spark: SparkSession, location: str) -> DataFrame:
+    """Write every degree's professor graph (all years) line by line; return the lines as read back."""
+    path = new_work_dir(spark, "professor-graph-lines")
+    documents.write_graph_lines(_professor_graph(spark, location, graphs.ALL_YEARS), path)
+    g = documents.read_graph_lines(spark, path, documents.PROFESSOR_NODE, documents.PROFESSOR_LINK)
+    lines = g.nodes.withColumn("kind", F.lit("node")).unionByName(g.links.withColumn("kind", F.lit("link")), allowMissingColumns=True)
+    return lines.select("degree_code", "kind", "id", "source", "target", "name", "department",
+                        F.sort_array("extra_list").alias("extra_list"), F.col("strength").cast("bigint").alias("strength"))
+
+
 def subject_graph_export(spark: SparkSession, location: str) -> DataFrame:
     """Write one subject-graph document per degree; return the documents as written."""
     g = _subject_graph(spark, location)

@@ -253,6 +253,10 @@ def catalogue_ingest(spark: SparkSession, location: str) -> DataFrame:
 # -- streaming ----------------------------------------------------------------
 
 def _log_stream(spark: SparkSession, location: str) -> DataFrame:
+    """The log as a stream: from its folder of part files, or, as a single file can't be streamed itself, by its name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(location, "raw_pages"))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return crawl_log.read_log_stream(spark, path.toString())
     return crawl_log.read_log_stream(spark, location.rstrip("/"), glob="raw_pages.parquet")
 
 

@@ -7,7 +7,6 @@ private folder, created on first use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,14 +30,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run's tables, inside the shared checkpoint folder."""
+    """Name of a new folder for one run's tables, inside the shared checkpoint folder; writing creates it."""
     root = checkpoint_root(spark).rstrip("/")
     if root.startswith("file:"):
         root = root[len("file:") :]
-    path = f"{root}/aulagraph-work/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/aulagraph-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
