@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 WORDS = 24
 ROUNDS = 8
-TRIES = 4  # each with four times as many groups
+#: First bits of the three parts of a key that choose its cells, for each try; every try has twice as many groups.
+#: Other bits each time, so that keys that shared all their cells are unlikely to do so again.
+PARTS = ((12, 15, 18), (21, 24, 27), (30, 33, 36), (13, 23, 34))
 
 
 def passage_keys(text: str) -> str:
@@ -44,12 +46,12 @@ def in_cell(key: str, cell: str) -> str:
     return f"(shiftright({key}, {cell}.part) & 7L) = {cell}.place"
 
 
-def table(keys: str, groups: str) -> str:
+def table(keys: str, groups: str, again: int = 0) -> str:
     """Groups of cells: `n`, the number of keys, and `x`, their exclusive or, beside the cell's part and place."""
     own = f"filter({keys}, k -> (shiftright(k, 40) & ({groups} - 1L)) = g)"
     kept = "aggregate(filter(own, k -> (shiftright(k, s) & 7L) = t), named_struct('n', 0, 'x', 0L), (a, k) -> named_struct('n', a.n + 1, 'x', a.x ^ k))"
     cell = bind(kept, "v", "named_struct('n', v.n, 'x', v.x, 'part', s, 'place', t)")
-    cells = f"flatten(transform(array(12, 20, 28), s -> transform(sequence(0L, 7L), t -> {cell})))"
+    cells = f"flatten(transform(array{PARTS[again]}, s -> transform(sequence(0L, 7L), t -> {cell})))"
     return f"transform(sequence(0L, {groups} - 1L), g -> {bind(own, 'own', cells)})"
 
 
@@ -77,10 +79,10 @@ def changed_passages(a: str, b: str) -> Column:
     """Passages that two texts do not share, from two columns of keys: `x` the key, `n` 1 if only the first text has it
     and -1 if only the second has."""
     tries = []
-    for again in range(TRIES):
-        groups = f"({groups_for(f'greatest(size({a}), size({b}))')} * {4 ** again})"
-        tries.append(difference(table(a, groups), table(b, groups)))
-    # keys that share all their cells stay hidden at any size; then the lists themselves are compared
+    for again in range(len(PARTS)):
+        groups = f"({groups_for(f'greatest(size({a}), size({b}))')} * {2 ** again})"
+        tries.append(difference(table(a, groups, again), table(b, groups, again)))
+    # if keys stay hidden in every try, the lists themselves are compared
     rest = (f"concat(transform(array_except({a}, {b}), k -> named_struct('n', 1, 'x', k)), "
             f"transform(array_except({b}, {a}), k -> named_struct('n', -1, 'x', k)))")
     return F.expr(f"coalesce({', '.join([*tries, rest])})")
