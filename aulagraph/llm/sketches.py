@@ -1,12 +1,14 @@
 """Fingerprints of texts that can be subtracted: invertible Bloom lookup tables of passages.
 
-A passage is a stretch of at most `WORDS` words of one paragraph.  Its key is a hash with
-twelve check bits.  A key belongs to one of the table's groups of cells and to three
-cells of that group, which has three parts of eight cells; a cell holds the number of its keys and their exclusive or.
+A passage is a stretch of at most `WORDS` words of one paragraph.  Its key is a digest of
+44 bits with twelve check bits.  The keys of a text are dealt into groups of about eight,
+and a group's table has three parts of cells.  A key lies in one cell of each part; a cell
+holds the sum of its keys.
 
 Subtracting two tables cancels the common passages.  Peeling recovers the others: a
-cell left with a single valid key gives that key away, taking it out of its other cells
-uncovers more.  If cells remain, both tables are built again with more groups.
+cell left with a single valid key, positive or negative by the text it comes from, gives
+that key away, and taking it out of its other cells uncovers more.  If cells remain, the
+group's tables are built again with twice the cells, chosen by other bits of the keys.
 
 Everything here is a column expression, so it runs inside Spark's own operators.
 A null or empty text has no passages; two texts without passages are alike.
@@ -19,21 +21,9 @@ from pyspark.sql import functions as F
 
 WORDS = 24
 ROUNDS = 8
-#: First bits of the three parts of a key that choose its cells, for each try; every try has twice as many groups.
-#: Other bits each time, so that keys that shared all their cells are unlikely to do so again.
-PARTS = ((12, 15, 18), (21, 24, 27), (30, 33, 36), (13, 23, 34))
-
-
-def passage_keys(text: str) -> str:
-    """Distinct keys of the passages in a text column."""
-    passages = rf"regexp_extract_all(coalesce({text}, ''), '(?:\\S+[^\\S\\n]*){{1,{WORDS}}}', 0)"
-    return (f"array_distinct(transform(transform({passages}, p -> xxhash64(rtrim(p)) & -4096L), "
-            f"d -> d | pmod(xxhash64(d), 4096L)))")
-
-
-def groups_for(count: str) -> str:
-    """Number of groups for so many keys: a power of two, with eight keys or fewer in each on average."""
-    return f"shiftleft(1, cast(ceil(log2(greatest({count}, 8) / 8D)) as int))"
+#: For each try, the bits of a key that choose its cell in a part, and the first of these bits for the three parts.
+TRIES = ((3, (12, 15, 18)), (4, (21, 25, 29)), (5, (13, 23, 31)))
+GROUP = 36  # first of the bits that choose a key's group
 
 
 def bind(value: str, name: str, body: str) -> str:
@@ -41,64 +31,64 @@ def bind(value: str, name: str, body: str) -> str:
     return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
 
-def in_cell(key: str, cell: str) -> str:
-    """Whether a key belongs to a cell, by the three bits of it that the cell's part looks at."""
-    return f"(shiftright({key}, {cell}.part) & 7L) = {cell}.place"
+def deal(keys: str, groups: str) -> str:
+    """Keys by group, for a power of two of groups.  They are dealt in two steps, so that a long text's keys are not
+    looked at once for every group."""
+    coarse = f"shiftleft(1L, cast(log2({groups}) / 2 as int))"
+    fine = "filter(some, k -> (shiftright(k, {0}) & (n - 1L)) = g)".format(GROUP)
+    some = f"filter(every, k -> (shiftright(k, {GROUP}) & (c - 1L)) = r)"
+    # groups that are equal modulo c come from the same coarse part
+    parts = f"transform(sequence(0L, c - 1L), r -> {bind(some, 'some', f'transform(sequence(r, n - 1L, c), g -> {fine})')})"
+    dealt = bind(parts, "parts", "transform(sequence(0L, n - 1L), g -> parts[cast(g % c as int)][cast(g div c as int)])")
+    return bind(keys, "every", bind(f"cast({groups} as bigint)", "n", bind(coarse, "c", dealt)))
 
 
-def table(keys: str, groups: str, again: int = 0) -> str:
-    """Groups of cells: `n`, the number of keys, and `x`, their exclusive or, beside the cell's part and place."""
-    own = f"filter({keys}, k -> (shiftright(k, 40) & ({groups} - 1L)) = g)"
-    kept = "aggregate(filter(own, k -> (shiftright(k, s) & 7L) = t), named_struct('n', 0, 'x', 0L), (a, k) -> named_struct('n', a.n + 1, 'x', a.x ^ k))"
-    cell = bind(kept, "v", "named_struct('n', v.n, 'x', v.x, 'part', s, 'place', t)")
-    cells = f"flatten(transform(array{PARTS[again]}, s -> transform(sequence(0L, 7L), t -> {cell})))"
-    return f"transform(sequence(0L, {groups} - 1L), g -> {bind(own, 'own', cells)})"
-
-
-def peel(cells: str) -> str:
-    """Keys left in a group of subtracted cells, with n = 1 or -1 by the side they come from; null if some stay hidden."""
-    valid = "abs(c.n) = 1 and (c.x & 4095L) = pmod(xxhash64(c.x & -4096L), 4096L)"
-    pure = f"array_distinct(transform(filter(s.cells, c -> {valid}), c -> named_struct('n', c.n, 'x', c.x)))"
-    taken = (f"aggregate(filter(pure, p -> {in_cell('p.x', 'c')}), c, "
-             f"(a, p) -> named_struct('n', a.n - p.n, 'x', a.x ^ p.x, 'part', a.part, 'place', a.place))")
-    step = bind(pure, "pure", f"named_struct('cells', if(size(pure) = 0, s.cells, transform(s.cells, c -> {taken})), "
-                              "'found', concat(s.found, pure), 'done', size(pure) = 0)")
-    start = f"named_struct('cells', {cells}, 'found', cast(array() as array<struct<n:int,x:bigint>>), 'done', false)"
+def passage_keys(text: str) -> str:
+    """Distinct keys of the passages in a text column, in groups of eight or fewer on average."""
+    passages = rf"regexp_extract_all(coalesce({text}, ''), '(?:\\S++[ \\t\\x0B\\f\\r]*+){{1,{WORDS}}}+', 0)"
+    digests = f"transform({passages}, p -> shiftrightunsigned(xxhash64(rtrim(p)), 20))"
+    keys = f"array_distinct(transform({digests}, d -> shiftleft(d, 12) | (xxhash64(d) & 4095L)))"
+    return bind(keys, "own", deal("own", "shiftleft(1, cast(ceil(log2(greatest(size(own), 8) / 8D)) as int))"))
+
+
+def table(keys: str, again: int = 0) -> str:
+    """Cells of a group of keys: the sum of the keys in each."""
+    bits, parts = TRIES[again]
+    return "concat({})".format(", ".join(
+        f"transform(sequence(0L, {(2 ** bits - 1) << first}L, {1 << first}L), v -> "
+        f"aggregate({keys}, 0L, (a, k) -> if((k & {(2 ** bits - 1) << first}L) = v, a + k, a)))" for first in parts))
+
+
+def peel(cells: str, again: int = 0) -> str:
+    """Keys left in subtracted cells, negative if they come from the second text; null if some stay hidden."""
+    bits, parts = TRIES[again]
+    places = "array({})".format(", ".join(
+        f"named_struct('m', {(2 ** bits - 1) << first}L, 'v', {place << first}L)" for first in parts for place in range(2 ** bits)))
+    pure = "array_distinct(filter(s.cells, c -> c != 0L and (abs(c) & 4095L) = (xxhash64(shiftright(abs(c), 12)) & 4095L)))"
+    taken = f"zip_with(s.cells, {places}, (c, p) -> aggregate(pure, c, (a, k) -> if((abs(k) & p.m) = p.v, a - k, a)))"
+    step = bind(pure, "pure", f"if(size(pure) = 0, named_struct('cells', s.cells, 'found', s.found, 'done', true), "
+                              f"named_struct('cells', {taken}, 'found', concat(s.found, pure), 'done', false))")
+    start = f"named_struct('cells', {cells}, 'found', cast(array() as array<bigint>), 'done', false)"
     return (f"aggregate(sequence(1, {ROUNDS}), {start}, (s, r) -> if(s.done, s, {step}), "
-            f"s -> if(exists(s.cells, c -> c.n != 0 or c.x != 0L), null, s.found))")
+            f"s -> if(exists(s.cells, c -> c != 0L), null, s.found))")
 
 
 def difference(a: str, b: str) -> str:
-    """Keys in only one of two tables with equally many groups; null if one group cannot be peeled."""
-    minus = "zip_with(x, y, (p, q) -> named_struct('n', p.n - q.n, 'x', p.x ^ q.x, 'part', p.part, 'place', p.place))"
-    parts = f"zip_with({a}, {b}, (x, y) -> {bind(minus, 'cells', peel('cells'))})"
-    return bind(parts, "parts", "if(exists(parts, p -> p is null), null, flatten(parts))")
+    """Keys in only one of two groups, those of the second negative."""
+    tries = [peel(f"zip_with({table(a, again)}, {table(b, again)}, (p, q) -> p - q)", again) for again in range(len(TRIES))]
+    # if keys stay hidden in every try, the group's lists themselves are compared
+    return f"coalesce({', '.join(tries)}, concat(array_except({a}, {b}), transform(array_except({b}, {a}), k -> -k)))"
 
 
 def changed_passages(a: str, b: str) -> Column:
-    """Passages that two texts do not share, from two columns of keys: `x` the key, `n` 1 if only the first text has it
-    and -1 if only the second has."""
-    tries = []
-    for again in range(len(PARTS)):
-        groups = f"({groups_for(f'greatest(size({a}), size({b}))')} * {2 ** again})"
-        tries.append(difference(table(a, groups, again), table(b, groups, again)))
-    # if keys stay hidden in every try, the lists themselves are compared
-    rest = (f"concat(transform(array_except({a}, {b}), k -> named_struct('n', 1, 'x', k)), "
-            f"transform(array_except({b}, {a}), k -> named_struct('n', -1, 'x', k)))")
-    return F.expr(f"coalesce({', '.join([*tries, rest])})")
-
-
-def likeness(a: str, b: str) -> Column:
-    """Share of common passages among all passages of two texts, from their columns of keys."""
-    whole = f"(size({a}) + size({b}))"
-    return F.when(F.expr(f"{whole} = 0"), 1.0).otherwise(
-        F.expr(f"{whole} - _changed") / F.expr(f"{whole} + _changed")).alias("likeness")
+    """Keys of the passages that two texts do not share, from their columns of keys; those that only the second has are negative."""
+    fit = lambda keys: f"if(size({keys}) = greatest(size({a}), size({b})), {keys}, {deal(f'flatten({keys})', f'greatest(size({a}), size({b}))')})"
+    return F.expr(f"flatten(zip_with({fit(a)}, {fit(b)}, (x, y) -> {difference('x', 'y')}))")
 
 
 def fingerprint(keys: str) -> Column:
-    """The table of a text as a string: the cells in order, each with its count and its keys' exclusive or in hexadecimal."""
-    cells = f"flatten({table(keys, groups_for(f'size({keys})'))})"
-    return F.expr(f"array_join(transform({cells}, c -> if(c.n = 0, '', concat(c.n, ':', hex(c.x)))), ' ')")
+    """The tables of a text as a string: the cells in order, in hexadecimal, nothing for an empty one."""
+    return F.expr(f"array_join(flatten(transform({keys}, own -> transform({table('own')}, c -> if(c = 0L, '', hex(c))))), ' ')")
 
 
 def with_keys(df: DataFrame, **texts: str) -> DataFrame:
@@ -107,5 +97,8 @@ def with_keys(df: DataFrame, **texts: str) -> DataFrame:
 
 
 def with_likeness(df: DataFrame, name: str, a: str, b: str) -> DataFrame:
-    """Add column `name`, how alike two texts are, from 0 to 1, by the passages that differ."""
-    return df.withColumn("_changed", F.size(changed_passages(a, b))).withColumn(name, likeness(a, b)).drop("_changed")
+    """Add column `name`, how alike two texts are, from 0 to 1: the share of common passages among all of both."""
+    whole = F.expr(f"size(flatten({a})) + size(flatten({b}))")
+    counted = df.withColumns({"_changed": F.size(changed_passages(a, b)), "_whole": whole})
+    share = (F.col("_whole") - F.col("_changed")) / (F.col("_whole") + F.col("_changed"))
+    return counted.withColumn(name, F.when(F.col("_whole") == 0, 1.0).otherwise(share)).drop("_changed", "_whole")

@@ -18,8 +18,8 @@ def test_peeling_recovers_the_changed_passages(spark):
     frame = with_keys(spark.createDataFrame(rows, "id int, a string, b string"), x="a", y="b")
     found = with_likeness(frame.withColumns({"changed": changed_passages("x", "y"), "fa": fingerprint("x"), "fb": fingerprint("y")}), "near", "x", "y")
     for row in found.collect():
-        a, b = set(row.x), set(row.y)
-        assert {(c.n, c.x) for c in row.changed} == {(1, k) for k in a - b} | {(-1, k) for k in b - a}
+        a, b = ({key for group in groups for key in group} for groups in (row.x, row.y))
+        assert set(row.changed) == a - b | {-key for key in b - a}
         assert len(row.changed) == len(a ^ b)
         assert abs(row.near - (len(a & b) / len(a | b) if a | b else 1)) < 1e-9
         assert (row.fa == row.fb) == (a == b)
