@@ -101,13 +101,9 @@ def latent_space(coded: DataFrame, weights: np.ndarray, size: int, spare: int =
         for batch in batches:
             for part in byte_parts(batch, 1 << 15):
                 rows, _ = rows_of(part["codes"].to_pylist(), PASSAGE)
-                if not len(rows):
-                    continue
-                projected = add_up(rows, probe)
-                terms = rows.ravel().astype(np.uint16)
-                order = np.argsort(terms, kind="stable")
-                used, first = np.unique(terms[order], return_index=True)
-                total[used] += np.add.reduceat(projected[order // PASSAGE], first, axis=0)
+                places = (rows + np.arange(len(rows))[:, None] * (TERMS + 1)).ravel()
+                matrix = np.bincount(places, minlength=len(rows) * (TERMS + 1)).reshape(-1, TERMS + 1).astype(np.float32)
+                total += matrix.T @ (matrix @ probe)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS)), pa.array(list(total[:TERMS]), pa.list_(pa.float64()))], ["term", "sums"])
 
     def merge(table: pa.Table) -> pa.Table:
@@ -129,23 +125,33 @@ def latent_space(coded: DataFrame, weights: np.ndarray, size: int, spare: int =
     return np.vstack([leading * weights[:TERMS, None], np.zeros(size)]).astype(np.float32)
 
 
-def common_length(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence, one bit per word of `a`."""
+def places_of(codes: np.ndarray) -> dict[int, int]:
+    """Where each word lies in an item, as the set bits of a number."""
     places: dict[int, int] = {}
-    for i, code in enumerate(a.tolist()):
+    for i, code in enumerate(codes.tolist()):
         places[code] = places.get(code, 0) | 1 << i
-    full = (1 << len(a)) - 1
+    return places
+
+
+def common_length(places: dict[int, int], size: int, span: list[int], least: float = 0) -> int:
+    """Length of the longest common subsequence of an item of `size` words and a span, one bit per word of the item.
+    0 if it is certain to be below `least`, since too few of the span's words are in the item."""
+    hits = list(filter(None, map(places.get, span)))
+    if len(hits) < least or sum(map(int.bit_count, set(hits))) < least:
+        return 0
+    full = (1 << size) - 1
     free = full
-    for code in b.tolist():
-        hit = free & places.get(code, 0)
+    for places_of_word in hits:
+        hit = free & places_of_word
         free = ((free + hit) | (free - hit)) & full
-    return len(a) - free.bit_count()
+    return size - free.bit_count()
 
 
 class Item(NamedTuple):
     id: int
     codes: np.ndarray
     answer: np.ndarray
+    places: dict[int, int]
 
 
 def search(coded: DataFrame, items: list[Item], vectors: np.ndarray, cosine: float, overlap: float) -> DataFrame:
@@ -156,9 +162,12 @@ def search(coded: DataFrame, items: list[Item], vectors: np.ndarray, cosine: flo
 
     def settle(codes: np.ndarray, item: Item, at: int, stop: int) -> float:
         span = codes[max(0, at - len(item.codes)) : stop + len(item.codes)]
-        share = common_length(item.codes, span) / len(item.codes)
-        answered = not len(item.answer) or 2 * common_length(item.answer, span) >= len(item.answer)
-        return share if share >= overlap and answered else 0.0
+        words, size = span.tolist(), len(item.codes)
+        share = common_length(item.places, size, words, int(overlap * size)) / size
+        if share < overlap:
+            return 0.0
+        answered = not len(item.answer) or 2 * common_length(places_of(item.answer), len(item.answer), words) >= len(item.answer)
+        return share if answered else 0.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, vectors, wanted = shared.value
@@ -200,7 +209,7 @@ def find_items(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: st
     questions = benchmark.select(F.col(item).cast("long").alias("id"), F.col(item_text).alias("text")).where("id is not null and text is not null")
     answers = benchmark.select(F.col(item).cast("long").alias("id"), (F.col(answer) if answer else F.lit("")).alias("text"))
     both = encode_words(questions).join(encode_words(answers.where("id is not null")).withColumnRenamed("codes", "answer"), "id", "left")
-    rows = (Item(r.id, np.frombuffer(r.codes, "<u2"), np.frombuffer(r.answer or b"", "<u2")) for r in both.where("length(codes) > 0").distinct().toLocalIterator())
+    rows = (Item(r.id, codes := np.frombuffer(r.codes, "<u2"), np.frombuffer(r.answer or b"", "<u2"), places_of(codes)) for r in both.where("length(codes) > 0").distinct().toLocalIterator())
     found = None
     for number, items in enumerate(batched(rows, block)):
         part = tables.keep(f"found-{number}", search(coded, list(items), vectors, cosine, overlap))

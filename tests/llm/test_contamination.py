@@ -1,6 +1,6 @@
 import random
 
-from aulagraph.llm.contamination import common_length, find_items
+from aulagraph.llm.contamination import common_length, find_items, places_of
 
 
 def test_common_length():
@@ -13,7 +13,10 @@ def test_common_length():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
-        assert common_length(np.array(a), np.array(b)) == table[-1][-1]
+        longest, places = table[-1][-1], places_of(np.array(a))
+        assert common_length(places, len(a), b) == longest
+        assert common_length(places, len(a), b, longest) == longest
+        assert common_length(places, len(a), b, longest + 1) in (0, longest)
 
 
 def test_exact_and_reworded_items_are_found(spark):
