@@ -41,9 +41,21 @@ def symmetric_links(g: Graph) -> DataFrame:
     return fwd.unionByName(back)
 
 
+def _hubs(g: Graph, cliques: DataFrame) -> DataFrame:
+    """Smallest member, `hub`, of every clique that has at least two."""
+    ends = cliques.groupBy(*g.by, "clique").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
+    return ends.where(F.col("hub") < F.col("last")).drop("last")
+
+
 def connected_nodes(g: Graph) -> DataFrame:
-    """Nodes that are an endpoint of at least one link."""
-    return g.nodes.join(_endpoints(g), [*g.by, "id"], "left_semi")
+    """Nodes that are an endpoint of at least one link.
+
+    If the graph knows its cliques, these are the members of a clique of two or more, and no links are built.
+    """
+    if g.cliques is None:
+        return g.nodes.join(_endpoints(g), [*g.by, "id"], "left_semi")
+    members = g.cliques.join(_hubs(g, g.cliques), [*g.by, "clique"], "left_semi")
+    return g.nodes.join(members, [*g.by, "id"], "left_semi")
 
 
 def _group_max(df: DataFrame, by: tuple[str, ...], col: str, name: str) -> DataFrame:
@@ -228,6 +240,14 @@ def _undirected(g: Graph) -> DataFrame:
     return materialize(edges.distinct())
 
 
+def _spokes(g: Graph) -> DataFrame:
+    """Each clique's nodes linked with its smallest one only, in both directions: the same components with fewer links."""
+    members = materialize(g.cliques.join(g.nodes, [*g.by, "id"], "left_semi"))
+    spokes = members.join(_hubs(g, members), [*g.by, "clique"]).where("id != hub").select(*g.by, "id", "hub").distinct()
+    both = F.explode(F.array(F.struct("id", F.col("hub").alias("other")), F.struct(F.col("hub").alias("id"), F.col("id").alias("other"))))
+    return materialize(spokes.select(*g.by, both.alias("link")).select(*g.by, "link.*"))
+
+
 def connected_components(g: Graph) -> DataFrame:
     """`component`: smallest node id reachable from each node; `size`: nodes in it.
 
@@ -236,7 +256,7 @@ def connected_components(g: Graph) -> DataFrame:
     label.  Rounds stop when no label changes; each round is checkpointed.
     """
     by = list(g.by)
-    edges = _undirected(g)
+    edges = _undirected(g) if g.cliques is None else _spokes(g)
     labels = materialize(g.nodes.select(*by, "id", F.col("id").alias("component")).distinct())
     while True:
         pulled = (

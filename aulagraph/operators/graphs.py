@@ -32,11 +32,16 @@ class Graph:
     """Nodes (`id`, …) and links (`source`, `target`, `strength`, …).
 
     With `by_degree`, both carry `degree_code` and hold one graph per degree.
+
+    `cliques` (`clique`, `id`), if known, lists groups of ids that are all linked
+    with each other and together make up all links.  It grows with the nodes, not with
+    their pairs, and suffices to tell what is connected; `links` may then be left out.
     """
 
     nodes: DataFrame
-    links: DataFrame
+    links: DataFrame | None
     by: tuple[str, ...] = ()
+    cliques: DataFrame | None = None
 
 
 def _groups_in_range(cat: Catalog, from_year: int, to_year: int, exclude: Sequence[str] = ()) -> DataFrame:
@@ -236,6 +241,29 @@ def subject_links(cat: Catalog, degree_code: str | None = None, k: int = 1, by_d
     )
 
 
+def teaching_cliques(cat: Catalog, from_year: int, to_year: int) -> DataFrame:
+    """Professors by degree and term: those of one term are all linked with each other."""
+    term = F.struct("subject_code", "year", "semester")
+    taught = term_counts(cat, from_year, to_year).dropna(subset=["subject_code", "year", "semester"])
+    return taught.join(_degree_rows(cat, None).select("degree_code", "subject_code"), "subject_code").select(
+        "degree_code", term.alias("clique"), F.col("professor_code").alias("id")
+    )
+
+
+def competence_cliques(cat: Catalog) -> DataFrame:
+    """Subjects by degree and pair of competences: those that hold both are all linked with each other."""
+    held = cat.subject_competence.groupBy("subject_code").agg(F.array_sort(F.collect_set("competence_id")).alias("ids"))
+    pairs = held.select("subject_code", F.explode("ids").alias("first"), "ids").select(
+        "subject_code", "first", F.explode(F.filter("ids", lambda other: other > F.col("first"))).alias("second")
+    )
+    subjects = _degree_rows(cat, None).select("degree_code", "subject_code").join(
+        cat.subject.select(F.col("code").alias("subject_code")), "subject_code", "left_semi"
+    )
+    return subjects.join(pairs, "subject_code").select(
+        "degree_code", F.struct("first", "second").alias("clique"), F.col("subject_code").alias("id")
+    )
+
+
 def build_graph(
     cat: Catalog,
     dataset: str,
@@ -244,23 +272,33 @@ def build_graph(
     to_year: int = ALL_YEARS[1],
     k: int = 1,
     by_degree: bool = False,
+    pair: bool = True,
 ) -> Graph:
     """The viewer's entry point: `"professors"` or `"subjects"` graph.
 
     Subject graphs ignore years and professor graphs ignore `k`.  Subject
-    nodes need a degree or `by_degree` for ids to be unique.
+    nodes need a degree or `by_degree` for ids to be unique.  `pair=False`, for
+    graphs by degree with `k` up to 2, leaves out the links and keeps the cliques.
     """
     by = ("degree_code",) if by_degree else ()
+    if not pair and (not by_degree or k > 2):
+        raise ValueError("a graph without links needs by_degree=True and k up to 2")
     if dataset == "professors":
         return Graph(
             professor_nodes(cat, degree_code, from_year, to_year, by_degree),
-            professor_links(cat, degree_code, from_year, to_year, EXAM_GROUPS, by_degree),
+            professor_links(cat, degree_code, from_year, to_year, EXAM_GROUPS, by_degree) if pair else None,
             by,
+            teaching_cliques(cat, from_year, to_year) if by_degree else None,
         )
     if dataset == "subjects":
         if degree_code is None and not by_degree:
             raise ValueError("the subject graph needs a degree or by_degree=True")
-        return Graph(subject_nodes(cat, degree_code, by_degree), subject_links(cat, degree_code, k, by_degree), by)
+        return Graph(
+            subject_nodes(cat, degree_code, by_degree),
+            subject_links(cat, degree_code, k, by_degree) if pair else None,
+            by,
+            competence_cliques(cat) if by_degree and k <= 2 else None,
+        )
     raise ValueError(f"unknown dataset {dataset!r}")
 
 

@@ -22,12 +22,12 @@ from aulagraph.sources.catalog import read_catalog
 REPORT_YEARS = (2014, 2018)
 
 
-def _professor_graph(spark: SparkSession, location: str, years=REPORT_YEARS) -> Graph:
-    return graphs.build_graph(read_catalog(spark, location), "professors", None, *years, by_degree=True)
+def _professor_graph(spark: SparkSession, location: str, years=REPORT_YEARS, pair: bool = True) -> Graph:
+    return graphs.build_graph(read_catalog(spark, location), "professors", None, *years, by_degree=True, pair=pair)
 
 
-def _subject_graph(spark: SparkSession, location: str, k: int = 1) -> Graph:
-    return graphs.build_graph(read_catalog(spark, location), "subjects", k=k, by_degree=True)
+def _subject_graph(spark: SparkSession, location: str, k: int = 1, pair: bool = True) -> Graph:
+    return graphs.build_graph(read_catalog(spark, location), "subjects", k=k, by_degree=True, pair=pair)
 
 
 # -- scans and checks --------------------------------------------------------
@@ -178,7 +178,7 @@ def build_graph_by_degree(spark: SparkSession, location: str) -> DataFrame:
 
 def connected_nodes(spark: SparkSession, location: str) -> DataFrame:
     """Professors with at least one co-teaching link, per degree."""
-    return analytics.connected_nodes(_professor_graph(spark, location)).select("degree_code", "id", "name")
+    return analytics.connected_nodes(_professor_graph(spark, location, pair=False)).select("degree_code", "id", "name")
 
 
 def node_weights(spark: SparkSession, location: str) -> DataFrame:
@@ -203,22 +203,22 @@ def ego_network(spark: SparkSession, location: str) -> DataFrame:
 
 def search_nodes(spark: SparkSession, location: str, text: str = " Arnau ") -> DataFrame:
     """Connected professors whose name contains the search text, ranked by name."""
-    return analytics.search_nodes(_professor_graph(spark, location), text)
+    return analytics.search_nodes(_professor_graph(spark, location, pair=False), text)
 
 
 def department_index(spark: SparkSession, location: str) -> DataFrame:
     """Departments of connected professors with rank, position and label, per degree."""
-    return analytics.department_index(_professor_graph(spark, location))
+    return analytics.department_index(_professor_graph(spark, location, pair=False))
 
 
 def label_subject_types(spark: SparkSession, location: str) -> DataFrame:
     """Type index and long label of each connected subject, per degree."""
-    return analytics.label_subject_types(_subject_graph(spark, location))
+    return analytics.label_subject_types(_subject_graph(spark, location, pair=False))
 
 
 def node_details(spark: SparkSession, location: str) -> DataFrame:
     """Detail lines of each connected professor: name, department and items."""
-    return analytics.node_details(_professor_graph(spark, location))
+    return analytics.node_details(_professor_graph(spark, location, pair=False))
 
 
 def top_coteaching_pairs(spark: SparkSession, location: str) -> DataFrame:
@@ -262,12 +262,12 @@ def graph_size_by_degree(spark: SparkSession, location: str) -> DataFrame:
 
 def professor_graph_components(spark: SparkSession, location: str) -> DataFrame:
     """Connected groups of professors in each degree's co-teaching graph."""
-    return analytics.connected_components(_professor_graph(spark, location))
+    return analytics.connected_components(_professor_graph(spark, location, pair=False))
 
 
 def subject_graph_components(spark: SparkSession, location: str) -> DataFrame:
     """Connected groups of subjects in each degree's competence graph."""
-    return analytics.connected_components(_subject_graph(spark, location))
+    return analytics.connected_components(_subject_graph(spark, location, pair=False))
 
 
 def professor_hop_distance(spark: SparkSession, location: str) -> DataFrame:
