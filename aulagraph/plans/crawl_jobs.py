@@ -1,21 +1,21 @@
 """Jobs over the crawl log: outcomes, health, frontier, extraction and loading.
 
 Each job takes `(spark, location)`, where `location` holds `raw_pages.parquet`
-and the catalogue tables.  Loading jobs never touch `location`: they copy the
-tables they append to into a fresh folder under the session's checkpoint
-folder and load there.
+and the catalogue tables.  Loading jobs never write to `location`: they read its
+tables in place and put new rows into a work folder.  The whole load and the
+streaming jobs take that folder as `work`, and go on where an earlier run with
+the same folder stopped; without one they start afresh in a new folder under the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulagraph import schemas
 from aulagraph.operators import crawl, extract, ingest, load
 from aulagraph.session import materialize, new_work_dir
-from aulagraph.sources.catalog import read_catalog, read_raw_pages, read_table, table_path
+from aulagraph.sources.catalog import read_catalog, read_raw_pages, table_path
 from aulagraph.streaming import catalog_load, crawl_log
 
 
@@ -162,22 +162,17 @@ def resolve_assignments_all(spark: SparkSession, location: str) -> DataFrame:
 
 # -- loading -----------------------------------------------------------------
 
-def _stage(spark: SparkSession, location: str, tables: list[str]) -> str:
-    """Copy stored tables into a fresh store folder that the job may append to."""
-    store = new_work_dir(spark, "store")
-    for name in tables:
-        df = read_table(spark, table_path(location, name), schemas.CATALOG[name], name)
-        load.store_writer(df, name).parquet(load.store_path(store, name))
-    return store
+def _new_delta(spark: SparkSession, location: str) -> load.Delta:
+    return load.Delta(location, new_work_dir(spark, "store"))
 
 
-def _stored(spark: SparkSession, store: str, name: str) -> DataFrame:
+def _stored(spark: SparkSession, store: load.Delta, name: str) -> DataFrame:
     return load.read_store_table(spark, store, name)
 
 
 def insert_new_subjects(spark: SparkSession, location: str) -> DataFrame:
     """Append extracted subjects with new codes; returns the subject table after the load."""
-    store = _stage(spark, location, ["subject"])
+    store = _new_delta(spark, location)
     rows = extract.extract_subjects(extract.read_subject_lists(_raw(spark, location))).select(
         "seq", "pos", F.col("subject_code").alias("code"), "name", F.coalesce("credits", F.lit("6")).alias("credits")
     )
@@ -188,7 +183,7 @@ def insert_new_subjects(spark: SparkSession, location: str) -> DataFrame:
 
 def insert_new_subject_competences(spark: SparkSession, location: str) -> DataFrame:
     """The competence bridge after appending the extracted pairs it lacks."""
-    store = _stage(spark, location, ["subject_competence"])
+    store = _new_delta(spark, location)
     pairs = extract.split_competences(extract.extract_competence_texts(_raw(spark, location))).select(
         "subject_code", "competence_id"
     )
@@ -198,10 +193,10 @@ def insert_new_subject_competences(spark: SparkSession, location: str) -> DataFr
 
 def get_or_create_professor_codes(spark: SparkSession, location: str) -> DataFrame:
     """Codes for every professor name on profile pages; new professors appended."""
-    store = _stage(spark, location, ["professor"])
-    batch = extract.extract_professors(extract.read_profiles(_raw(spark, location))).select(
+    store = _new_delta(spark, location)
+    batch = materialize(extract.extract_professors(extract.read_profiles(_raw(spark, location))).select(
         "seq", "name", "department", "email"
-    )
+    ))
     resolved, new = load.get_or_create_ids(
         _stored(spark, store, "professor"), batch, ["name"], "code", ["seq"], ["department", "email"]
     )
@@ -212,8 +207,8 @@ def get_or_create_professor_codes(spark: SparkSession, location: str) -> DataFra
 
 def get_or_create_class_group_ids(spark: SparkSession, location: str) -> DataFrame:
     """Stable ids for every extracted class group; new groups appended."""
-    store = _stage(spark, location, ["class_group"])
-    groups = extract.extract_class_groups(extract.read_schedules(_raw(spark, location)))
+    store = _new_delta(spark, location)
+    groups = materialize(extract.extract_class_groups(extract.read_schedules(_raw(spark, location))))
     resolved, new = load.get_or_create_ids(
         _stored(spark, store, "class_group"), groups, ["subject_code", "year", "semester", "group"], "id",
         ["seq", "block"], ["schedule", "room", "language"],
@@ -243,11 +238,11 @@ def ingest_rejects(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def catalogue_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Load the whole log into a copy of the stored catalogue; per-table rows added and totals."""
-    store = _stage(spark, location, list(schemas.CATALOG))
-    work = new_work_dir(spark, "ingest")
-    return ingest.ingest(spark, _raw(spark, location), store, f"{work}/rejects", f"{work}/violations")
+def catalogue_ingest(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
+    """Load the whole log on top of the stored catalogue; per-table rows added and totals."""
+    store = load.Delta(location, f"{work or new_work_dir(spark, 'ingest')}/store")
+    reports = new_work_dir(spark, "ingest-reports")
+    return ingest.ingest(spark, _raw(spark, location), store, f"{reports}/rejects", f"{reports}/violations")
 
 
 # -- streaming ----------------------------------------------------------------
@@ -260,20 +255,19 @@ def _log_stream(spark: SparkSession, location: str) -> DataFrame:
     return crawl_log.read_log_stream(spark, location.rstrip("/"), glob="raw_pages.parquet")
 
 
-def fetch_outcome_stream(spark: SparkSession, location: str) -> DataFrame:
+def fetch_outcome_stream(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
     """Fetch outcomes kept up to date while the log is read as a stream."""
-    work = new_work_dir(spark, "outcome-stream")
+    work = work or new_work_dir(spark, "outcome-stream")
     return crawl_log.run_fetch_outcomes(spark, _log_stream(spark, location), f"{work}/outcomes", f"{work}/checkpoint")
 
 
-def crawl_status_stream(spark: SparkSession, location: str) -> DataFrame:
+def crawl_status_stream(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
     """Attempts per hour of request start and page kind, read as a stream."""
-    work = new_work_dir(spark, "status-stream")
+    work = work or new_work_dir(spark, "status-stream")
     return crawl_log.run_crawl_status(spark, _log_stream(spark, location), f"{work}/status", f"{work}/checkpoint")
 
 
-def catalogue_ingest_stream(spark: SparkSession, location: str) -> DataFrame:
+def catalogue_ingest_stream(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
     """Parse the log's pages as they stream in, then load the catalogue as the batch load does."""
-    work = new_work_dir(spark, "ingest-stream")
-    store = _stage(spark, location, list(schemas.CATALOG))
-    return catalog_load.load_stream(spark, _log_stream(spark, location), store, work)
+    work = work or new_work_dir(spark, "ingest-stream")
+    return catalog_load.load_stream(spark, _log_stream(spark, location), load.Delta(location, f"{work}/store"), work)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aulagraph import schemas
-from aulagraph.operators import extract, ingest
+from aulagraph.operators import extract, ingest, load
+from aulagraph.session import new_work_dir
 
 VERSION = "batch_id"
 ATTEMPTS = T.StructType([f for f in schemas.relaxed(schemas.RAW_PAGES).fields if f.name != "body"])
@@ -30,18 +31,15 @@ def _folder(out_path: str, part: str, batch_id: int) -> str:
 
 def _parse_batch(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.select(*ATTEMPTS.names).write.mode("overwrite").parquet(_folder(out_path, "attempts", batch_id))
-            batch.where(F.col("kind") == "plan").select(*PLANS.names).write.mode("overwrite").parquet(
-                _folder(out_path, "plans", batch_id)
+        # not cached: each write reads only its own columns and page kinds from the batch's files
+        batch.select(*ATTEMPTS.names).write.mode("overwrite").parquet(_folder(out_path, "attempts", batch_id))
+        batch.where(F.col("kind") == "plan").select(*PLANS.names).write.mode("overwrite").parquet(
+            _folder(out_path, "plans", batch_id)
+        )
+        for kind in extract.PAGE_READERS:
+            extract.parse_pages(batch, kind).write.mode("overwrite").parquet(
+                _folder(out_path, f"records/{kind}", batch_id)
             )
-            for kind in extract.PAGE_READERS:
-                extract.parse_pages(batch, kind).write.mode("overwrite").parquet(
-                    _folder(out_path, f"records/{kind}", batch_id)
-                )
-        finally:
-            batch.unpersist()
 
     return write
 
@@ -68,9 +66,10 @@ def run_incremental_parse(
     return records, _read(spark, f"{out_path}/attempts", ATTEMPTS), _read(spark, f"{out_path}/plans", PLANS)
 
 
-def load_stream(spark: SparkSession, log: DataFrame, store: str, work: str) -> DataFrame:
+def load_stream(spark: SparkSession, log: DataFrame, store: str | load.Delta, work: str) -> DataFrame:
     """Consume the log into the store; returns (table_name, rows_added, rows_total) as the batch load does."""
     records, attempts, plans = run_incremental_parse(spark, log, f"{work}/parsed", f"{work}/checkpoint")
     x = ingest.extract_from_parsed(records, attempts, plans)
-    return ingest.load_extracted(spark, x, store, f"{work}/rejects", f"{work}/violations")
+    reports = new_work_dir(spark, "ingest-reports")
+    return ingest.load_extracted(spark, x, store, f"{reports}/rejects", f"{reports}/violations")
 

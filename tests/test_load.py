@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aulagraph import schemas
 from aulagraph.operators import extract, ingest, load
-from aulagraph.sources.catalog import read_catalog, read_raw_pages
+from aulagraph.sources.catalog import catalog_from, read_catalog, read_raw_pages
 
 
 @pytest.fixture()
@@ -92,3 +92,30 @@ def test_bridge_after_load_lists_each_pair_once(spark, odd):
         if r.subject_code is not None and r.competence_id is not None
     }
     assert set(rows) == stored | batch
+
+
+def test_load_resumes_in_its_work_folder(spark, odd, scratch):
+    from aulagraph.plans import crawl_jobs
+
+    copied = f"{scratch}/store"
+    load.init_store(read_catalog(spark, odd), copied)
+    want = {tuple(r) for r in ingest.ingest(spark, read_raw_pages(spark, odd), copied).collect()}
+    work = f"{scratch}/work"
+    # an earlier run stopped after its first table
+    x = ingest.extract_all(read_raw_pages(spark, odd))
+    started = load.Delta(odd, f"{work}/store")
+    degrees = load.insert_if_absent(read_catalog(spark, odd).degree, x.degrees, ["code"], ["seq"], ["code", "name"])
+    done = load.append(degrees, started, "degree")
+    got = {r.table_name: (r.rows_added, r.rows_total) for r in crawl_jobs.catalogue_ingest(spark, odd, work).collect()}
+    assert {(n, a + done if n == "degree" else a, t) for n, (a, t) in got.items()} == want
+    again = crawl_jobs.catalogue_ingest(spark, odd, work).collect()
+    assert {(r.rows_added, r.rows_total) for r in again} == {(0, t) for _, t in got.values()}
+
+
+def test_missing_parents_are_counted_once_per_key(spark, odd):
+    tables = read_catalog(spark, odd).tables()
+    # made-up links to a professor who isn't stored
+    links = spark.range(5000).selectExpr("id as class_group_id", "-7L as professor_code")
+    violations = load.check_constraints(catalog_from({**tables, "class_group_professor": links}))
+    found = violations.where("rule = 'foreign_key' and columns = 'professor_code'").collect()
+    assert [(r.key_value, r.rows) for r in found] == [("-7", 5000)]
