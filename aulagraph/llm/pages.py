@@ -1,9 +1,13 @@
 """Main text of web pages, with the container that the pages of a host agree on.
 
-1. Every page scores its containers by the plain text that lies directly in them, and
-   names them by a path of tags and classes in which digits are generalised.
-2. Spark adds up these scores by host and path.  Each page has one vote, shared out
-   among its paths, so long pages do not outvote short ones.
+1. Every page names its containers by a path of tags and classes in which digits are
+   generalised, and finds the innermost one that holds nearly all of its plain text, or
+   of the text in <article> and <main> if this is most of it.
+   As headings, leads and short blocks may lie around it, the whole article is taken to
+   be the outermost <article> or <main> around it, or else the outermost container in
+   the body; it is the body if this has text of its own.
+2. Spark counts these by host and path.  Each page has one vote, so long pages do not
+   outvote short ones.
 3. Every page is read again with its host's winning path.  A page that lacks this path
    uses its own best one.
 
@@ -38,6 +42,8 @@ LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "men
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "comment", "comments", "reply", "replies",
          "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "header", "footer", "notice", "cookie", "cookies", "consent",
          "popup", "modal", "share", "sharing", "social", "related", "newsletter", "subscribe", "login", "search"}
+ARTICLES = {"article", "main"}
+NEARLY_ALL = 0.9
 #: Elements that a start tag closes if they are still open.
 CLOSES = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
@@ -47,8 +53,7 @@ class Page:
 
     def __init__(self, source: str):
         self.pieces: list[str] = []
-        self.spans: list[list] = []  # path, first piece, piece after the last
-        self.scores: dict[str, float] = defaultdict(float)
+        self.spans: list[list] = [["", 0, None, 0, 0]]  # path, first piece, piece after the last, container around it, plain text directly in it
         self.open: list[tuple[str, int, bool, bool]] = []  # tag, container, left out, in a link
         at = 0
         for found in MARKUP.finditer(source):
@@ -62,13 +67,14 @@ class Page:
         if at < len(source):
             self.text(source[at:])
         self.close(0)
+        self.spans[0][2] = len(self.pieces)
 
     def text(self, text: str) -> None:
-        _, container, out, link = self.open[-1] if self.open else ("", -1, False, False)
+        _, container, out, link = self.open[-1] if self.open else ("", 0, False, False)
         if not out:
             self.pieces.append(html.unescape(text) if "&" in text else text)
-            if container >= 0 and not link:
-                self.scores[self.spans[container][0]] += len(text.strip())
+            if not link:
+                self.spans[container][4] += len(text.strip())
 
     def tag(self, tag: str, ends: bool, rest: str) -> None:
         if tag not in INLINE:
@@ -88,14 +94,14 @@ class Page:
                     break
                 if self.open[i][0] in CONTAINERS or self.open[i][0] in ("ul", "ol", "table", "dl"):
                     break
-        _, container, out, link = self.open[-1] if self.open else ("", -1, False, False)
+        _, container, out, link = self.open[-1] if self.open else ("", 0, False, False)
         names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(rest)} if rest else {}
         marks = set(re.split(r"[^a-z]+", " ".join(names.values()).lower())) if names else set()
         out |= tag in LEFT_OUT or (tag not in ("html", "body", "main", "article") and not MARKS.isdisjoint(marks))
         if tag in CONTAINERS and not out:
-            above = self.spans[container][0] + ">" if container >= 0 else ""
-            kinds = ".".join(["", *sorted(re.sub(r"\d+", "#", names.get("class", "")).split())])
-            self.spans.append([above + tag + kinds, len(self.pieces), None])
+            above = self.spans[container][0] + ">" if container else ""
+            kinds = ".".join(["", *sorted(re.sub(r"\d+|>", "#", names.get("class", "")).split())])
+            self.spans.append([above + tag + kinds, len(self.pieces), None, container, 0])
             container = len(self.spans) - 1
         self.open.append((tag, container, out, link or tag == "a"))
 
@@ -106,16 +112,43 @@ class Page:
         del self.open[depth:]
 
     def best(self) -> str | None:
-        return max(self.scores, key=lambda path: (self.scores[path], path), default=None)
+        """Path of the container with the whole article; None without plain text."""
+        named = [False]
+        for path, _, _, above, _ in self.spans[1:]:
+            named.append(named[above] or path.rsplit(">", 1)[-1].split(".")[0] in ARTICLES)
+        held = [span[4] for span in self.spans]
+        articles = [size if own else 0 for size, own in zip(held, named)]
+        if 2 * sum(articles) > sum(held):  # what lies around the articles is then not part of them
+            held = articles
+        for i in range(len(held) - 1, 0, -1):
+            held[self.spans[i][3]] += held[i]
+        if not held[0]:
+            return None
+        by_path: dict[str, int] = defaultdict(int)
+        for span, size in zip(self.spans, held):
+            by_path[span[0]] += size
+        return self.whole(max((path for path, size in by_path.items() if size >= NEARLY_ALL * held[0]), key=len))
+
+    def whole(self, path: str) -> str:
+        """Path of the container around this one that holds all of the article."""
+        steps = path.split(">")
+        tags = [step.split(".")[0] for step in steps]
+        for i, tag in enumerate(tags):
+            if tag in ARTICLES:
+                return ">".join(steps[: i + 1])
+        outer = next((i for i, tag in enumerate(tags) if tag not in ("html", "body")), len(steps) - 1)
+        around = ["", *(">".join(steps[: i + 1]) for i in range(outer + 1))]
+        worded = {span[0] for span in self.spans if span[4]}
+        return next((own for own in around if own in worded), around[-1])
 
     def read(self, path: str | None) -> str:
         """Text of all containers with this path, or with the page's best one."""
-        if path not in {span[0] for span in self.spans}:
-            path = self.best()
-        if path is None:
-            return " ".join("".join(self.pieces).split())
+        if path is None or path not in {span[0] for span in self.spans}:
+            path = self.best() or ""
+        else:
+            path = self.whole(path)
         texts, done = [], 0
-        for own, first, last in self.spans:
+        for own, first, last, *_ in self.spans:
             if own == path and first >= done:
                 texts += self.pieces[first:last] + [" "]
                 done = last
@@ -123,27 +156,22 @@ class Page:
 
 
 def vote(pages: DataFrame) -> DataFrame:
-    """`host`, `path` and the share of the page's score that lies in it, for every container of every page."""
+    """`host` and `path` of the container with the whole article, for every page with plain text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for host, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                scores = Page(source or "").scores
-                total = sum(scores.values())
-                rows += [(host, path, score / total) for path, score in scores.items() if score]
-            columns = zip(*rows) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.float64()))], ["host", "path", "share"])
+            paths = pa.array([Page(source or "").best() for source in batch["html"].to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["host"], paths], ["host", "path"])
 
-    return pages.mapInArrow(run, "host string, path string, share double")
+    return pages.mapInArrow(run, "host string, path string").where("path is not null")
 
 
 def extract_text(df: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
     """Add `text`, the main text of each page."""
     kept = df.drop("text")
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    votes = vote(df.select(host.alias("host"), F.col(source).alias("html"))).groupBy("host", "path").agg(F.sum("share").alias("share"))
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct(F.round("share", 6), "path")).alias("_path"))
+    votes = vote(df.select(host.alias("host"), F.col(source).alias("html"))).groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"))
+    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("pages", "path")).alias("_path"))
     winners = Tables(df.sparkSession, "pages").keep("winners", winners).withColumnRenamed("host", "_host")
     joined = kept.withColumn("_page_host", host).join(winners, F.col("_page_host") == F.col("_host"), "left").drop("_host", "_page_host")
     schema = T.StructType([*kept.schema, T.StructField("text", T.StringType())])

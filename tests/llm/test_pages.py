@@ -24,6 +24,18 @@ def test_host_decides_between_containers(spark):
     assert found.text == "short"
 
 
+def test_divided_articles_are_read_whole(spark):
+    long = "long text " * 100
+    bodies = [f"<article><h1>Head</h1><p>lead</p><section>{long}</section><div class=end>end</div></article>",
+              f"<div class=teaser>Hi</div><div class=post><div class=title>Head</div><p>lead</p><div class=text>{long}</div><div>end</div></div>",
+              f"<h1>Head</h1><p>lead</p><table><tr><td>{long}<td class=b>end</table>",
+              f"<main><h1>Head</h1>lead<div class='[&>p]:m-1'><div>{long}</div></div><section>end</section></main>"]
+    rows = [(i, f"http://{i % 4}.example/", f"<html><body><nav>Menu</nav>{bodies[i % 4]}<footer>us</footer></body></html>") for i in range(8)]
+    rows.append((8, "http://8.example/", f"<h1>Head</h1>lead<div>{long}</div>end"))
+    found = extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.text for r in found} == {f"Head lead {long}end"} and len(found) == 9
+
+
 def test_very_long_and_broken_markup():
     assert Page("<p>a" * 20_000).read(None) == " ".join(["a"] * 20_000)
     assert Page('<div class="x>unclosed <p>text').read(None)
