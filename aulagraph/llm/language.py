@@ -8,6 +8,9 @@
   these towards the shares of the whole table; all come from grouped counts of what
   the texts alone say.
 
+Every language is modelled.  Texts are scored under one block of languages after another,
+which bounds what goes to every task: first for the counts by host, then for the result.
+
 A row is accepted if a known language has at least half of the probability.  Null,
 empty or letterless texts have no language and are not accepted; rows keep their
 other columns, repeated rows are judged alike, and rows without a host or a declared
@@ -17,6 +20,7 @@ language are judged by the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ PLACES = PLACES[:, LOWER]
 #: Digits, punctuation and control characters say nothing about the language.
 MUTE = np.array([b < 128 and not chr(b).isalpha() and b != 0x20 for b in range(256)])
 ENOUGH = 100  # trigrams from which on a longer text does not add certainty
+HELD = 200  # languages whose counts a task holds before it passes them on
 
 
 def trigrams(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,37 +61,51 @@ def count_trigrams(rows: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
+
+        def give() -> Iterator[pa.RecordBatch]:
+            for language, found in counts.items():
+                used = np.flatnonzero(found)
+                yield pa.RecordBatch.from_arrays([pa.array([language] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(found[used])],
+                                                 ["language", "bucket", "n"])
+            counts.clear()
+
         for batch in batches:
             for part, raw, offsets in parts(batch, "text"):
                 buckets, ends = trigrams(raw, offsets)
                 for language, own in zip(part["language"].to_pylist(), np.split(buckets, ends[:-1])):
+                    if language not in counts and len(counts) >= HELD:
+                        yield from give()
                     counts.setdefault(language, np.zeros(BUCKETS, np.int64))[:] += np.bincount(own, minlength=BUCKETS)
-        for language, found in counts.items():
-            used = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array([language] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(found[used])],
-                                             ["language", "bucket", "n"])
+        yield from give()
 
     parted = rows.where("language is not null and text is not null").mapInArrow(run, "language string, bucket int, n long")
     return parted.groupBy("language", "bucket").agg(F.sum("n").alias("n"))
 
 
-def fit(rows: DataFrame, most: int = 200) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-likelihood of every trigram bucket under each, with an even spread as the last row.
-    The `most` languages with the most text are modelled, which bounds the model."""
+class Model(NamedTuple):
+    languages: list[str]  # those with the most text first
+    counts: DataFrame
+
+    def likelihoods(self, languages: list[str]) -> np.ndarray:
+        """Log-likelihood of every trigram bucket under each of these languages, with an even spread as the last row."""
+        table = self.counts.where(F.col("language").isin(languages)).toArrow()
+        found = np.full((len(languages) + 1, BUCKETS), 0.5)
+        row = pa.compute.index_in(table["language"], pa.array(languages, pa.string())).to_numpy()
+        found[row, table["bucket"].to_numpy()] += table["n"].to_numpy()
+        return np.log(found / found.sum(axis=1, keepdims=True))
+
+
+def fit(rows: DataFrame) -> Model:
+    """Trigram counts of all languages that `rows` name in `language` for their `text`."""
     counts = Tables(rows.sparkSession, "trigrams").keep("counts", count_trigrams(rows))
-    sizes = counts.groupBy("language").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "language").limit(most)
-    languages = [r.language for r in sizes.collect()]
-    table = counts.where(F.col("language").isin(languages)).toArrow()
-    found = np.full((len(languages) + 1, BUCKETS), 0.5)
-    row = pa.compute.index_in(table["language"], pa.array(languages, pa.string())).to_numpy()
-    found[row, table["bucket"].to_numpy()] += table["n"].to_numpy()
-    return languages, np.log(found / found.sum(axis=1, keepdims=True))
+    sizes = counts.groupBy("language").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "language")
+    return Model([r.language for r in sizes.select("language").collect()], counts)
 
 
-def score_texts(df: DataFrame, text: str, model: tuple[list[str], np.ndarray]) -> DataFrame:
+def score_texts(df: DataFrame, text: str, likelihoods: np.ndarray) -> DataFrame:
     """Add `_likelihoods`: the log-likelihood of the text under each language; null without letters."""
     schema = T.StructType([*df.schema, T.StructField("_likelihoods", T.ArrayType(T.DoubleType()))])
-    shared = df.sparkSession.sparkContext.broadcast(model[1])
+    shared = df.sparkSession.sparkContext.broadcast(likelihoods)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -106,50 +125,89 @@ def score_texts(df: DataFrame, text: str, model: tuple[list[str], np.ndarray]) -
     return df.mapInArrow(run, schema)
 
 
+def host_shares(tally: DataFrame, start: int, size: int, languages: int, strength: float) -> DataFrame:
+    """`_host` and `_prior`, how often each of `size` languages from number `start` on is to be expected there."""
+    by_language = F.array(*[F.sum(F.when(F.col("_top") == start + i + 1, F.col("n")).otherwise(0)).cast("double") for i in range(size)])
+    known = F.sum(F.when(F.col("_top") > 0, F.col("n")).otherwise(0)).cast("double")
+    whole = tally.agg(by_language.alias("_all"), F.coalesce(known, F.lit(0.0)).alias("_all_n")).withColumn(
+        "_all", F.transform("_all", lambda n: F.coalesce(n, F.lit(0.0))))
+    suffixes = tally.where("_host is not null").groupBy("_suffix").agg(by_language.alias("_of_suffix"), known.alias("_suffix_n"))
+    hosts = tally.where("_host is not null").groupBy("_host", "_suffix").agg(by_language.alias("_of_host"), known.alias("_host_n"))
+    overall = F.transform("_all", lambda n: (n + 1) / (F.col("_all_n") + languages))
+    spread = lambda counts, total, above: F.zip_with(counts, above, lambda n, share: (n + strength * share) / (F.col(total) + strength))
+    return (hosts.join(suffixes, "_suffix").crossJoin(F.broadcast(whole))
+            .select("_host", "_of_host", "_host_n", "_of_suffix", "_suffix_n", overall.alias("_above"))
+            .select("_host", "_of_host", "_host_n", spread("_of_suffix", "_suffix_n", "_above").alias("_above"))
+            .select("_host", spread("_of_host", "_host_n", "_above").alias("_prior")))
+
+
 def identify(df: DataFrame, text: str = "text", declared: str | None = None, host: str | None = None, labels: str = "lang",
-             trust: float = 0.9, strength: float = 20.0, model: tuple[list[str], np.ndarray] | None = None) -> DataFrame:
+             trust: float = 0.9, strength: float = 20.0, model: Model | None = None, block: int = 200) -> DataFrame:
     """Add `language`, `probability` and `accepted`.
 
     `labels` names the column that the text model is counted from, unless `model` is given; `declared` and `host`
-    name the columns with the declared language and the host, if there are any.
+    name the columns with the declared language and the host, if there are any.  Texts are scored under `block`
+    languages at a time.
     """
     model = model or fit(df.select(F.col(text).alias("text"), F.col(labels).alias("language")))
-    languages = model[0]
+    languages = model.languages
     rows = df.drop("language", "probability", "accepted")
     if not languages:
         return rows.selectExpr("*", "cast(null as string) as language", "0D as probability", "false as accepted")
-    names = F.array(*[F.lit(name) for name in languages])
-    scored = Tables(df.sparkSession, "language").keep("scored", score_texts(rows, text, model).withColumn(
-        "_host", F.lower(F.col(host).cast("string")) if host else F.lit(None).cast("string")))
-    top = F.array_position("_likelihoods", F.array_max("_likelihoods"))
-    tally = scored.where(F.col("_likelihoods").isNotNull()).select("_host", top.alias("_top")).groupBy("_host", "_top").agg(F.count(F.lit(1)).alias("n"))
-    tally = tally.withColumn("_suffix", F.when(F.col("_host").contains("."), F.substring_index("_host", ".", -1)).otherwise(F.lit("")))
-    by_language = [F.sum(F.when(F.col("_top") == i + 1, F.col("n")).otherwise(0)).cast("double") for i in range(len(languages))]
-    whole = tally.agg(F.array(*by_language).alias("_all")).select(F.transform("_all", lambda n: F.coalesce(n, F.lit(0.0))).alias("_all"))
-    suffixes = tally.where("_host is not null").groupBy("_suffix").agg(F.array(*by_language).alias("_of_suffix"))
-    hosts = tally.where("_host is not null").groupBy("_host", "_suffix").agg(F.array(*by_language).alias("_of_host"))
-    overall = F.transform("_all", lambda n: (n + 1) / (F.aggregate("_all", F.lit(0.0), lambda a, b: a + b) + len(languages)))
-    spread = lambda counts, above: F.zip_with(counts, above, lambda n, share: (n + strength * share) / (
-        F.aggregate(counts, F.lit(0.0), lambda a, b: a + b) + strength))
-    shares = (hosts.join(suffixes, "_suffix").crossJoin(F.broadcast(whole)).select("_host", overall.alias("_above"), "_of_suffix", "_of_host")
-              .select("_host", "_of_host", spread(F.col("_of_suffix"), F.col("_above")).alias("_above"))
-              .select("_host", spread(F.col("_of_host"), F.col("_above")).alias("_prior")))
-    even = F.array_repeat(F.lit(1.0 / len(languages)), len(languages))
+    blocks = [(start, languages[start : start + block]) for start in range(0, len(languages), block)]
+    tables, last = Tables(df.sparkSession, "language"), None
+
+    def score(texts: DataFrame, names: list[str]) -> DataFrame:
+        return score_texts(texts.drop("_likelihoods"), text, model.likelihoods(names))
+
+    def keep(name: str, texts: DataFrame) -> DataFrame:
+        """Write the texts with what is known of them so far, in place of the table before."""
+        nonlocal last
+        kept = tables.keep(name, texts)
+        if last:
+            tables.drop(last)
+        last = name
+        return kept
+
+    # the likeliest language by the text alone, as its number from 1 on, or 0 for the even spread
+    scored = rows.withColumns({"_host": F.lower(F.col(host).cast("string")) if host else F.lit(None).cast("string"),
+                               "_top": F.lit(None).cast("long"), "_most": F.lit(None).cast("double")})
+    peak = F.array_max("_likelihoods")
+    place = F.array_position("_likelihoods", peak)
+    for start, names in blocks:
+        scored = keep(f"top-{start}", score(scored, names).withColumns({
+            "_top": F.when(F.col("_most").isNull() | (peak > F.col("_most")), F.when(place <= len(names), place + start).otherwise(0)).otherwise(F.col("_top")),
+            "_most": F.greatest("_most", peak)}))
+    tally = scored.where("_most is not null").groupBy("_host", "_top").agg(F.count(F.lit(1)).alias("n"))
+    tally = tables.keep("tally", tally.withColumn(
+        "_suffix", F.when(F.col("_host").contains("."), F.substring_index("_host", ".", -1)).otherwise(F.lit(""))))
+
     says = F.lower(F.substring(F.col(declared).cast("string"), 1, 2)) if declared else F.lit(None).cast("string")
-    joined = scored.join(shares, "_host", "left").withColumn("_says", F.when(F.array_contains(names, says), says))
-    prior = F.coalesce("_prior", even)
-    belief = F.zip_with(names, prior, lambda name, share: F.log(share) + F.when(F.col("_says").isNull(), 0.0)
-                        .when(name == F.col("_says"), float(np.log(trust))).otherwise(float(np.log((1 - trust) / max(1, len(languages) - 1)))))
     # the even spread stands for any other language and is as likely beforehand as a rare one
-    joint = F.zip_with("_likelihoods", F.concat(belief, F.array(F.lit(float(np.log(0.01))))), lambda a, b: a + b)
-    fused = joined.withColumn("_joint", joint).withColumn("_best", F.array_position("_joint", F.array_max("_joint")).cast("int"))
-    total = F.aggregate("_joint", F.lit(0.0), lambda a, b: a + F.exp(b - F.array_max("_joint")))
-    known = F.col("_best") <= len(languages)
+    fused = scored.withColumns({"_says": F.when(says.isin(languages), says), "_best": F.lit(None).cast("string"),
+                                "_high": F.element_at("_likelihoods", -1) + float(np.log(0.01)), "_sum": F.lit(1.0)})
+    for start, names in reversed(blocks):  # the last block's likelihoods are still there
+        if start != blocks[-1][0]:
+            fused = keep(f"fused-{start}", score(fused, names))
+        shares = host_shares(tally, start, len(names), len(languages), strength)
+        named = F.array(*[F.lit(name) for name in names])
+        prior = F.coalesce("_prior", F.array_repeat(F.lit(1.0 / len(languages)), len(names)))
+        belief = F.zip_with(named, prior, lambda name, share: F.log(share) + F.when(F.col("_says").isNull(), 0.0)
+                            .when(name == F.col("_says"), float(np.log(trust))).otherwise(float(np.log((1 - trust) / max(1, len(languages) - 1)))))
+        joint = F.zip_with(F.slice("_likelihoods", 1, len(names)), belief, lambda a, b: a + b)
+        fused = fused.join(shares, "_host", "left").withColumn("_joint", joint).withColumn("_peak", F.array_max("_joint"))
+        high = F.greatest("_high", "_peak")
+        here = F.aggregate("_joint", F.lit(0.0), lambda a, b: a + F.exp(b - F.col("_peak")))
+        fused = fused.select(
+            *rows.columns, "_host", "_says",
+            F.when(F.col("_peak") >= F.col("_high"), F.element_at(named, F.array_position("_joint", F.col("_peak")).cast("int"))).otherwise(F.col("_best")).alias("_best"),
+            high.alias("_high"), (F.col("_sum") * F.exp(F.col("_high") - high) + here * F.exp(F.col("_peak") - high)).alias("_sum"))
+    known = F.col("_best").isNotNull()
     return fused.select(
         *rows.columns,
-        F.when(known, F.element_at(names, F.when(known, F.col("_best")).otherwise(1))).alias("language"),
-        F.coalesce(F.when(known, 1 / total), F.lit(0.0)).alias("probability"),
-        F.coalesce(known & (1 / total >= 0.5), F.lit(False)).alias("accepted"),
+        F.col("_best").alias("language"),
+        F.coalesce(F.when(known, 1 / F.col("_sum")), F.lit(0.0)).alias("probability"),
+        F.coalesce(known & (1 / F.col("_sum") >= 0.5), F.lit(False)).alias("accepted"),
     )
 
 

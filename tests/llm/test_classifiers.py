@@ -22,6 +22,18 @@ def test_languages_of_held_out_texts(spark):
     assert identify(frame.limit(0), host="host").count() == 0
 
 
+def test_more_languages_than_are_scored_at_once(spark):
+    rng = random.Random(10)
+    letters = [chr(c) for c in range(0x430, 0x450)]
+    rows = []
+    for i in range(205):  # made-up languages, the last ones with the least text
+        syllables = ["".join(rng.choices(letters, k=4)) for _ in range(3)]
+        texts = [" ".join("".join(rng.choices(syllables, k=2)) for _ in range(60 if i < 200 else 40)) for _ in range(3)]
+        rows += [(f"l{i}", text, f"l{i}") for text in texts]
+    found = identify(spark.createDataFrame(rows, "own string, text string, lang string")).collect()
+    assert len(found) == len(rows) and all(r.language == r.own and r.accepted for r in found)
+
+
 def test_severity_of_held_out_texts(spark):
     rng = random.Random(9)
     marks = {0: [], 1: ["mildword"], 2: ["mildword", "harshword"]}  # made-up insults
