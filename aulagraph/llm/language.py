@@ -2,7 +2,9 @@
 
 * Text: likelihood of its hashed byte trigrams under each language, counted over all
   rows that name their language, and under an even spread that stands for any other.
-* Markup: the language that the row declares, believed with probability `trust`.
+* Markup: the language that the row declares, believed with probability `trust`.  It is
+  the label with the same code or, if there is none, the labels whose codes begin alike
+  before the first hyphen; case does not matter, and underscores count as hyphens.
 * Address: how often the languages occur on the row's host and under the host's
   last name part.  The host's shares are smoothed towards those of the suffix, and
   these towards the shares of the whole table; all come from grouped counts of what
@@ -182,24 +184,28 @@ def identify(df: DataFrame, text: str = "text", declared: str | None = None, hos
     tally = tables.keep("tally", tally.withColumn(
         "_suffix", F.when(F.col("_host").contains("."), F.substring_index("_host", ".", -1)).otherwise(F.lit(""))))
 
-    says = F.lower(F.substring(F.col(declared).cast("string"), 1, 2)) if declared else F.lit(None).cast("string")
+    code = F.lower(F.trim(F.translate(F.col(declared).cast("string"), "_", "-"))) if declared else F.lit(None).cast("string")
+    codes = {name: name.replace("_", "-").strip(" ").lower() for name in languages}
+    begins = {name: own.split("-")[0] for name, own in codes.items()}
+    begin = F.substring_index(code, "-", 1)
     # the even spread stands for any other language and is as likely beforehand as a rare one
-    fused = scored.withColumns({"_says": F.when(says.isin(languages), says), "_best": F.lit(None).cast("string"),
-                                "_high": F.element_at("_likelihoods", -1) + float(np.log(0.01)), "_sum": F.lit(1.0)})
+    fused = scored.withColumns({"_says": F.when(code.isin([*codes.values()]), code), "_begins": F.when(~code.isin([*codes.values()]) & begin.isin([*begins.values()]), begin),
+                                "_best": F.lit(None).cast("string"), "_high": F.element_at("_likelihoods", -1) + float(np.log(0.01)), "_sum": F.lit(1.0)})
     for start, names in reversed(blocks):  # the last block's likelihoods are still there
         if start != blocks[-1][0]:
             fused = keep(f"fused-{start}", score(fused, names))
         shares = host_shares(tally, start, len(names), len(languages), strength)
         named = F.array(*[F.lit(name) for name in names])
+        coded = F.array(*[F.struct(F.lit(codes[name]).alias("code"), F.lit(begins[name]).alias("begin")) for name in names])
         prior = F.coalesce("_prior", F.array_repeat(F.lit(1.0 / len(languages)), len(names)))
-        belief = F.zip_with(named, prior, lambda name, share: F.log(share) + F.when(F.col("_says").isNull(), 0.0)
-                            .when(name == F.col("_says"), float(np.log(trust))).otherwise(float(np.log((1 - trust) / max(1, len(languages) - 1)))))
+        belief = F.zip_with(coded, prior, lambda own, share: F.log(share) + F.when(F.coalesce("_says", "_begins").isNull(), 0.0)
+                            .when((own["code"] == F.col("_says")) | (own["begin"] == F.col("_begins")), float(np.log(trust))).otherwise(float(np.log((1 - trust) / max(1, len(languages) - 1)))))
         joint = F.zip_with(F.slice("_likelihoods", 1, len(names)), belief, lambda a, b: a + b)
         fused = fused.join(shares, "_host", "left").withColumn("_joint", joint).withColumn("_peak", F.array_max("_joint"))
         high = F.greatest("_high", "_peak")
         here = F.aggregate("_joint", F.lit(0.0), lambda a, b: a + F.exp(b - F.col("_peak")))
         fused = fused.select(
-            *rows.columns, "_host", "_says",
+            *rows.columns, "_host", "_says", "_begins",
             F.when(F.col("_peak") >= F.col("_high"), F.element_at(named, F.array_position("_joint", F.col("_peak")).cast("int"))).otherwise(F.col("_best")).alias("_best"),
             high.alias("_high"), (F.col("_sum") * F.exp(F.col("_high") - high) + here * F.exp(F.col("_peak") - high)).alias("_sum"))
     known = F.col("_best").isNotNull()

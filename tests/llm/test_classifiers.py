@@ -34,6 +34,14 @@ def test_more_languages_than_are_scored_at_once(spark):
     assert len(found) == len(rows) and all(r.language == r.own and r.accepted for r in found)
 
 
+def test_declared_codes_of_any_length(spark):
+    text = prose(random.Random(11), "aa", 40)  # the same for all labels, so that only the declared code decides
+    said = {"xa": "XA", "xab": "xab", "xac": "xac_Latn", "xd-YY": "xd"}
+    rows = [(label, code, text) for label, code in said.items()]
+    found = identify(spark.createDataFrame(rows, "lang string, said string, text string"), declared="said").collect()
+    assert {r.lang: (r.language, r.accepted) for r in found} == {label: (label, True) for label in said}
+
+
 def test_severity_of_held_out_texts(spark):
     rng = random.Random(9)
     marks = {0: [], 1: ["mildword"], 2: ["mildword", "harshword"]}  # made-up insults
