@@ -295,3 +295,10 @@ def read_profile(source: str) -> tuple[str, str | None, str | None] | None:
         strip(page.text(dept)) if dept is not None else None,
         strip(page.text(email)) if email is not None else None,
     )
+
+
+def read_timetable(source: str) -> list[tuple[str, str]]:
+    """Stripped weekday and hours texts of every timetable row that has both cells."""
+    page = Page(source)
+    cells = [(page.find("td", "dia", tr), page.find("td", "hora", tr)) for tr in page.find_all("tr")]
+    return [(page.text(day).strip(), page.text(hours).strip()) for day, hours in cells if day and hours]

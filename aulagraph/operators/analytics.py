@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulagraph.functions.ranking import with_group_position
+from aulagraph.operators import graphs
 from aulagraph.operators.graphs import Graph
 from aulagraph.session import materialize
 
@@ -194,15 +195,20 @@ def type_index(col: str = "type"):
     return F.coalesce(F.array_position(F.array(*[F.lit(t) for t in SUBJECT_TYPES]), F.col(col)), F.lit(0)).cast("int")
 
 
+def type_label(col: str = "type"):
+    """The long label of a known type, else NULL."""
+    labels = F.create_map(*[x for t in SUBJECT_TYPES for x in (F.lit(t), F.lit(SUBJECT_TYPE_LABELS[t]))])
+    return F.when(type_index(col) > 0, F.element_at(labels, F.col(col)))
+
+
 def label_subject_types(g: Graph) -> DataFrame:
     """Type index and long label of each connected subject node."""
-    labels = F.create_map(*[x for t in SUBJECT_TYPES for x in (F.lit(t), F.lit(SUBJECT_TYPE_LABELS[t]))])
     return connected_nodes(g).select(
         *g.by,
         "id",
         "type",
         type_index("type").alias("type_index"),
-        F.when(type_index("type") > 0, F.element_at(labels, F.col("type"))).alias("type_label"),
+        type_label("type").alias("type_label"),
     )
 
 
@@ -221,6 +227,27 @@ def node_details(g: Graph, ids: DataFrame | None = None) -> DataFrame:
     )
 
 
+def selection_panels(g: Graph, label: Column) -> DataFrame:
+    """What a viewer shows on selecting a node: its label and items, its neighbours' names and the links that touch it.
+
+    One row per node with a link; ids are text.  Links to something that isn't a node are left out.  `links` keeps the
+    graph's own direction and lists every link that has the node at either end, but none between two neighbours.
+    """
+    ids = g.nodes.select(*g.by, "id")
+    links = g.links.select(*g.by, "source", "target", "strength")
+    for end in ("source", "target"):
+        links = links.join(ids.withColumnRenamed("id", end), [*g.by, end], "left_semi")
+    link = F.struct(F.col("source").cast("string").alias("source"), F.col("target").cast("string").alias("target"), F.col("strength").cast("bigint").alias("strength"))
+    ends = F.inline(F.array(F.struct(F.col("source").alias("id"), F.col("target").alias("other")), F.struct(F.col("target").alias("id"), F.col("source").alias("other"))))
+    names = g.nodes.select(*g.by, F.col("id").alias("other"), F.col("name").alias("other_name"))
+    touching = links.select(*g.by, link.alias("link"), ends).join(names, [*g.by, "other"]).groupBy(*g.by, "id").agg(
+        F.sort_array(F.collect_set("other_name")).alias("neighbours"), F.sort_array(F.collect_list("link")).alias("links")
+    )
+    return g.nodes.withColumn("label", label).join(touching, [*g.by, "id"]).select(
+        *g.by, F.col("id").cast("string").alias("id"), "name", "label", F.col("extra_list").alias("items"), "neighbours", "links"
+    )
+
+
 def top_links(g: Graph, k: int = 10) -> DataFrame:
     """The k strongest links per group: strength descending, then source, then target.
 
@@ -485,3 +512,25 @@ walk(degree_code, id, hops) AS (
 SELECT w.degree_code, w.id, f.focus_id, CAST(min(w.hops) AS INTEGER) AS hops
 FROM walk w JOIN f ON f.degree_code = w.degree_code GROUP BY w.degree_code, w.id, f.focus_id
 """
+
+
+def _panels_sql(dataset: str, nodes: str, links: str, label: str) -> str:
+    return f"""
+SELECT '{dataset}' AS dataset, n.degree_code, CAST(n.id AS VARCHAR) AS id, any_value(n.name) AS name, any_value({label}) AS label,
+       any_value(n.extra_list) AS items, list_sort(list(DISTINCT o.name)) AS neighbours,
+       list_sort(list({{'source': CAST(source AS VARCHAR), 'target': CAST(target AS VARCHAR), 'strength': strength}})) AS links
+FROM ({nodes}) n JOIN ({links}) l ON l.degree_code = n.degree_code AND n.id IN (l.source, l.target)
+JOIN ({nodes}) o ON o.degree_code = n.degree_code AND o.id = CASE WHEN n.id = l.source THEN l.target ELSE l.source END
+GROUP BY n.degree_code, n.id
+"""
+
+
+NODE_SELECTION_PANELS_SQL = (
+    _panels_sql("professors", graphs.PROFESSOR_NODES_ALL_YEARS_BY_DEGREE_SQL, graphs.PROFESSOR_LINKS_ALL_YEARS_BY_DEGREE_SQL, "n.department")
+    + "UNION ALL"
+    + _panels_sql(
+        "subjects", _SN, _SL,
+        "CASE n.type WHEN 'FB' THEN 'Formació Bàsica' WHEN 'OB' THEN 'Obligatòria' WHEN 'OT' THEN 'Optativa' "
+        "WHEN 'PR' THEN 'Pràctiques' WHEN 'TR' THEN 'Treball Final de Grau' END",
+    )
+)

@@ -24,7 +24,7 @@ from aulagraph.functions.text import normalize_name, split_competence
 from aulagraph.operators.crawl import attach_bodies, outcome_summary
 
 
-def _map_pages(
+def map_pages(
     pages: DataFrame, reader: Callable[[dict], list[dict]], out: T.StructType
 ) -> DataFrame:
     """Run `reader` on every page row (a dict of its columns); it returns output rows as dicts."""
@@ -48,7 +48,7 @@ def _map_pages(
 
 def _parse(raw: DataFrame, kind: str, columns: list[str], reader, out: T.StructType) -> DataFrame:
     pages = raw.where((F.col("kind") == kind) & (F.col("status") == 200)).select(*columns)
-    return _map_pages(pages, reader, out)
+    return map_pages(pages, reader, out)
 
 
 def keep_deciding(records: DataFrame, decided: DataFrame, kind: str, record_key: list[str]) -> DataFrame:
@@ -114,7 +114,7 @@ def select_elements_from(
         base = {c: row[c] for c in id_cols}
         return [{**base, **el} for el in html.select(row[html_col] or "", tag, css_class, attr_prefix, within)]
 
-    return _map_pages(df.select(*id_cols, html_col), read, out)
+    return map_pages(df.select(*id_cols, html_col), read, out)
 
 
 LIST_PAGE = struct(

@@ -430,3 +430,4 @@ SELECT n.degree_code, n.node_ids, coalesce(l.links, []) AS links FROM n LEFT JOI
 PROFESSOR_NODES_ALL_YEARS_BY_DEGREE_SQL = PROFESSOR_NODES_BY_DEGREE_SQL.replace(
     "WHERE a.year BETWEEN 2014 AND 2018\n", ""
 )
+PROFESSOR_LINKS_ALL_YEARS_BY_DEGREE_SQL = PROFESSOR_LINKS_BY_DEGREE_SQL.replace("WHERE l.year BETWEEN 2014 AND 2018\n  AND", "WHERE")

@@ -239,9 +239,13 @@ def ingest_rejects(spark: SparkSession, location: str) -> DataFrame:
 
 
 def catalogue_ingest(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
-    """Load the whole log on top of the stored catalogue; per-table rows added and totals."""
-    store = load.Delta(location, f"{work or new_work_dir(spark, 'ingest')}/store")
-    reports = new_work_dir(spark, "ingest-reports")
+    """Load the whole log on top of the stored catalogue; per-table rows added and totals.
+
+    Each run writes its rejects and constraint violations to a new folder in `<work>/reports`.
+    """
+    work = work or new_work_dir(spark, "ingest")
+    store = load.Delta(location, f"{work}/store")
+    reports = ingest.new_reports_folder(work)
     return ingest.ingest(spark, _raw(spark, location), store, f"{reports}/rejects", f"{reports}/violations")
 
 

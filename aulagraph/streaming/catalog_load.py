@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from aulagraph import schemas
 from aulagraph.operators import extract, ingest, load
-from aulagraph.session import new_work_dir
 
 VERSION = "batch_id"
 ATTEMPTS = T.StructType([f for f in schemas.relaxed(schemas.RAW_PAGES).fields if f.name != "body"])
@@ -70,6 +69,6 @@ def load_stream(spark: SparkSession, log: DataFrame, store: str | load.Delta, wo
     """Consume the log into the store; returns (table_name, rows_added, rows_total) as the batch load does."""
     records, attempts, plans = run_incremental_parse(spark, log, f"{work}/parsed", f"{work}/checkpoint")
     x = ingest.extract_from_parsed(records, attempts, plans)
-    reports = new_work_dir(spark, "ingest-reports")
+    reports = ingest.new_reports_folder(work)
     return ingest.load_extracted(spark, x, store, f"{reports}/rejects", f"{reports}/violations")
 
