@@ -1,6 +1,6 @@
 """Typed scans of the catalogue tables and the crawl log (Parquet).
 
-A table is read with its declared schema.  The files' own schema, read from
+A table is read with its declared schema.  The schema of every file, read from
 Parquet footers only, is checked first: a missing column or a type that does
 not fit the declared one is an error, never a column of NULLs.
 """
@@ -39,9 +39,31 @@ def check_file_schema(found: T.StructType, declared: T.StructType, name: str) ->
             )
 
 
+def differing_files(spark: SparkSession, path: str) -> list[str]:
+    """One file of each kind, if the files of a Parquet table don't all have the same columns.
+
+    The footers, a few KB each, are read in parallel by the Parquet library itself, with the session's file systems.
+    """
+    root, conf = spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration()
+    system, files = root.getFileSystem(conf), spark._jvm.java.util.ArrayList()
+    depth, found = len(system.makeQualified(root).toString().rstrip("/")), system.listFiles(root, True)
+    while found.hasNext():
+        file = found.next()
+        parts = file.getPath().toString()[depth:].split("/")
+        if not any(part.startswith((".", "_")) for part in parts):
+            files.add(file)
+    if files.size() < 2:
+        return []
+    footers = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, files, True)
+    kinds = {f.getParquetMetadata().getFileMetaData().getSchema().toString(): f.getFile().toString() for f in footers}
+    return list(kinds.values()) if len(kinds) > 1 else []
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str = "") -> DataFrame:
-    """Read one Parquet table with its declared schema, failing on a mismatch."""
+    """Read one Parquet table with its declared schema, failing if any file doesn't match it."""
     check_file_schema(spark.read.parquet(path).schema, schema, name or path)
+    for file in differing_files(spark, path):
+        check_file_schema(spark.read.option("basePath", path).parquet(file).schema, schema, f"{name or path} ({file})")
     return spark.read.schema(schemas.relaxed(schema)).parquet(path)
 
 

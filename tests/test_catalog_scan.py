@@ -25,3 +25,13 @@ def test_schema_checks(spark, scratch):
     spark.createDataFrame([(1, 7)], "class_group_id int, professor_code int").write.parquet(narrow)
     row = read_table(spark, narrow, schemas.CLASS_GROUP_PROFESSOR, "class_group_professor").first()
     assert (row.class_group_id, row.professor_code) == (1, 7)
+
+
+def test_every_file_is_checked(spark, scratch):
+    table = f"{scratch}/table"
+    spark.createDataFrame([("10", 2019, "a", "b")], "subject_code string, year int, year_alias string, pla_docent string").write.partitionBy("year").parquet(table)
+    spark.createDataFrame([("20", 2020, "a", "b")], "subject_code string, year int, pla_docent string, year_alias string").write.mode("append").partitionBy("year").parquet(table)
+    assert read_table(spark, table, schemas.SUBJECT_YEAR, "subject_year").count() == 2
+    spark.createDataFrame([("30", 2020, "a")], "subject_code string, year int, year_alias string").write.mode("append").partitionBy("year").parquet(table)
+    with pytest.raises(SchemaMismatch, match="pla_docent"):
+        read_table(spark, table, schemas.SUBJECT_YEAR, "subject_year")
