@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from aulagraph.session import materialize
 
-DEFAULT_HOT_ROWS = 20000
+DEFAULT_HOT_ROWS = 2000
 
 
 def pairs_within(

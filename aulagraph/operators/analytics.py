@@ -68,8 +68,7 @@ def _group_max(df: DataFrame, by: tuple[str, ...], col: str, name: str) -> DataF
 def node_weights(g: Graph) -> DataFrame:
     """`weight`: links touching the node (strength ignored); `score = weight / max_weight`."""
     weights = _endpoints(g).groupBy(*g.by, "id").agg(F.count(F.lit(1)).alias("weight"))
-    nodes = connected_nodes(g).select(*g.by, "id")
-    w = nodes.join(weights, [*g.by, "id"])
+    w = weights.join(g.nodes.select(*g.by, "id"), [*g.by, "id"], "left_semi")
     return _group_max(w, g.by, "weight", "max_weight").select(
         *g.by, "id", "weight", "max_weight", (F.col("weight") / F.col("max_weight")).alias("score")
     )

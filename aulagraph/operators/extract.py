@@ -46,9 +46,8 @@ def map_pages(
     return pages.mapInArrow(run, out)
 
 
-def _parse(raw: DataFrame, kind: str, columns: list[str], reader, out: T.StructType) -> DataFrame:
-    pages = raw.where((F.col("kind") == kind) & (F.col("status") == 200)).select(*columns)
-    return map_pages(pages, reader, out)
+def _pages(raw: DataFrame, kind: str, columns: list[str]) -> DataFrame:
+    return raw.where((F.col("kind") == kind) & (F.col("status") == 200)).select(*columns)
 
 
 def keep_deciding(records: DataFrame, decided: DataFrame, kind: str, record_key: list[str]) -> DataFrame:
@@ -61,21 +60,21 @@ def parse_settled_pages(
     raw: DataFrame, kind: str, columns: list[str], reader: Callable[[dict], list[dict]], out: T.StructType,
     record_key: list[str], decided: DataFrame | None = None,
 ) -> DataFrame:
-    """Parse the status-200 pages of one kind where they are stored, then keep the
-    records of each request's deciding attempt.
+    """Records of one kind's settled pages: those of each request's deciding attempt.
 
-    Only the extracted records cross the network: the page bodies are read and
-    parsed in the scan's own tasks, and the records are semi-joined with the
-    deciding seqs (an integer column).  Logged copies of one attempt give
+    The deciding attempts are picked by seq (an integer column) first, so that no page is parsed in vain: the same
+    plan or profile is often fetched many times.  Parsing a page takes far longer than moving it, and the join on seq
+    also deals the pages evenly over all tasks, however the log's files are cut.  Logged copies of one attempt give
     identical records, which the final de-duplication on `record_key` folds.
-    `decided` (the output of `outcome_summary`, all kinds) may be passed when
-    several kinds are parsed from one log, so outcomes are resolved once.
-    When the scan has fewer splits than the cluster has cores (a log in a few
-    large row groups), pages are first spread round-robin so that parsing,
-    the CPU-heavy step, uses every core.
+    `decided` (the output of `outcome_summary`, all kinds) may be passed when several kinds are parsed from one log,
+    so outcomes are resolved once.
     """
     settled = decided if decided is not None else outcome_summary(raw.where(F.col("kind") == kind))
-    return keep_deciding(_parse(raw, kind, columns, reader, out), settled, kind, record_key)
+    deciding = settled.where((F.col("kind") == kind) & (F.col("outcome") == "ok")).select("seq")
+    # a stated number of tasks: adaptive execution would join small partitions, but a megabyte of pages takes a second
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = _pages(raw, kind, columns).repartition(tasks, "seq").join(deciding, "seq", "left_semi")
+    return map_pages(pages.select(*columns), reader, out).dropDuplicates(record_key)
 
 
 SELECTED = struct(seq=L, pos=L, text=S, outer_html=S)
@@ -282,7 +281,7 @@ PAGE_READERS = {
 def parse_pages(raw: DataFrame, kind: str) -> DataFrame:
     """Records of every status-200 page of one kind, before choosing deciding attempts."""
     columns, reader, out, _ = PAGE_READERS[kind]
-    return _parse(raw, kind, columns, reader, out)
+    return map_pages(_pages(raw, kind, columns), reader, out)
 
 
 def extract_professors(profiles: DataFrame) -> DataFrame:

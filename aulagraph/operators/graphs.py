@@ -142,12 +142,9 @@ def professor_links(
             out = out.drop("degree_code")
         return out
     listings = cat.degree_subject.groupBy("subject_code").agg(F.count(F.lit(1)).alias("m"))
-    pairs = pairs_within(counts, term, "professor_code", ["n"])
-    return (
-        pairs.join(listings, "subject_code")
-        .groupBy("source", "target")
-        .agg(F.sum(F.col("n_l") * F.col("n_r") * F.col("m")).alias("strength"))
-    )
+    # joined to the counts: the pairs are by far the larger table
+    pairs = pairs_within(counts.join(listings, "subject_code"), term, "professor_code", ["n", "m"])
+    return pairs.groupBy("source", "target").agg(F.sum(F.col("n_l") * F.col("n_r") * F.col("m_l")).alias("strength"))
 
 
 def competence_lists(cat: Catalog) -> DataFrame:
