@@ -17,7 +17,9 @@ Pieces are then numbered by length on the cluster, and a piece's number tells it
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,12 +27,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aulagraph.functions.ranking import with_global_position
-from aulagraph.llm.texts import text_parts
+from aulagraph.llm.texts import byte_characters, text_parts
 from aulagraph.llm.work import Tables
 
 #: How fast a length's price falls as it is used up, how much more long pieces are worth per token, and how close to the
@@ -139,18 +142,41 @@ def pack(pieces: DataFrame, size: int, order: list[str]) -> DataFrame:
 
 
 class WordIds(dict):
-    """Token ids of what stands between two spaces, for tokenizers that drop white space.  Each is encoded once while there
-    is room."""
+    """Token ids of what stands between two spaces, by a tokenizer with word ends that lowers letters and drops white space.
+    Each is encoded once while there is room.
+
+    Words of common letters and signs go through a fast encoder with the same vocabulary, in which a control character
+    stands for the end of a word.  All others, and those that may hold a special token, go through the library.
+    """
+
+    COMMON = re.compile("[\t-\r\x20-\x7e\xa0-\u012f]+")
+    PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    END = "\x01"
 
     def __init__(self, path: str, room: int = 500_000):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.encode, self.room = Tokenizer.from_file(path).encode, room
+        self.library, self.room, byte = Tokenizer.from_file(path).encode, room, byte_characters()
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        added = {token["content"] for token in content["added_tokens"]}
+        ranks = {}
+        for token, i in content["model"]["vocab"].items():
+            if token not in added:
+                inner = token.removesuffix("</w>")
+                ranks[bytes(map(byte.__getitem__, inner)) + self.END.encode() * (inner != token)] = i
+        self.merge = Encoding("words", pat_str=f"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> list[int]:
         if len(self) >= self.room:
             self.clear()
-        self[word] = ids = self.encode(word, add_special_tokens=False).ids
+        if self.COMMON.fullmatch(word) and "<|" not in word:
+            pieces = self.PIECE.findall(word.lower())
+            ids = self.merge(self.END.join([*pieces, ""]))
+        else:
+            ids = self.library(word, add_special_tokens=False).ids
+        self[word] = ids
         return ids
 
     def of(self, text: str) -> np.ndarray:

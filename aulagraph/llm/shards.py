@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from aulagraph.llm.bpe import ByteBpe, blocks
 from aulagraph.llm.rolling import mix
+from aulagraph.llm.texts import byte_characters
 from aulagraph.session import new_work_dir
 
 SEED = np.uint64(0xA0761D6478BD642F)
@@ -118,10 +119,7 @@ class JsonBpe(ByteBpe):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         added = {token["content"] for token in content["added_tokens"]}
-        # Printable bytes are written as themselves, all others as the code points from 256 on.
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [b for b in range(256) if b not in printable]
-        byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+        byte = byte_characters()
         super().__init__({bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added})
         self.added, self.library = added, Tokenizer.from_file(path)
 

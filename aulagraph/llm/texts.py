@@ -16,3 +16,11 @@ def text_parts(text: str, size: int = 1 << 18) -> Iterator[str]:
         yield text[first : cut.start()]
         first = cut.start()
     yield text[first:]
+
+
+def byte_characters() -> dict[str, int]:
+    """How the vocabularies of byte-level tokenizers write each byte: printable ones as themselves, all others as the code
+    points from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
