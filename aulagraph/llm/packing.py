@@ -23,7 +23,6 @@ import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +141,7 @@ def pack(pieces: DataFrame, size: int, order: list[str]) -> DataFrame:
 
 
 class WordIds(dict):
-    """Token ids of what stands between two spaces, by a tokenizer with word ends that lowers letters and drops white space.
+    """Token ids, as bytes, of what stands between two spaces, by a tokenizer with word ends that lowers letters and drops white space.
     Each is encoded once while there is room.
 
     Words of common letters and signs go through a fast encoder with the same vocabulary, in which a control character
@@ -168,7 +167,7 @@ class WordIds(dict):
                 ranks[bytes(map(byte.__getitem__, inner)) + self.END.encode() * (inner != token)] = i
         self.merge = Encoding("words", pat_str=f"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= self.room:
             self.clear()
         if self.COMMON.fullmatch(word) and "<|" not in word:
@@ -176,12 +175,11 @@ class WordIds(dict):
             ids = self.merge(self.END.join([*pieces, ""]))
         else:
             ids = self.library(word, add_special_tokens=False).ids
-        self[word] = ids
-        return ids
+        self[word] = held = np.array(ids, "<u4").tobytes()
+        return held
 
     def of(self, text: str) -> np.ndarray:
-        parts = [np.fromiter(chain.from_iterable(map(self.__getitem__, part.split(" "))), "<u4") for part in text_parts(text)]
-        return np.concatenate(parts)
+        return np.frombuffer(b"".join(b"".join(map(self.__getitem__, part.split(" "))) for part in text_parts(text)), "<u4")
 
 
 @lru_cache(maxsize=1)
