@@ -57,69 +57,81 @@ class Aligner:
     def __init__(self, byte_path: str, piece_path: str, room: int = 300_000):
         self.a, self.b, self.room = load_tokenizer(byte_path), Pieces(piece_path), room
         self.spaced = np.array([t[:1] == b" " for t in self.a.tokens])
+        self.sizes_a, self.sizes_b = self.a.lengths.tolist(), self.b.lengths.tolist()
         self.known: dict[tuple[bytes, bytes], tuple[str, int, list[int]]] = {}
 
     def window(self, a: bytes, b: bytes) -> tuple[str, int, list[int]]:
-        """Groups as text, their number, and the linked id pairs of one window of ids."""
-        found = self.known.get((a, b))
-        if found is None:
-            if len(self.known) >= self.room:
-                self.known.clear()
-            first, second = np.frombuffer(a, np.int32).tolist(), np.frombuffer(b, np.int32).tolist()
-            found = self.known[a, b] = self.align(first, second)
+        """Groups as text, their number, and the linked id pairs of a window of ids that isn't known yet."""
+        if len(self.known) >= self.room:
+            self.known.clear()
+        found = self.known[a, b] = self.align(memoryview(a).cast("i").tolist(), memoryview(b).cast("i").tolist())
         return found
 
     def align(self, first: list[int], second: list[int]) -> tuple[str, int, list[int]]:
-        groups, links, held_a, held_b = [], [], [], []
+        groups, links, held_a, held_b, sizes_a, sizes_b = [], [], [], [], self.sizes_a, self.sizes_b
         i = j = end_a = end_b = 0
         while i < len(first) or j < len(second):
             # the token that begins earlier comes next; it overlaps the other side's last one if that reaches further
             if end_a <= end_b:
                 held_a.append(first[i])
-                start, end_a, i = end_a, end_a + int(self.a.lengths[first[i]]), i + 1
+                start, end_a, i = end_a, end_a + sizes_a[first[i]], i + 1
                 if end_b > start:
-                    links.append(held_a[-1] * int(PAIR) + held_b[-1])
+                    links.append((held_a[-1] << 32) + held_b[-1])
             else:
                 held_b.append(second[j])
-                end_b, j = end_b + int(self.b.lengths[second[j]]), j + 1
-                links.append(held_a[-1] * int(PAIR) + held_b[-1])
+                end_b, j = end_b + sizes_b[second[j]], j + 1
+                links.append((held_a[-1] << 32) + held_b[-1])
             if end_a == end_b:
                 groups.append(f"{','.join(map(str, held_a))}|{','.join(map(str, held_b))}")
                 held_a, held_b = [], []
         return ";".join(groups), len(groups), links
 
-    def part(self, text: str) -> tuple[int, int, list[tuple[str, int, list[int]]]] | None:
-        """Tokens of both and the aligned windows of a text that begins with a space; None if the tokens' bytes differ from it."""
-        a, _ = self.a.encode([text])
+    def part(self, text: str, a: np.ndarray) -> tuple[int, int, list[tuple[str, int, list[int]]]] | None:
+        """Tokens of both and the aligned windows of a text that begins with a space, given the first tokenizer's ids; None if
+        the tokens' bytes differ from it."""
         b = np.array(self.b.model.encode(text[1:]), np.int32)
         raw = text.encode()
         if b"".join(map(self.a.tokens.__getitem__, a.tolist())) != raw or b"".join(map(self.b.tokens.__getitem__, b.tolist())) != raw:
             return None
         a = a.astype(np.int32)
-        _, i, j = np.intersect1d(np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b]), assume_unique=True, return_indices=True)
-        i, j = i + 1, j + 1
+        tokens_to = np.zeros(len(raw) + 1, np.int64)  # by byte: tokens of the first tokenizer up to it, if one ends there
+        tokens_to[np.cumsum(self.a.lengths[a])] = np.arange(1, len(a) + 1)
+        i = tokens_to[np.cumsum(self.b.lengths[b])]
+        j = np.flatnonzero(i) + 1
+        i = i[j - 1]
         inner = i < len(a)
         anchors = np.append(self.spaced[a[i[inner]]] & self.b.spaced[b[j[inner]]], True)
         stops_a, stops_b = (4 * i[anchors]).tolist(), (4 * j[anchors]).tolist()
         ids_a, ids_b = a.tobytes(), b.tobytes()
-        windows = [self.window(ids_a[p:q], ids_b[r:s]) for p, q, r, s in zip([0, *stops_a], stops_a, [0, *stops_b], stops_b)]
-        return len(a), len(b), windows
-
-    def text(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
-        """Tokens of both, groups, the groups' digest and all links of a text; zeros if the tokens don't make up the text."""
-        n_a = n_b = n_groups = 0
-        digest, links = hashlib.sha256(), []
-        for part in text_parts(" " + text) if text else ():
-            found = self.part(part)
-            if found is None:
-                n_a = 0
-                break
-            digest.update((";" if n_a else "").encode() + ";".join(w[0] for w in found[2]).encode())
-            n_a, n_b, n_groups = n_a + found[0], n_b + found[1], n_groups + sum(w[1] for w in found[2])
-            links.append(np.fromiter(chain.from_iterable(w[2] for w in found[2]), np.int64))
-        if not n_a:
-            return 0, 0, 0, "", np.empty(0, np.int64)
-        return n_a, n_b, n_groups, digest.hexdigest(), np.concatenate(links)
+        keys = [(ids_a[p:q], ids_b[r:s]) for p, q, r, s in zip([0, *stops_a], stops_a, [0, *stops_b], stops_b)]
+        return len(a), len(b), [found or self.window(*key) for key, found in zip(keys, map(self.known.get, keys))]
+
+    def first_ids(self, parts: list[str], size: int = 1 << 18) -> Iterator[np.ndarray]:
+        """The first tokenizer's ids of each part; about `size` characters are encoded at once."""
+        at = 0
+        while at < len(parts):
+            stop, held = at, 0
+            while stop < len(parts) and held < size:
+                held += len(parts[stop])
+                stop += 1
+            ids, ends = self.a.encode(parts[at:stop])
+            yield from np.split(ids, ends[:-1])
+            at = stop
+
+    def texts(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """Tokens of both, groups, the groups' digest and all links of each text; zeros if the tokens don't make up the text."""
+        parts = [list(text_parts(" " + text)) if text else [] for text in texts]
+        ids = self.first_ids([part for held in parts for part in held])
+        for held in parts:
+            # all ids are taken, so that those of the next text follow
+            found = [self.part(part, a) for part, a in zip(held, [next(ids) for _ in held])]
+            if not found or None in found:
+                yield 0, 0, 0, "", np.empty(0, np.int64)
+                continue
+            windows = [window for part in found for window in part[2]]
+            links = np.fromiter(chain.from_iterable(w[2] for w in windows), np.int64)
+            digest = hashlib.sha256(";".join([w[0] for w in windows]).encode()).hexdigest()
+            yield sum(f[0] for f in found), sum(f[1] for f in found), sum(w[1] for w in windows), digest, links
 
 
 def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list[str]]]:
@@ -146,7 +158,7 @@ def link_texts(df: DataFrame, byte_path: str, piece_path: str, id: str, text: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, task = load(byte_path, piece_path), TaskContext.get().partitionId()
         for number, (keys, texts) in enumerate(blocks(batches, size)):
-            found = [aligner.text(t) for t in texts]
+            found = list(aligner.texts(texts))
             pairs, where, counts = np.unique(np.concatenate([f[4] for f in found]), return_inverse=True, return_counts=True)
             offsets = np.cumsum([0, *(len(f[4]) for f in found)])
             rows = len(keys) + 1
