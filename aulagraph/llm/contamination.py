@@ -91,6 +91,10 @@ def term_weights(coded: DataFrame) -> np.ndarray:
     return np.append(np.log1p(counts.sum() / TERMS / counts), 0).astype(np.float32)  # the last is for filled-up places
 
 
+#: Share of the strongest direction's energy up to which a direction counts as rounding error.
+NOISE = 1e-4
+
+
 def latent_space(coded: DataFrame, weights: np.ndarray, size: int, spare: int = 8) -> np.ndarray:
     """Weighted vectors of all terms in the space of the leading singular vectors."""
     random = np.random.default_rng(1).standard_normal((TERMS + 1, size + spare)).astype(np.float32)
@@ -119,9 +123,11 @@ def latent_space(coded: DataFrame, weights: np.ndarray, size: int, spare: int =
     basis, _ = np.linalg.qr(product)
     inner = np.linalg.lstsq((basis.T @ random[:TERMS]).T, (basis.T @ product).T, rcond=None)[0]
     energy, turned = np.linalg.eigh((inner + inner.T) / 2)
+    # With few passages the last directions hold nothing but rounding errors, which the division below would blow up.
+    real = energy[::-1][:size] > energy[-1] * NOISE
     energy = np.maximum(energy[::-1][:size], np.abs(energy).mean() * 1e-3 + 1e-12)
     # Dividing by the singular values keeps what a whole language has in common from outweighing the rest.
-    leading = basis @ turned[:, ::-1][:, :size] / np.sqrt(energy)
+    leading = basis @ turned[:, ::-1][:, :size] * real / np.sqrt(energy)
     return np.vstack([leading * weights[:TERMS, None], np.zeros(size)]).astype(np.float32)
 
 
