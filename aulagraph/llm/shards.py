@@ -1,8 +1,9 @@
 """Token ids as raw binary shards with constant-time access by document key.
 
-`<shard>.ids` holds the ids of successive documents as little-endian unsigned 32-bit
-integers, each document closed by an end id.  `<shard>.npz` holds the documents' keys
-in file order and an index: a minimal perfect hash gives each key one slot, and the
+`<shard>.ids` holds the ids of successive documents as little-endian unsigned integers,
+each document closed by an end id.  An id takes two bytes if the whole vocabulary fits
+into them, and four if not.  `<shard>.npz` holds this width, the documents' keys in
+file order and an index: a minimal perfect hash gives each key one slot, and the
 slot holds a fingerprint of the key, the offset of its ids and their number.  A key
 that the shard lacks fails the fingerprint, but for one in 2**32.
 
@@ -78,8 +79,8 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 class Index:
     """Where each key's ids lie in its shard.  Of a repeated key, the first document counts."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.keys, self.counts = keys, counts
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, width: int):
+        self.keys, self.counts, self.width = keys, counts, width
         distinct, first = np.unique(keys, return_index=True)
         self.hash = PerfectHash.build(distinct)
         slots = self.hash.slots(distinct)
@@ -89,13 +90,14 @@ class Index:
     def dump(self) -> bytes:
         out = io.BytesIO()
         np.savez(out, keys=self.keys, counts=self.counts, level_sizes=self.hash.sizes, taken=np.packbits(self.hash.taken),
-                 prints=self.prints, starts=self.starts, sizes=self.sizes)
+                 prints=self.prints, starts=self.starts, sizes=self.sizes, width=self.width)
         return out.getvalue()
 
     @classmethod
     def load(cls, data: bytes) -> Index:
         index, held = cls.__new__(cls), np.load(io.BytesIO(data))
         index.keys, index.counts, index.prints, index.starts, index.sizes = (held[k] for k in ("keys", "counts", "prints", "starts", "sizes"))
+        index.width = int(held["width"])
         cells = int(held["level_sizes"].sum())
         index.hash = PerfectHash(held["level_sizes"], np.unpackbits(held["taken"], count=cells).astype(bool))
         return index
@@ -108,6 +110,11 @@ class Index:
         there = (slots >= 0) & (self.prints[slots] == fingerprints(keys))
         return np.where(there, self.starts[slots], -1), np.where(there, self.sizes[slots], 0)
 
+    def read(self, file: pa.NativeFile, start: int, size: int) -> np.ndarray:
+        """`size` ids of the shard's file, from id `start` on, as 32-bit integers."""
+        file.seek(self.width * start)
+        return np.frombuffer(file.read(self.width * size), f"<u{self.width}").astype("<u4")
+
 
 class JsonBpe(ByteBpe):
     """Byte-level BPE from a tokenizer's JSON file.  Texts that hold one of its added tokens are rare and go
@@ -153,6 +160,7 @@ def write_shards(df: DataFrame, folder: str, tokenizer_path: str, id: str = "doc
         system, path = files(folder)
         system.create_dir(path, recursive=True)
         own = f"{path}/_{uuid.uuid4().hex}"
+        width = 2 if max(len(tokenizer.tokens), tokenizer.library.get_vocab_size(), end + 1) <= 1 << 16 else 4
         keys, counts = [], []
         with system.open_output_stream(f"{own}.ids") as out:
             for batch in batches:
@@ -160,8 +168,8 @@ def write_shards(df: DataFrame, folder: str, tokenizer_path: str, id: str = "doc
                     found = tokenizer.encode_each(texts)
                     counts += [len(ids) + 1 for ids in found]
                     keys.append(part["id"].to_numpy())
-                    out.write(np.concatenate([x for ids in found for x in (ids, [end])]).astype("<u4").tobytes())
-        index = Index(np.concatenate([*keys, np.empty(0, np.int64)]).astype(np.int64), np.array(counts, np.int64))
+                    out.write(np.concatenate([x for ids in found for x in (ids, [end])]).astype(f"<u{width}").tobytes())
+        index = Index(np.concatenate([*keys, np.empty(0, np.int64)]).astype(np.int64), np.array(counts, np.int64), width)
         with system.open_output_stream(f"{own}.npz") as out:
             out.write(index.dump())
         for kind in ("ids", "npz"):
@@ -191,10 +199,7 @@ def read_shards(shards: DataFrame, folder: str) -> DataFrame:
                     for at in range(0, len(index.keys), 1000):
                         keys = index.keys[at : at + 1000]
                         starts, sizes = index.find(keys)
-                        sums = []
-                        for start, size in zip(starts.tolist(), sizes.tolist()):
-                            file.seek(4 * start)
-                            sums.append(zlib.crc32(file.read(4 * size)))
+                        sums = [zlib.crc32(index.read(file, start, size)) for start, size in zip(starts.tolist(), sizes.tolist())]
                         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(first + starts), pa.array(sizes), pa.array(sums, pa.int64())],
                                                          ["id", "start", "n_tokens", "ids_crc32"])
 
@@ -205,13 +210,13 @@ def lookup(folder: str, shard: str, keys: list[int]) -> dict[int, np.ndarray]:
     """Token ids of the keys that a shard holds."""
     system, path = files(folder)
     with system.open_input_file(f"{path}/{shard}.npz") as file:
-        starts, sizes = Index.load(file.read()).find(np.array(keys, np.int64))
+        index = Index.load(file.read())
+    starts, sizes = index.find(np.array(keys, np.int64))
     found = {}
     with system.open_input_file(f"{path}/{shard}.ids") as file:
         for key, start, size in zip(keys, starts.tolist(), sizes.tolist()):
             if start >= 0:
-                file.seek(4 * start)
-                found[key] = np.frombuffer(file.read(4 * size), "<u4")
+                found[key] = index.read(file, start, size)
     return found
 
 
