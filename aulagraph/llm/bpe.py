@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -121,10 +121,27 @@ def pre_token_starts(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[before, kinds])
 
 
+def kinds_of_slices(points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One slice of each different content, and for every slice which of them it equals.
+
+    Hashes group the slices, and every slice is compared with its group's first; should two contents share a hash,
+    the slices are told apart by their characters alone."""
+    _, first, which = np.unique(Spans(points.astype(np.uint64)).digest(starts, stops), return_index=True, return_inverse=True)
+    sizes, model = stops - starts, first[which]
+    if np.array_equal(sizes, sizes[model]):
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        if np.array_equal(points[at], points[at + np.repeat(starts[model] - starts, sizes)]):
+            return first, which
+    contents = [points[a:b].tobytes() for a, b in zip(starts.tolist(), stops.tolist())]
+    numbers = {content: i for i, content in enumerate(dict.fromkeys(contents))}
+    which = np.array([numbers[content] for content in contents])
+    return np.unique(which, return_index=True)[1], which
+
+
 class ByteBpe:
-    """Pair merging by a rank table.  Slices are known by a 64-bit hash; each is merged once while there is room."""
+    """Pair merging by a rank table.  Each slice is merged once while there is room for `room` slices, or `characters`."""
 
-    def __init__(self, ranks: dict[bytes, int], room: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], room: int = 500_000, characters: int = 1 << 24):
         import tiktoken
 
         self.merge = tiktoken.Encoding("slices", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
@@ -132,27 +149,29 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.lengths = np.array([len(t) for t in self.tokens], np.int32)
-        self.room = room
+        self.room, self.characters = room, characters
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[str, int] = {}
+        self.held = 0
         self.ids = np.empty(1 << 16, np.int32)
         self.ends = np.zeros(self.room + 1, np.int64)
 
-    def entries(self, keys: np.ndarray, slices: Callable[[np.ndarray], list[str]]) -> np.ndarray:
-        """Cache entries of distinct slices; `slices` gives the texts of those not yet known."""
-        if len(self.known) + len(keys) > self.room:
-            self.room = max(self.room, len(keys))
+    def entries(self, slices: list[str]) -> np.ndarray:
+        """Cache entries of distinct slices."""
+        if len(self.known) + len(slices) > self.room or self.held > self.characters:
+            self.room = max(self.room, len(slices))
             self.forget()
-        names = keys.tolist()
-        found = np.array([self.known.get(k, -1) for k in names], np.int64)
+        found = np.array([self.known.get(s, -1) for s in slices], np.int64)
         new = np.flatnonzero(found < 0)
         if len(new):
-            merged = list(map(self.merge, slices(new)))
+            unknown = [slices[i] for i in new.tolist()]
+            merged = list(map(self.merge, unknown))
             first = len(self.known)
             found[new] = np.arange(first, first + len(new))
-            self.known.update(zip(keys[new].tolist(), range(first, first + len(new))))
+            self.known.update(zip(unknown, range(first, first + len(new))))
+            self.held += sum(map(len, unknown))
             ends = self.ends[first] + np.cumsum([len(m) for m in merged])
             self.ends[first + 1 : first + len(new) + 1] = ends
             if ends[-1] > len(self.ids):
@@ -171,8 +190,8 @@ class ByteBpe:
         own[np.searchsorted(starts, ends)] = False  # separators
         pieces = np.cumsum(own)[np.searchsorted(starts, ends)]
         starts, stops = starts[own], stops[own]
-        keys, first, which = np.unique(Spans(points.astype(np.uint64)).digest(starts, stops), return_index=True, return_inverse=True)
-        entries = self.entries(keys, lambda new: [joined[a:b] for a, b in zip(starts[first[new]].tolist(), stops[first[new]].tolist())])[which]
+        first, which = kinds_of_slices(points, starts, stops)
+        entries = self.entries([joined[a:b] for a, b in zip(starts[first].tolist(), stops[first].tolist())])[which]
         sizes = self.ends[entries + 1] - self.ends[entries]
         total = np.concatenate([[0], np.cumsum(sizes)])
         return self.ids[np.repeat(self.ends[entries] - total[:-1], sizes) + np.arange(total[-1])], total[pieces]

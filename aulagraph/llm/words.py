@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,8 @@ from aulagraph.llm.rolling import Spans, mix
 # Byte that stands for each byte: A-Z in lower case.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: Longer words are hashed one by one: strings can be made that share a hash of `Spans`, if they are long enough.
+LONG = 64
 #: Bytes between words if punctuation doesn't belong to them; other alphabets count as letters.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -34,7 +37,11 @@ def words(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = BLANK) ->
     joints = joints[solid[joints] & solid[joints + 1]]
     first[joints] = last[joints] = True
     start, stop = np.flatnonzero(first), np.flatnonzero(last)
-    return Words(start, stop, np.searchsorted(start, offsets[1:]), Spans(LOWER[raw]).digest(start, stop))
+    lower = LOWER[raw]
+    hashes = Spans(lower).digest(start, stop)
+    for i in np.flatnonzero(stop - start > LONG).tolist():
+        hashes[i] = int.from_bytes(blake2b(lower[start[i] : stop[i]], digest_size=8).digest(), "little")
+    return Words(start, stop, np.searchsorted(start, offsets[1:]), hashes)
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:

@@ -10,6 +10,11 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def colliding_word(letters):
+    """2,048 letters by the parity of the ones in each position's number; with the letters exchanged, sums of powers modulo 2**64 are equal."""
+    return "".join(letters[i.bit_count() % 2] for i in range(2048))
+
+
 def test_ids_and_decoded_text_equal_the_library(spark):
     with open(RANKS, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
@@ -17,6 +22,7 @@ def test_ids_and_decoded_text_equal_the_library(spark):
     rng = random.Random(1)
     letters = list("''''strevlmdaé9 1  \n\t .!  字\U0001f600\x00\x1f́ ")
     texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(30))) for _ in range(3000)]
+    texts += [colliding_word("ab"), colliding_word("ba"), f"{colliding_word('ab')} {colliding_word('ba')}"]
     texts += ["", None, "x" * 100_000, "we'll  see\n\n", "same", "same"]
     rows = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "id int, text string, decoded string")
     for row in decode(encode(rows, RANKS), RANKS).collect():

@@ -34,7 +34,8 @@ def made_up_texts():
             for _ in range(rng.randint(0, max(1, len(base) // 25))):
                 copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
             rows.append((len(rows) * 3, rng.choice([" ", "\n", " \t "]).join(copy)))
-    return rows + [(1000, None), (1001, ""), (1002, " \n"), (1003, "ONE two"), (1004, "one TWO"), (None, "one two"), (1005, "w " * 9000)]
+    return rows + [(1000, None), (1001, ""), (1002, " \n"), (1003, "ONE two"), (1004, "one TWO"), (None, "one two"), (1005, "w " * 9000),
+                   *((1010 + k, "".join(letters[i.bit_count() % 2] for i in range(2048))) for k, letters in enumerate(("ab", "ba")))]  # equal sums of powers
 
 
 @pytest.mark.parametrize("tile", [2000, 4])
