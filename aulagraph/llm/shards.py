@@ -203,7 +203,9 @@ def read_shards(shards: DataFrame, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(first + starts), pa.array(sizes), pa.array(sums, pa.int64())],
                                                          ["id", "start", "n_tokens", "ids_crc32"])
 
-    return placed.repartition(F.col("shard")).mapInArrow(run, "id long, start long, n_tokens long, ids_crc32 long")
+    # a given number of partitions, because few bytes describe much work here and adaptive execution would join them all
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, "shard").mapInArrow(run, "id long, start long, n_tokens long, ids_crc32 long")
 
 
 def lookup(folder: str, shard: str, keys: list[int]) -> dict[int, np.ndarray]:
