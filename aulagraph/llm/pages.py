@@ -12,7 +12,10 @@
    uses its own best one.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments inside the container are left out.  A null or empty page has an empty text;
+comments inside the container are left out.  They are known by their tags and by words
+in their class and id names.  In an <article> or <main>, its own <header> belongs to it,
+and words that also name parts of articles ("related-work", "search-tips") only count
+if they are the whole name.  A null or empty page has an empty text;
 pages without a host vote together.
 """
 
@@ -42,19 +45,34 @@ LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "men
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "comment", "comments", "reply", "replies",
          "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "header", "footer", "notice", "cookie", "cookies", "consent",
          "popup", "modal", "share", "sharing", "social", "related", "newsletter", "subscribe", "login", "search"}
+#: Those that mark other things in an article too, as any part of a name.
+SURE_MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "comment", "comments", "sidebar", "navbar", "breadcrumb",
+              "breadcrumbs", "footer", "cookie", "cookies", "consent", "popup", "newsletter", "subscribe"}
 ARTICLES = {"article", "main"}
 NEARLY_ALL = 0.9
 #: Elements that a start tag closes if they are still open.
 CLOSES = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
+def surrounds(tag: str, names: str, article: bool) -> bool:
+    """Whether an element with these class and id names is something else than article text; `article` says if it lies in one."""
+    if tag in LEFT_OUT:
+        return not (article and tag == "header")
+    if not names or tag in ("html", "body", "main", "article"):
+        return False
+    parts = set(re.split(r"[^a-z]+", names))
+    if not article:
+        return not MARKS.isdisjoint(parts)
+    return not (SURE_MARKS.isdisjoint(parts) and (MARKS - {"header"}).isdisjoint(names.split()))
+
+
 class Page:
     """The kept pieces of text of a page, and its containers with the range of pieces that each holds."""
 
     def __init__(self, source: str):
         self.pieces: list[str] = []
         self.spans: list[list] = [["", 0, None, 0, 0]]  # path, first piece, piece after the last, container around it, plain text directly in it
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, container, left out, in a link
+        self.open: list[tuple[str, int, bool, bool, bool]] = []  # tag, container, left out, in a link, in an article
         at = 0
         for found in MARKUP.finditer(source):
             if found.start() > at:
@@ -70,7 +88,7 @@ class Page:
         self.spans[0][2] = len(self.pieces)
 
     def text(self, text: str) -> None:
-        _, container, out, link = self.open[-1] if self.open else ("", 0, False, False)
+        _, container, out, link, _ = self.open[-1] if self.open else ("", 0, False, False, False)
         if not out:
             self.pieces.append(html.unescape(text) if "&" in text else text)
             if not link:
@@ -94,19 +112,18 @@ class Page:
                     break
                 if self.open[i][0] in CONTAINERS or self.open[i][0] in ("ul", "ol", "table", "dl"):
                     break
-        _, container, out, link = self.open[-1] if self.open else ("", 0, False, False)
+        _, container, out, link, article = self.open[-1] if self.open else ("", 0, False, False, False)
         names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(rest)} if rest else {}
-        marks = set(re.split(r"[^a-z]+", " ".join(names.values()).lower())) if names else set()
-        out |= tag in LEFT_OUT or (tag not in ("html", "body", "main", "article") and not MARKS.isdisjoint(marks))
+        out |= surrounds(tag, " ".join(names.values()).lower(), article)
         if tag in CONTAINERS and not out:
             above = self.spans[container][0] + ">" if container else ""
             kinds = ".".join(["", *sorted(re.sub(r"\d+|>", "#", names.get("class", "")).split())])
             self.spans.append([above + tag + kinds, len(self.pieces), None, container, 0])
             container = len(self.spans) - 1
-        self.open.append((tag, container, out, link or tag == "a"))
+        self.open.append((tag, container, out, link or tag == "a", article or tag in ARTICLES))
 
     def close(self, depth: int) -> None:
-        for tag, container, out, _ in self.open[depth:]:
+        for tag, container, out, *_ in self.open[depth:]:
             if tag in CONTAINERS and not out:
                 self.spans[container][2] = len(self.pieces)
         del self.open[depth:]

@@ -36,6 +36,13 @@ def test_divided_articles_are_read_whole(spark):
     assert {r.text for r in found} == {f"Head lead {long}end"} and len(found) == 9
 
 
+def test_own_header_and_ordinary_blocks_of_an_article():
+    article = ("<article><header><h1>Head</h1></header><div class='header wide'>lead</div><div class=related-work>work</div><section id=search-tips>tips</section>"
+               "<div class=related>Others</div><div class='ad-slot top'>Buy</div><aside>Note</aside><ul class=comment-list><li>Nice</ul><div class=share>Share</div></article>")
+    page = f"<body><header>Site</header><div class=search-box>Find</div>{article}<div class=related-links>More</div></body>"
+    assert Page(page).read(None) == "Head lead work tips"
+
+
 def test_very_long_and_broken_markup():
     assert Page("<p>a" * 20_000).read(None) == " ".join(["a"] * 20_000)
     assert Page('<div class="x>unclosed <p>text').read(None)
