@@ -220,10 +220,21 @@ def find_copies(texts: DataFrame, length: int, keep: str, bucket: int) -> DataFr
     return found
 
 
+def inner_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The part of a byte range that holds whole UTF-8 characters only."""
+    within = lambda at: at < len(data) and data[at] & 0xC0 == 0x80
+    while start < end and within(start):
+        start += 1
+    while start < end and within(end):
+        end -= 1
+    return start, end
+
+
 def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", length: int = 200, keep: str = "first",
-                   bucket: int = 4000) -> DataFrame:
+                   bucket: int = 4000, whole_characters: bool = False) -> DataFrame:
     """Add `kept`, the remaining bytes of each text, and `removed`, the byte ranges taken out of it.
 
+    With `whole_characters`, a character that a copy covers in part stays, so that `kept` is valid UTF-8.
     `bucket` bounds the different strings of one anchor that a task compares; anchors with more are compared by a
     grouped count, with the same result.  Columns already named `kept` or `removed` are replaced.
     """
@@ -248,6 +259,8 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", length
                         merged[-1][1] = max(merged[-1][1], span[1])
                     elif span[0] < span[1]:
                         merged.append(list(span))
+                if whole_characters:
+                    merged = [span for span in (inner_characters(data, *span) for span in merged) if span[0] < span[1]]
                 edges = [0, *(x for span in merged for x in span), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in merged])

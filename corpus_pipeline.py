@@ -32,9 +32,8 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def repeat_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A character that a removed passage cuts in two is dropped with it."""
-    cut = repeats.remove_repeats(docs)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
+    cut = repeats.remove_repeats(docs, whole_characters=True)
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -56,4 +56,14 @@ def test_empty_table_repeated_rows_and_clashing_columns(spark):
     text = "the same words again and again in two rows " * 10
     rows = [(1, text, "x", 1, 2, 3)] * 2 + [(2, "short", None, None, None, None)]
     found = remove_repeats(spark.createDataFrame(rows, schema), id="id", keep="none").collect()
-    assert sorted((r.id, len(r.kept), r.anchor) for r in found) == [(1, 0, 1), (1, 0, 1), (2, 5, None)] or len(found) == 3
+    assert sorted((r.id, len(r.kept), r.anchor) for r in found) == [(1, 0, 1), (1, 0, 1), (2, 5, None)]
+
+
+def test_characters_stay_whole(spark):
+    """The repeated bytes begin and end inside characters, as "é" and "ĩ" end in the same byte, and "ê" and "ë" begin with one.
+    Replacement characters that the text had before stay."""
+    shared = " ".join(f"passage {i}" for i in range(40))
+    rows = [(1, "one \ufffd é" + shared + "ê end"), (2, "two \ufffd ĩ" + shared + "ë\ufffd")]
+    found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True).collect()}
+    assert bytes(found[1].kept).decode() == rows[0][1]
+    assert bytes(found[2].kept).decode() == "two \ufffd ĩë\ufffd"
