@@ -16,7 +16,6 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,11 @@ from aulagraph.llm.work import Tables
 PAIR = np.int64(1 << 32)  # a pair of ids as one number: the first id times this, plus the second
 
 
+def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that begin at `first`, one after the other."""
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Pieces:
     """A SentencePiece model that puts a space before each text, and the bytes its pieces stand for."""
 
@@ -57,41 +61,39 @@ class Aligner:
     def __init__(self, byte_path: str, piece_path: str, room: int = 300_000):
         self.a, self.b, self.room = load_tokenizer(byte_path), Pieces(piece_path), room
         self.spaced = np.array([t[:1] == b" " for t in self.a.tokens])
-        self.sizes_a, self.sizes_b = self.a.lengths.tolist(), self.b.lengths.tolist()
-        self.known: dict[tuple[bytes, bytes], tuple[str, int, list[int]]] = {}
-
-    def window(self, a: bytes, b: bytes) -> tuple[str, int, list[int]]:
-        """Groups as text, their number, and the linked id pairs of a window of ids that isn't known yet."""
-        if len(self.known) >= self.room:
-            self.known.clear()
-        found = self.known[a, b] = self.align(memoryview(a).cast("i").tolist(), memoryview(b).cast("i").tolist())
-        return found
-
-    def align(self, first: list[int], second: list[int]) -> tuple[str, int, list[int]]:
-        groups, links, held_a, held_b, sizes_a, sizes_b = [], [], [], [], self.sizes_a, self.sizes_b
-        i = j = end_a = end_b = 0
-        while i < len(first) or j < len(second):
-            # the token that begins earlier comes next; it overlaps the other side's last one if that reaches further
-            if end_a <= end_b:
-                held_a.append(first[i])
-                start, end_a, i = end_a, end_a + sizes_a[first[i]], i + 1
-                if end_b > start:
-                    links.append((held_a[-1] << 32) + held_b[-1])
-            else:
-                held_b.append(second[j])
-                end_b, j = end_b + sizes_b[second[j]], j + 1
-                links.append((held_a[-1] << 32) + held_b[-1])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, held_a))}|{','.join(map(str, held_b))}")
-                held_a, held_b = [], []
-        return ";".join(groups), len(groups), links
-
-    def part(self, text: str, a: np.ndarray) -> tuple[int, int, list[tuple[str, int, list[int]]]] | None:
+        # ids as decimals, each followed by what can stand after it
+        self.names = [f"{i}{mark}" for i in range(max(len(self.a.tokens), len(self.b.tokens))) for mark in ",|;"]
+        self.known: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
+
+    def align(self, a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray, which: np.ndarray) -> list[tuple[str, int, bytes]]:
+        """Groups as text, their number, and the linked id pairs of some windows.  `stops_a` and `stops_b` say where all windows end
+        in the ids `a` and `b`, and `which` chooses among them."""
+        sizes_a, sizes_b = np.diff(stops_a, prepend=0)[which], np.diff(stops_b, prepend=0)[which]
+        a, b = (ids[ranges(stops[which] - sizes, sizes)].astype(np.int64) for ids, stops, sizes in ((a, stops_a, sizes_a), (b, stops_b, sizes_b)))
+        ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
+        # each token of the first side overlaps the second side's tokens from the one it begins in to the one it ends in
+        first, last = np.searchsorted(ends_b, ends_a - self.a.lengths[a], side="right"), np.searchsorted(ends_b, ends_a)
+        links = last - first + 1
+        pairs = (np.repeat(a * PAIR, links) + b[ranges(first, links)]).tobytes()
+        closes_a, closes_b = ends_b[last] == ends_a, np.zeros(len(b), bool)
+        closes_b[last[closes_a]] = True
+        until_a, until_b = np.flatnonzero(closes_a) + 1, np.flatnonzero(closes_b) + 1  # tokens up to the end of each group
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.append(0, until_b)[np.cumsum(closes_a) - closes_a]] = 3 * a + closes_a
+        order[np.arange(len(b)) + until_a[np.cumsum(closes_b) - closes_b]] = 3 * b + 2 * closes_b
+        names = list(map(self.names.__getitem__, order.tolist()))
+        ends = np.cumsum(sizes_a) - 1
+        groups = np.diff(np.cumsum(closes_a)[ends], prepend=0).tolist()
+        names_to, pairs_to = np.cumsum(sizes_a + sizes_b).tolist(), (8 * np.cumsum(links)[ends]).tolist()
+        return [("".join(names[p:q])[:-1], n, pairs[r:s]) for p, q, n, r, s in zip([0, *names_to], names_to, groups, [0, *pairs_to], pairs_to)]
+
+    def part(self, text: str, a: np.ndarray) -> tuple[int, int, list[tuple[str, int, bytes]]] | None:
         """Tokens of both and the aligned windows of a text that begins with a space, given the first tokenizer's ids; None if
         the tokens' bytes differ from it."""
         b = np.array(self.b.model.encode(text[1:]), np.int32)
         raw = text.encode()
-        if b"".join(map(self.a.tokens.__getitem__, a.tolist())) != raw or b"".join(map(self.b.tokens.__getitem__, b.tolist())) != raw:
+        # the first tokenizer's ids always stand for the bytes that they were made from
+        if b"".join(map(self.b.tokens.__getitem__, b.tolist())) != raw:
             return None
         a = a.astype(np.int32)
         tokens_to = np.zeros(len(raw) + 1, np.int64)  # by byte: tokens of the first tokenizer up to it, if one ends there
@@ -101,10 +103,17 @@ class Aligner:
         i = i[j - 1]
         inner = i < len(a)
         anchors = np.append(self.spaced[a[i[inner]]] & self.b.spaced[b[j[inner]]], True)
-        stops_a, stops_b = (4 * i[anchors]).tolist(), (4 * j[anchors]).tolist()
-        ids_a, ids_b = a.tobytes(), b.tobytes()
-        keys = [(ids_a[p:q], ids_b[r:s]) for p, q, r, s in zip([0, *stops_a], stops_a, [0, *stops_b], stops_b)]
-        return len(a), len(b), [found or self.window(*key) for key, found in zip(keys, map(self.known.get, keys))]
+        stops_a, stops_b, ids_a, ids_b = i[anchors], j[anchors], a.tobytes(), b.tobytes()
+        bytes_a, bytes_b = (4 * stops_a).tolist(), (4 * stops_b).tolist()
+        keys = [(ids_a[p:q], ids_b[r:s]) for p, q, r, s in zip([0, *bytes_a], bytes_a, [0, *bytes_b], bytes_b)]
+        windows = list(map(self.known.get, keys))
+        new = [k for k, window in enumerate(windows) if window is None]
+        if new:
+            if len(self.known) + len(new) > self.room:
+                self.known.clear()
+            for k, window in zip(new, self.align(a, b, stops_a, stops_b, np.array(new))):
+                windows[k] = self.known[keys[k]] = window
+        return len(a), len(b), windows
 
     def first_ids(self, parts: list[str], size: int = 1 << 18) -> Iterator[np.ndarray]:
         """The first tokenizer's ids of each part; about `size` characters are encoded at once."""
@@ -129,7 +138,7 @@ class Aligner:
                 yield 0, 0, 0, "", np.empty(0, np.int64)
                 continue
             windows = [window for part in found for window in part[2]]
-            links = np.fromiter(chain.from_iterable(w[2] for w in windows), np.int64)
+            links = np.frombuffer(b"".join([w[2] for w in windows]), np.int64)
             digest = hashlib.sha256(";".join([w[0] for w in windows]).encode()).hexdigest()
             yield sum(f[0] for f in found), sum(f[1] for f in found), sum(w[1] for w in windows), digest, links
 
