@@ -63,3 +63,22 @@ def test_export_and_snapshot_by_kind(spark, sf001, scratch):
     documents.export_graph_json(g, f"{scratch}/subjects", "subjects")
     back = documents.read_snapshot(spark, f"{scratch}/subjects", "subjects")
     assert back.nodes.count() == g.nodes.count() and back.links.count() == g.links.count()
+
+
+def test_documents_are_written_in_lines(spark, scratch):
+    """No row holds a whole document, and degrees without links or without nodes are told apart."""
+    nodes = spark.createDataFrame(
+        [("A", f"{i:03}", "n", None, ["x", None]) for i in range(300)] + [("B", "1", None, "OB", [])],
+        "degree_code string, id string, name string, type string, extra_list array<string>")
+    links = spark.createDataFrame(
+        [("A", f"{i:03}", f"{j:03}", "n", "n", 2) for i in range(0, 300, 7) for j in range(i + 1, 300)] + [("C", "1", "2", "n", "n", 3)],
+        "degree_code string, source string, target string, source_name string, target_name string, strength bigint")
+    g = graphs.Graph(nodes, links, ("degree_code",))
+    lines = documents.graph_documents(g, documents.SUBJECT_NODE, documents.SUBJECT_LINK)
+    assert max(len(line) for row in lines.collect() for line in row if isinstance(line, str)) < 200
+    documents.write_documents(lines, f"{scratch}/docs")
+    docs = {r.degree_code: json.loads(r.document) for r in documents.read_documents(spark, f"{scratch}/docs").collect()}
+    assert set(docs) == {"A", "B"}
+    assert docs["B"] == {"nodes": [{"id": "1", "name": None, "type": "OB", "extra_list": []}], "links": []}
+    assert [n["id"] for n in docs["A"]["nodes"]] == [f"{i:03}" for i in range(300)]
+    assert [(x["source"], x["target"]) for x in docs["A"]["links"]] == sorted((r.source, r.target) for r in links.collect() if r.degree_code == "A")
