@@ -5,10 +5,12 @@ import re
 from collections import defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from aulagraph.operators import crawl, extract
 from aulagraph.plans import crawl_jobs as kj
+from aulagraph.schemas import L, struct
 from aulagraph.sources.catalog import read_raw_pages
 from tests.test_text import python_name
 
@@ -109,3 +111,22 @@ def test_bad_href_rejects_brute_force(spark):
                 want += sum(1 for a in re.findall(r"<a\b[^>]*>", cell.group(1)) if not ref.search(a))
     got = [r for r in kj.ingest_rejects(spark, location).collect() if r.reason == "bad_href"]
     assert want > 0 and len(got) == want
+
+
+def test_pages_of_a_large_batch_are_read_a_few_at_a_time():
+    class Pages:
+        def mapInArrow(self, run, schema):
+            return run
+
+    read = []
+
+    def reader(row):
+        read.append(row["seq"])
+        return [{"seq": row["seq"]}] * (row["seq"] % 3)
+
+    run = extract.map_pages(Pages(), reader, struct(seq=L))
+    found = run(iter([pa.RecordBatch.from_pydict({"seq": list(range(1000))})]))
+    first = next(found)
+    assert len(read) < 200
+    assert [row["seq"] for part in (first, *found) for row in part.to_pylist()] == [i for i in range(1000) for _ in range(i % 3)]
+    assert read == list(range(1000))
