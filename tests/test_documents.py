@@ -1,6 +1,7 @@
 """Graph documents: each parses to the degree's nodes and links, and reads back unchanged."""
 
 import json
+from pathlib import Path
 
 from aulagraph.operators import graphs
 from aulagraph.plans import catalog_jobs as cj
@@ -82,3 +83,14 @@ def test_documents_are_written_in_lines(spark, scratch):
     assert docs["B"] == {"nodes": [{"id": "1", "name": None, "type": "OB", "extra_list": []}], "links": []}
     assert [n["id"] for n in docs["A"]["nodes"]] == [f"{i:03}" for i in range(300)]
     assert [(x["source"], x["target"]) for x in docs["A"]["links"]] == sorted((r.source, r.target) for r in links.collect() if r.degree_code == "A")
+
+
+def test_graph_lines_take_few_files(spark, scratch):
+    """One file per small degree, not one per task and degree."""
+    nodes = spark.range(4000, numPartitions=8).selectExpr("concat('D', id % 5) as degree_code", "id", "'n' as name", "'d' as department", "array('x') as extra_list")
+    links = nodes.selectExpr("degree_code", "id as source", "id + 1 as target", "1L as strength")
+    documents.write_graph_lines(graphs.Graph(nodes, links, ("degree_code",)), f"{scratch}/lines")
+    for part in ("nodes", "links"):
+        assert len(list(Path(f"{scratch}/lines/{part}").glob("degree_code=*/part-*"))) == 5
+    back = documents.read_graph_lines(spark, f"{scratch}/lines", documents.PROFESSOR_NODE, documents.PROFESSOR_LINK)
+    assert sorted(map(tuple, back.links.collect())) == sorted(map(tuple, links.collect()))
