@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -218,16 +219,22 @@ def load(path: str) -> ByteBpe:
 
 
 def blocks(batch: pa.RecordBatch, column: str, size: int = 1 << 18) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Successive parts of a batch with about `size` characters of text each; a longer text is a part alone."""
-    texts = [t or "" for t in batch[column].to_pylist()]
+    """Successive parts of a batch with about `size` characters of text each; a longer text is a part alone.
+    Only one part's texts are Python strings at a time."""
+    for part in slices(batch, pc.utf8_length(batch[column]), size):
+        yield part, [t or "" for t in part[column].to_pylist()]
+
+
+def slices(batch: pa.RecordBatch, sizes: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    """Successive parts of a batch whose rows' `sizes` add up to `size` at most; a larger row is a part alone."""
     first = held = 0
-    for i, text in enumerate(texts):
-        if i > first and held + len(text) > size:
-            yield batch.slice(first, i - first), texts[first:i]
+    for i, own in enumerate(sizes.fill_null(0).to_pylist()):
+        if i > first and held + own > size:
+            yield batch.slice(first, i - first)
             first, held = i, 0
-        held += len(text)
-    if first < len(texts):
-        yield batch.slice(first), texts[first:]
+        held += own
+    if first < batch.num_rows:
+        yield batch.slice(first)
 
 
 def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
@@ -263,9 +270,10 @@ def decode(df: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks_path)
         for batch in batches:
-            rows = zip(batch["token_ids"], batch["token_ends"])
-            decoded = [bpe.decode(i.values.to_numpy(), e.values.to_numpy()).tobytes() if i.is_valid and len(i.values) else b"" for i, e in rows]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], schema.names)
+            for part in slices(batch, pc.list_value_length(batch["token_ids"]), 1 << 18):
+                rows = zip(part["token_ids"], part["token_ends"])
+                decoded = [bpe.decode(i.values.to_numpy(), e.values.to_numpy()).tobytes() if i.is_valid and len(i.values) else b"" for i, e in rows]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], schema.names)
 
     return kept.mapInArrow(run, schema)
 

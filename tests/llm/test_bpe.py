@@ -2,9 +2,11 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import tiktoken
+from pyspark.sql import types as T
 
-from aulagraph.llm.bpe import decode, encode
+from aulagraph.llm.bpe import blocks, decode, encode
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,3 +33,28 @@ def test_ids_and_decoded_text_equal_the_library(spark):
         assert bytes(row.decoded) == text.encode()
         assert (row.token_ends or [0])[-1] == len(text.encode())
     assert decode(encode(spark.createDataFrame([], "text string"), RANKS), RANKS).count() == 0
+
+
+def test_large_batches_are_encoded_and_decoded_in_parts():
+    class Rows:
+        def __init__(self, schema):
+            self.schema = schema
+
+        def drop(self, *names):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    texts = [None, "", *("some words " * 1000 for _ in range(300)), "x" * 600_000, "end"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    parts = list(blocks(batch, "text"))
+    assert [t for _, part in parts for t in part] == [t or "" for t in texts]
+    assert all(sum(map(len, part)) <= 1 << 18 or len(part) == 1 for _, part in parts)
+    encoded = pa.Table.from_batches(encode(Rows(T.StructType().add("text", "string")), RANKS)(iter([batch]))).combine_chunks().to_batches()
+    assert len(encoded) == 1
+    numbers = T.ArrayType(T.IntegerType())
+    ids = Rows(T.StructType().add("text", "string").add("token_ids", numbers).add("token_ends", numbers))
+    found = list(decode(ids, RANKS)(iter(encoded)))
+    assert len(found) > 1 and all(part.num_rows < 300 for part in found)
+    assert [bytes(d).decode() for part in found for d in part["decoded"].to_pylist()] == [t or "" for t in texts]
