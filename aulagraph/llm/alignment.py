@@ -12,6 +12,7 @@ the texts, and no task ever needs the totals of all pairs.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import os
 from collections.abc import Iterator
@@ -36,6 +37,12 @@ def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def return_free_memory() -> None:
+    """Give freed memory back to the system.  C libraries keep it for the process, and some can be told not to."""
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 class Pieces:
     """A SentencePiece model that puts a space before each text, and the bytes its pieces stand for."""
 
@@ -63,10 +70,15 @@ class Aligner:
         self.spaced = np.array([t[:1] == b" " for t in self.a.tokens])
         # ids as decimals, each followed by what can stand after it
         self.names = [f"{i}{mark}" for i in range(max(len(self.a.tokens), len(self.b.tokens))) for mark in ",|;"]
-        self.known: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
+        self.known: dict[bytes, tuple[str, bytes]] = {}  # by the ids of both, the second ones negated
+
+    def forget(self) -> None:
+        """Drop all remembered windows and slices."""
+        self.known = {}
+        self.a.forget()
 
-    def align(self, a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray, which: np.ndarray) -> list[tuple[str, int, bytes]]:
-        """Groups as text, their number, and the linked id pairs of some windows.  `stops_a` and `stops_b` say where all windows end
+    def align(self, a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray, which: np.ndarray) -> list[tuple[str, bytes]]:
+        """Groups as text, and the linked id pairs of some windows.  `stops_a` and `stops_b` say where all windows end
         in the ids `a` and `b`, and `which` chooses among them."""
         sizes_a, sizes_b = np.diff(stops_a, prepend=0)[which], np.diff(stops_b, prepend=0)[which]
         a, b = (ids[ranges(stops[which] - sizes, sizes)].astype(np.int64) for ids, stops, sizes in ((a, stops_a, sizes_a), (b, stops_b, sizes_b)))
@@ -82,12 +94,10 @@ class Aligner:
         order[np.arange(len(a)) + np.append(0, until_b)[np.cumsum(closes_a) - closes_a]] = 3 * a + closes_a
         order[np.arange(len(b)) + until_a[np.cumsum(closes_b) - closes_b]] = 3 * b + 2 * closes_b
         names = list(map(self.names.__getitem__, order.tolist()))
-        ends = np.cumsum(sizes_a) - 1
-        groups = np.diff(np.cumsum(closes_a)[ends], prepend=0).tolist()
-        names_to, pairs_to = np.cumsum(sizes_a + sizes_b).tolist(), (8 * np.cumsum(links)[ends]).tolist()
-        return [("".join(names[p:q])[:-1], n, pairs[r:s]) for p, q, n, r, s in zip([0, *names_to], names_to, groups, [0, *pairs_to], pairs_to)]
+        names_to, pairs_to = np.cumsum(sizes_a + sizes_b).tolist(), (8 * np.cumsum(links)[np.cumsum(sizes_a) - 1]).tolist()
+        return [("".join(names[p:q])[:-1], pairs[r:s]) for p, q, r, s in zip([0, *names_to], names_to, [0, *pairs_to], pairs_to)]
 
-    def part(self, text: str, a: np.ndarray) -> tuple[int, int, list[tuple[str, int, bytes]]] | None:
+    def part(self, text: str, a: np.ndarray) -> tuple[int, int, list[tuple[str, bytes]]] | None:
         """Tokens of both and the aligned windows of a text that begins with a space, given the first tokenizer's ids; None if
         the tokens' bytes differ from it."""
         b = np.array(self.b.model.encode(text[1:]), np.int32)
@@ -103,9 +113,13 @@ class Aligner:
         i = i[j - 1]
         inner = i < len(a)
         anchors = np.append(self.spaced[a[i[inner]]] & self.b.spaced[b[j[inner]]], True)
-        stops_a, stops_b, ids_a, ids_b = i[anchors], j[anchors], a.tobytes(), b.tobytes()
-        bytes_a, bytes_b = (4 * stops_a).tolist(), (4 * stops_b).tolist()
-        keys = [(ids_a[p:q], ids_b[r:s]) for p, q, r, s in zip([0, *bytes_a], bytes_a, [0, *bytes_b], bytes_b)]
+        stops_a, stops_b = i[anchors], j[anchors]
+        # the ids of both, window by window
+        both = np.empty(len(a) + len(b), np.int32)
+        both[np.arange(len(a)) + np.repeat(np.append(0, stops_b[:-1]), np.diff(stops_a, prepend=0))] = a
+        both[np.arange(len(b)) + np.repeat(stops_a, np.diff(stops_b, prepend=0))] = ~b
+        ids, stops = both.tobytes(), (4 * (stops_a + stops_b)).tolist()
+        keys = [ids[p:q] for p, q in zip([0, *stops], stops)]
         windows = list(map(self.known.get, keys))
         new = [k for k, window in enumerate(windows) if window is None]
         if new:
@@ -138,9 +152,9 @@ class Aligner:
                 yield 0, 0, 0, "", np.empty(0, np.int64)
                 continue
             windows = [window for part in found for window in part[2]]
-            links = np.frombuffer(b"".join([w[2] for w in windows]), np.int64)
-            digest = hashlib.sha256(";".join([w[0] for w in windows]).encode()).hexdigest()
-            yield sum(f[0] for f in found), sum(f[1] for f in found), sum(w[1] for w in windows), digest, links
+            links = np.frombuffer(b"".join([w[1] for w in windows]), np.int64)
+            groups = ";".join([w[0] for w in windows])
+            yield sum(f[0] for f in found), sum(f[1] for f in found), groups.count(";") + 1, hashlib.sha256(groups.encode()).hexdigest(), links
 
 
 def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list[str]]]:
@@ -178,6 +192,10 @@ def link_texts(df: DataFrame, byte_path: str, piece_path: str, id: str, text: st
                 pa.concat_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(where.astype(np.int32))), pa.array([None], pa.list_(pa.int32()))]),
                 *(pa.concat_arrays([none, pa.array([values], pa.list_(pa.int64()))]) for values in (pairs, counts)),
             ], ["block", "id", "n_a", "n_b", "n_groups", "groups_sha256", "links", "pairs", "counts"])
+            del found, pairs, where, counts
+        # the process stays for later tasks, while joins of the pairs need the memory
+        aligner.forget()
+        return_free_memory()
 
     rows = df.select(F.col(id).alias("id"), F.col(text).alias("text"))
     key_type = to_arrow_type(rows.schema["id"].dataType)

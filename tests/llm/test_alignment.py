@@ -2,10 +2,11 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
-from aulagraph.llm.alignment import align
+from aulagraph.llm.alignment import align, link_texts, load
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, PIECES = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
@@ -61,3 +62,24 @@ def test_long_and_odd_rows(spark):
     found = sorted((r.n_links, r.n_groups, r.n_a) for r in align(rows, BYTES, PIECES).collect())
     assert len(found) == 4 and found[0] == found[1] == found[2] and found[3][0] > 590 * found[0][0]
     assert align(rows.limit(0), BYTES, PIECES).count() == 0
+
+
+def test_a_finished_task_remembers_nothing(spark):
+    rows = spark.createDataFrame([(i, f"word{i} and others") for i in range(50)], "doc_id long, text string").coalesce(1)
+
+    def remembered(batches):
+        aligner = load(BYTES, PIECES)
+        for _ in batches:
+            pass
+        yield pa.RecordBatch.from_pydict({"windows": [len(aligner.known)], "slices": [len(aligner.a.known)]})
+
+    class Here:
+        """Runs a step in the same process as the check that follows it."""
+
+        sparkSession, schema = spark, rows.schema
+
+        def select(self, *columns):
+            return type("Selected", (), {"schema": rows.select(*columns).schema, "mapInArrow": lambda _, run, schema: rows.select(*columns).mapInArrow(
+                lambda batches: remembered(run(batches)), "windows long, slices long")})()
+
+    assert [tuple(r) for r in link_texts(Here(), BYTES, PIECES, "doc_id", "text").collect()] == [(0, 0)]
