@@ -1,8 +1,8 @@
 """Which tokens of one tokenizer stand for the same bytes as which tokens of another.
 
-Both tokenizers encode the whole text.  Where tokens of both end at the same byte and the
-next ones both begin with a space, the text is cut into windows of token ids, about one per
-word.  Words repeat, so each pair of id windows is aligned once and remembered.
+Both tokenizers encode the whole text.  Neither joins what stands on both sides of a single
+space between words, so a text's tokens are those of its words, one after the other.  Words
+repeat, so each is encoded and aligned once and remembered.
 
 How often two ids are linked in all texts decides which link of an id is its best.  Texts are
 read in blocks; a block lists its different id pairs once, and only these lists are summed,
@@ -17,6 +17,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from aulagraph.llm.shards import load_tokenizer
-from aulagraph.llm.texts import text_parts
+from aulagraph.llm.texts import BETWEEN_WORDS, text_parts
 from aulagraph.llm.work import Tables
 
 PAIR = np.int64(1 << 32)  # a pair of ids as one number: the first id times this, plus the second
@@ -52,7 +53,6 @@ class Pieces:
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.tokens = [self.bytes_of(i) for i in range(self.model.get_piece_size())]
         self.lengths = np.array([len(t) for t in self.tokens], np.int64)
-        self.spaced = np.array([t[:1] == b" " for t in self.tokens])
 
     def bytes_of(self, i: int) -> bytes:
         piece = self.model.id_to_piece(i)
@@ -65,23 +65,24 @@ def load(byte_path: str, piece_path: str) -> Aligner:
 
 
 class Aligner:
-    def __init__(self, byte_path: str, piece_path: str, room: int = 300_000):
-        self.a, self.b, self.room = load_tokenizer(byte_path), Pieces(piece_path), room
-        self.spaced = np.array([t[:1] == b" " for t in self.a.tokens])
+    """Aligns each word once while there is room for `room` words, or `characters`."""
+
+    def __init__(self, byte_path: str, piece_path: str, room: int = 300_000, characters: int = 1 << 23):
+        self.a, self.b, self.room, self.characters = load_tokenizer(byte_path), Pieces(piece_path), room, characters
         # ids as decimals, each followed by what can stand after it
         self.names = [f"{i}{mark}" for i in range(max(len(self.a.tokens), len(self.b.tokens))) for mark in ",|;"]
-        self.known: dict[bytes, tuple[str, bytes]] = {}  # by the ids of both, the second ones negated
+        self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
+        self.held = 0  # characters of the known words
 
     def forget(self) -> None:
-        """Drop all remembered windows and slices."""
-        self.known = {}
+        """Drop all remembered words and slices."""
+        self.known, self.held = {}, 0
         self.a.forget()
 
-    def align(self, a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray, which: np.ndarray) -> list[tuple[str, bytes]]:
-        """Groups as text, and the linked id pairs of some windows.  `stops_a` and `stops_b` say where all windows end
-        in the ids `a` and `b`, and `which` chooses among them."""
-        sizes_a, sizes_b = np.diff(stops_a, prepend=0)[which], np.diff(stops_b, prepend=0)[which]
-        a, b = (ids[ranges(stops[which] - sizes, sizes)].astype(np.int64) for ids, stops, sizes in ((a, stops_a, sizes_a), (b, stops_b, sizes_b)))
+    def align(self, a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Iterator[tuple[str, bytes, int, int]]:
+        """Groups as text, linked id pairs and tokens of both, of successive words.  `a` and `b` hold the words' ids, and `sizes_a`
+        and `sizes_b` say how many belong to each word."""
+        a, b = a.astype(np.int64), b.astype(np.int64)
         ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         # each token of the first side overlaps the second side's tokens from the one it begins in to the one it ends in
         first, last = np.searchsorted(ends_b, ends_a - self.a.lengths[a], side="right"), np.searchsorted(ends_b, ends_a)
@@ -95,66 +96,54 @@ class Aligner:
         order[np.arange(len(b)) + until_a[np.cumsum(closes_b) - closes_b]] = 3 * b + 2 * closes_b
         names = list(map(self.names.__getitem__, order.tolist()))
         names_to, pairs_to = np.cumsum(sizes_a + sizes_b).tolist(), (8 * np.cumsum(links)[np.cumsum(sizes_a) - 1]).tolist()
-        return [("".join(names[p:q])[:-1], pairs[r:s]) for p, q, r, s in zip([0, *names_to], names_to, [0, *pairs_to], pairs_to)]
+        for p, q, r, s, n_a, n_b in zip([0, *names_to], names_to, [0, *pairs_to], pairs_to, sizes_a.tolist(), sizes_b.tolist()):
+            yield "".join(names[p:q])[:-1], pairs[r:s], n_a, n_b
 
-    def part(self, text: str, a: np.ndarray) -> tuple[int, int, list[tuple[str, bytes]]] | None:
-        """Tokens of both and the aligned windows of a text that begins with a space, given the first tokenizer's ids; None if
-        the tokens' bytes differ from it."""
-        b = np.array(self.b.model.encode(text[1:]), np.int32)
-        raw = text.encode()
+    def learn(self, words: list[str]) -> None:
+        """Encode and align words that stand after a space, and remember them; None if the tokens' bytes differ from the word's."""
+        spaced = [" " + word for word in words]
         # the first tokenizer's ids always stand for the bytes that they were made from
-        if b"".join(map(self.b.tokens.__getitem__, b.tolist())) != raw:
-            return None
-        a = a.astype(np.int32)
-        tokens_to = np.zeros(len(raw) + 1, np.int64)  # by byte: tokens of the first tokenizer up to it, if one ends there
-        tokens_to[np.cumsum(self.a.lengths[a])] = np.arange(1, len(a) + 1)
-        i = tokens_to[np.cumsum(self.b.lengths[b])]
-        j = np.flatnonzero(i) + 1
-        i = i[j - 1]
-        inner = i < len(a)
-        anchors = np.append(self.spaced[a[i[inner]]] & self.b.spaced[b[j[inner]]], True)
-        stops_a, stops_b = i[anchors], j[anchors]
-        # the ids of both, window by window
-        both = np.empty(len(a) + len(b), np.int32)
-        both[np.arange(len(a)) + np.repeat(np.append(0, stops_b[:-1]), np.diff(stops_a, prepend=0))] = a
-        both[np.arange(len(b)) + np.repeat(stops_a, np.diff(stops_b, prepend=0))] = ~b
-        ids, stops = both.tobytes(), (4 * (stops_a + stops_b)).tolist()
-        keys = [ids[p:q] for p, q in zip([0, *stops], stops)]
-        windows = list(map(self.known.get, keys))
-        new = [k for k, window in enumerate(windows) if window is None]
-        if new:
-            if len(self.known) + len(new) > self.room:
-                self.known.clear()
-            for k, window in zip(new, self.align(a, b, stops_a, stops_b, np.array(new))):
-                windows[k] = self.known[keys[k]] = window
-        return len(a), len(b), windows
-
-    def first_ids(self, parts: list[str], size: int = 1 << 18) -> Iterator[np.ndarray]:
-        """The first tokenizer's ids of each part; about `size` characters are encoded at once."""
+        a, ends_a = self.a.encode(spaced)
+        b = self.b.model.encode(words, num_threads=1)
+        same = np.array([b"".join(map(self.b.tokens.__getitem__, ids)) == word.encode() for ids, word in zip(b, spaced)])
+        sizes_a, sizes_b = np.diff(ends_a, prepend=0), np.array([len(ids) for ids in b])
+        b = np.fromiter(chain.from_iterable(b), np.int32)
+        self.known.update(dict.fromkeys(words))
+        if same.any():
+            aligned = self.align(a[np.repeat(same, sizes_a)], b[np.repeat(same, sizes_b)], sizes_a[same], sizes_b[same])
+            self.known.update(zip(compress(words, same.tolist()), aligned))
+        self.held += sum(map(len, words))
+
+    def words(self, parts: list[str], size: int = 1 << 18) -> Iterator[list[tuple[str, bytes, int, int] | None]]:
+        """The aligned words of each part, which begins with a space; about `size` characters are cut into words at once."""
         at = 0
         while at < len(parts):
-            stop, held = at, 0
-            while stop < len(parts) and held < size:
-                held += len(parts[stop])
-                stop += 1
-            ids, ends = self.a.encode(parts[at:stop])
-            yield from np.split(ids, ends[:-1])
-            at = stop
+            split, held = [], 0
+            while at < len(parts) and held < size:
+                split.append(BETWEEN_WORDS.split(parts[at][1:]))
+                held += len(parts[at])
+                at += 1
+            different = dict.fromkeys(chain.from_iterable(split))
+            new = [word for word in different if word not in self.known]
+            if new and (len(self.known) + len(new) > self.room or self.held > self.characters):
+                self.known, self.held = {}, 0
+                new = list(different)
+            if new:
+                self.learn(new)
+            yield from [list(map(self.known.__getitem__, words)) for words in split]
 
     def texts(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
         """Tokens of both, groups, the groups' digest and all links of each text; zeros if the tokens don't make up the text."""
         parts = [list(text_parts(" " + text)) if text else [] for text in texts]
-        ids = self.first_ids([part for held in parts for part in held])
+        words = self.words([part for held in parts for part in held])
         for held in parts:
-            # all ids are taken, so that those of the next text follow
-            found = [self.part(part, a) for part, a in zip(held, [next(ids) for _ in held])]
+            found = [word for _ in held for word in next(words)]
             if not found or None in found:
                 yield 0, 0, 0, "", np.empty(0, np.int64)
                 continue
-            windows = [window for part in found for window in part[2]]
-            links = np.frombuffer(b"".join([w[1] for w in windows]), np.int64)
-            groups = ";".join([w[0] for w in windows])
-            yield sum(f[0] for f in found), sum(f[1] for f in found), groups.count(";") + 1, hashlib.sha256(groups.encode()).hexdigest(), links
+            groups, links, n_a, n_b = zip(*found)
+            groups = ";".join(groups)
+            yield sum(n_a), sum(n_b), groups.count(";") + 1, hashlib.sha256(groups.encode()).hexdigest(), np.frombuffer(b"".join(links), np.int64)
 
 
 def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list[str]]]:

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 
 BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
+BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")  # finds the same, and is faster where many are looked for
 
 
 def text_parts(text: str, size: int = 1 << 18) -> Iterator[str]:

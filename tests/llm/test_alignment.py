@@ -6,7 +6,7 @@ import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
-from aulagraph.llm.alignment import align, link_texts, load
+from aulagraph.llm.alignment import Aligner, align, link_texts, load
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, PIECES = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
@@ -83,3 +83,25 @@ def test_a_finished_task_remembers_nothing(spark):
                 lambda batches: remembered(run(batches)), "windows long, slices long")})()
 
     assert [tuple(r) for r in link_texts(Here(), BYTES, PIECES, "doc_id", "text").collect()] == [(0, 0)]
+
+
+def test_a_repeated_word_is_encoded_once():
+    aligner, encoded = Aligner(BYTES, PIECES), []
+    encode = aligner.b.model.encode
+
+    def counted(texts, **options):
+        encoded.extend([texts] if isinstance(texts, str) else texts)
+        return encode(texts, **options)
+
+    aligner.b.model.encode = counted
+    first, second = aligner.texts(["the same few words again " * 100 + "end", "few words"])
+    assert first[2] >= 501 and second[2] >= 2
+    assert sum(map(len, encoded)) < 100
+
+
+def test_forgotten_words_are_aligned_again():
+    texts = ["some words and others", "no\u2581space", "others and some more", "", "some  words\n and others "] * 3
+    want = [(*f[:4], f[4].tolist()) for f in Aligner(BYTES, PIECES).texts(texts)]
+    small = Aligner(BYTES, PIECES, room=3)
+    assert [(*f[:4], f[4].tolist()) for text in texts for f in small.texts([text])] == want
+    assert want[1][0] == 0 < want[4][0]
